@@ -10,6 +10,7 @@ from staycast.operators import mix as M
 from staycast.operators.audit import late_bookings as _late
 from staycast.operators.enrich import weather_join_coverage as _coverage
 from staycast.operators.weather import latest_readings
+from staycast.plans import sql_fragments as Q
 from staycast.plans.common import tables, warm_stays
 
 
@@ -79,3 +80,52 @@ def stay_mix_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
 def stay_type_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-year bookings per hotel and stay type from a linear trend over 2016-2017."""
     return M.demand_forecast(tables(spark, data_dir).booking_records())
+
+
+# Reference SQL (DuckDB) of the jobs above, over the input tables.
+DEDUPE_BOOKINGS_SQL = "SELECT DISTINCT ON (id) * FROM hotel_bookings"
+
+BOOKING_REPLAYS_SQL = (
+    "SELECT id, count(*) AS copies, any_value(hotel_id) AS hotel_id FROM hotel_bookings "
+    "GROUP BY id HAVING count(*) > 1")
+
+CHILDREN_SHARE_PER_HOTEL_SQL = (
+    Q.with_ctes(Q.BOOKINGS)
+    + 'SELECT hotel_id, year(ci_date) AS "year", count(*) AS bookings, '
+      "count(*) FILTER (WHERE srch_children_cnt > 0) AS with_children, "
+      "count(*) FILTER (WHERE srch_children_cnt > 0) / count(*) AS share "
+      "FROM bk WHERE hotel_id IS NOT NULL AND ci_date IS NOT NULL GROUP BY ALL")
+
+BOOKING_QUARANTINE_SQL = (
+    Q.with_ctes(Q.BOOKINGS,
+                f"t AS (SELECT *, CAST(co_date - ci_date AS INTEGER) AS nights, "
+                f"{Q.booking_time_sql('date_time')} AS bt FROM bk)")
+    + "SELECT id, CASE WHEN hotel_id IS NULL THEN 'no_hotel' WHEN ci_date IS NULL THEN 'bad_checkin' "
+      "WHEN co_date IS NULL THEN 'bad_checkout' WHEN nights <= 0 THEN 'checkout_not_after_checkin' "
+      "WHEN nights > 30 THEN 'stay_over_30' WHEN srch_children_cnt IS NULL OR srch_children_cnt < 0 THEN 'bad_children' "
+      "WHEN bt IS NULL THEN 'bad_booking_time' END AS reason, ci_date, co_date, nights FROM t")
+
+BOOKING_LEAD_TIME_SQL = (
+    Q.with_ctes(Q.BOOKINGS,
+                f"t AS (SELECT DISTINCT ON (id) id, hotel_id, ci_date, {Q.booking_time_sql('date_time')} AS bt "
+                "FROM bk WHERE hotel_id IS NOT NULL AND ci_date IS NOT NULL "
+                f"AND {Q.booking_time_sql('date_time')} IS NOT NULL)",
+                "l AS (SELECT *, CAST(ci_date - CAST(bt AS DATE) AS INTEGER) AS lead FROM t)")
+    + 'SELECT hotel_id, year(ci_date) AS "year", count(*) AS bookings, avg(lead) AS avg_lead_days, '
+      "CAST(max(lead) AS INTEGER) AS max_lead_days, count(*) FILTER (WHERE lead < 0) AS negative_leads "
+      "FROM l GROUP BY ALL")
+
+LATE_BOOKINGS_SQL = (
+    Q.with_ctes(f"t AS (SELECT DISTINCT ON (id) id, {Q.booking_time_sql('date_time')} AS bt FROM hotel_bookings "
+                f"WHERE {Q.booking_time_sql('date_time')} IS NOT NULL)",
+                "h AS (SELECT id, bt, max(bt) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hw FROM t)")
+    + "SELECT id, bt AS date_time, hw AS high_water, "
+      "(epoch_us(hw) - epoch_us(bt)) / 3600000000.0 AS lateness_hours "
+      "FROM h WHERE hw IS NOT NULL AND epoch_us(hw) - epoch_us(bt) > 24 * 3600000000")
+
+WEATHER_JOIN_COVERAGE_SQL = (
+    Q.with_ctes(*Q.BASE[:-1])
+    + 'SELECT p.hotel_id, p.ci_year AS "year", count(*) AS bookings, '
+      "count(l.key) AS matched, count(w.key) AS warm, count(*) - count(l.key) AS unmatched "
+      "FROM prep p LEFT JOIN latest l ON p.key = l.key LEFT JOIN warm w ON p.key = w.key "
+      "WHERE p.hotel_id IS NOT NULL GROUP BY ALL")

@@ -10,6 +10,7 @@ from staycast.operators.bookings import classify_stays, prepare_bookings
 from staycast.operators.enrich import enrich_bookings
 from staycast.operators.profile import profile_total, relabel, stay_counts, stay_profiles
 from staycast.operators.weather import latest_weather, parse_weather, warm_weather_keys
+from staycast.plans import sql_fragments as Q
 from staycast.plans.common import tables, warm_stays
 from staycast.schemas import STAY_TYPES
 
@@ -153,3 +154,93 @@ def checkin_temperature_by_stay_type(spark: SparkSession, data_dir: str) -> Data
     return stays.groupBy("hotel_id", "stay_type").agg(
         F.count(F.lit(1)).alias("stays"),
         F.avg(tmp).alias("avg_tmpr_c"), F.min(tmp).alias("min_tmpr_c"), F.max(tmp).alias("max_tmpr_c"))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the input tables.
+SCAN_BOOKINGS_SQL = "SELECT srch_ci, srch_co, srch_children_cnt, hotel_id FROM hotel_bookings"
+
+PREPARE_BOOKINGS_SQL = (
+    Q.with_ctes(Q.BOOKINGS, Q.PREPARED)
+    + "SELECT srch_ci, srch_co, srch_children_cnt, hotel_id, withChildren, durationOfStay, key "
+      "FROM prep WHERE ci_year = 2016")
+
+CLASSIFY_STAYS_SQL = (
+    Q.with_ctes(Q.BOOKINGS, Q.PREPARED)
+    + f"SELECT hotel_id, withChildren, durationOfStay, {Q.stay_type_sql()} AS stay_type "
+      "FROM prep WHERE ci_year = 2016")
+
+CLASSIFY_STAYS_ZERO_AS_LONG_SQL = (
+    Q.with_ctes(Q.BOOKINGS, Q.PREPARED)
+    + f"SELECT hotel_id, withChildren, durationOfStay, {Q.stay_type_sql(zero_as_long=True)} AS stay_type "
+      "FROM prep WHERE ci_year = 2016")
+
+ENRICH_BOOKINGS_SQL = (
+    Q.with_ctes(*Q.BASE)
+    + "SELECT srch_ci, srch_co, srch_children_cnt, hotel_id, withChildren, durationOfStay, key, avg_tmpr_c "
+      "FROM stays WHERE ci_year = 2016")
+
+STAY_COUNTS_SQL = (
+    Q.with_ctes(*Q.BASE)
+    + f"SELECT hotel_id, withChildren, {Q.COUNTS_SELECT} FROM stays WHERE ci_year = 2016 GROUP BY ALL")
+
+STAY_PROFILE_2016_SQL = Q.profile_sql("ci_year = 2016")
+STAY_PROFILE_2017_SQL = Q.profile_sql("ci_year = 2017")
+STAY_PROFILE_BY_YEAR_SQL = (
+    Q.profile_sql("true", "ci_year, hotel_id, withChildren", 'ci_year AS "year", * EXCLUDE (ci_year), '))
+STAY_PROFILE_BY_MONTH_SQL = (
+    Q.profile_sql("ci_year = 2016", "ci_month, hotel_id, withChildren", 'ci_month AS "month", * EXCLUDE (ci_month), '))
+
+MOST_POPULAR_STAY_SQL = (
+    "WITH b AS (SELECT * FROM stay_baselines), l AS (SELECT hotel_id, withChildren, "
+    + Q.LABEL_SELECT + ", most_popular_stay_type AS stored_label FROM b) "
+    "SELECT hotel_id, withChildren, most_popular_stay_type, stored_label, "
+    "coalesce(stored_label <> most_popular_stay_type, true) AS label_differs FROM l")
+
+CHECKIN_TEMPERATURE_BY_STAY_TYPE_SQL = (
+    Q.with_ctes(*Q.BASE)
+    + "SELECT hotel_id, stay_type, count(*) AS stays, "
+      "avg(avg_tmpr_c) FILTER (WHERE NOT isnan(avg_tmpr_c)) AS avg_tmpr_c, "
+      "min(avg_tmpr_c) FILTER (WHERE NOT isnan(avg_tmpr_c)) AS min_tmpr_c, "
+      "max(avg_tmpr_c) FILTER (WHERE NOT isnan(avg_tmpr_c)) AS max_tmpr_c "
+      "FROM stays WHERE ci_year = 2016 GROUP BY ALL")
+
+TOP_HOTELS_BY_WARM_STAYS_SQL = (
+    Q.with_ctes(*Q.BASE)
+    + "SELECT \"year\", CAST(rnk AS INTEGER) AS \"rank\", hotel_id, stays FROM ("
+      "SELECT ci_year AS \"year\", hotel_id, count(*) AS stays, "
+      "row_number() OVER (PARTITION BY ci_year ORDER BY count(*) DESC, hotel_id) AS rnk "
+      "FROM stays WHERE ci_year IN (2016, 2017) GROUP BY ci_year, hotel_id) WHERE rnk <= 10")
+
+PROFILE_YEAR_OVER_YEAR_SQL = (
+    Q.with_ctes(*Q.BASE, "p AS (SELECT ci_year, hotel_id, withChildren, count(*) AS total, "
+                + Q.COUNTS_SELECT + " FROM stays WHERE ci_year IN (2016, 2017) GROUP BY ALL)",
+                "l AS (SELECT *, " + Q.LABEL_SELECT + " FROM p)")
+    + "SELECT coalesce(a.hotel_id, b.hotel_id) AS hotel_id, coalesce(a.withChildren, b.withChildren) AS withChildren, "
+      "coalesce(a.total, 0) AS total_2016, coalesce(b.total, 0) AS total_2017, "
+      "a.most_popular_stay_type AS label_2016, b.most_popular_stay_type AS label_2017, "
+      "a.most_popular_stay_type <> b.most_popular_stay_type AS label_changed "
+      "FROM (SELECT * FROM l WHERE ci_year = 2016) a FULL OUTER JOIN (SELECT * FROM l WHERE ci_year = 2017) b "
+      "ON a.hotel_id = b.hotel_id AND a.withChildren = b.withChildren")
+
+WARM_COLD_PROFILE_SQL = (
+    Q.with_ctes(*Q.BASE[:-1],
+                "banded AS (SELECT key, CASE WHEN avg_tmpr_c > 0 THEN 'warm' "
+                "WHEN avg_tmpr_c <= 0 AND NOT isnan(avg_tmpr_c) THEN 'cold' END AS band FROM latest)",
+                "bs AS (SELECT b.band, p.hotel_id, p.withChildren, " + Q.stay_type_sql() + " AS stay_type "
+                "FROM prep p JOIN banded b ON p.key = b.key WHERE b.band IS NOT NULL AND p.ci_year = 2016)",
+                "c AS (SELECT band, hotel_id, withChildren, " + Q.COUNTS_SELECT + " FROM bs GROUP BY ALL)")
+    + "SELECT *, " + Q.LABEL_SELECT + " FROM c")
+
+STAY_TYPE_SUMMARY_SQL = (
+    Q.with_ctes(*Q.BASE,
+                "p AS (SELECT hotel_id, withChildren, " + Q.COUNTS_SELECT + " FROM stays WHERE ci_year = 2016 GROUP BY ALL)",
+                "l AS (SELECT *, " + Q.LABEL_SELECT + " FROM p)",
+                "u AS (UNPIVOT l ON erroneous_data_cnt AS 'Erroneous', short_stay_cnt AS 'Short Stay', "
+                "standard_stay_cnt AS 'Standard Stay', standard_extended_stay_cnt AS 'Standard Extended Stay', "
+                "long_stay_cnt AS 'Long Stay' INTO NAME stay_type VALUE n)",
+                "types(stay_type) AS (VALUES ('Erroneous'), ('Short Stay'), ('Standard Stay'), "
+                "('Standard Extended Stay'), ('Long Stay'))")
+    + "SELECT t.stay_type, coalesce(sum(u.n), 0)::BIGINT AS stays, "
+      "count(u.hotel_id) FILTER (WHERE u.most_popular_stay_type = t.stay_type) AS leading_profiles, "
+      "count(DISTINCT u.hotel_id) FILTER (WHERE u.n > 0) AS hotels "
+      "FROM types t LEFT JOIN u ON u.stay_type = t.stay_type GROUP BY t.stay_type")
