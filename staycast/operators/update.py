@@ -142,8 +142,8 @@ def leader_change_events(stays: DataFrame, seeds: DataFrame, order_col: str = "i
                               indicators + [Running("step", "sum", F.lit(1).cast("long"))])
 
     s = seeds.select(*PROFILE_KEY, *[F.col(c).cast("long").alias(f"_seed_{c}") for c in COUNTERS],
-                     seed_label(F.col("most_popular_stay_type")).alias("_label0"))
-    j = counted.join(s, PROFILE_KEY, "left")
+                     F.col("most_popular_stay_type").alias("_seed_label"))
+    j = counted.join(s, PROFILE_KEY, "left").withColumn("_label0", seed_label(F.col("_seed_label")))
     own = None
     seed_of_label0 = None
     for t in STAY_TYPES:
