@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from staycast.schemas import WEATHER_VALUE_SCHEMA
 
 
@@ -17,11 +19,15 @@ def decode_text(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def parse_weather_value(value: Column | str = "value") -> Column:
+def parse_weather_value(value: Column | str = "value", fields: tuple[str, ...] | None = None) -> Column:
     """Parse a weather JSON document leniently into a struct.
 
     A field that is missing, null or of the wrong kind (a quoted
     temperature) is null while the others keep their values; a bare NaN
     temperature is NaN; unparseable text gives null in every field.
+    ``fields`` limits the struct to those fields, so only they are converted.
     """
-    return F.from_json(_col(value), WEATHER_VALUE_SCHEMA, {"mode": "PERMISSIVE"})
+    schema = WEATHER_VALUE_SCHEMA
+    if fields is not None:
+        schema = StructType([f for f in WEATHER_VALUE_SCHEMA.fields if f.name in fields])
+    return F.from_json(_col(value), schema, {"mode": "PERMISSIVE"})

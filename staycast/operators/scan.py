@@ -50,9 +50,14 @@ def blocked_running(df: DataFrame, keys: list[str], block: str, order: list[str]
         Window.unboundedPreceding, 0 if inclusive else -1)
     local = df
     for s in specs:
-        local = local.withColumn(f"_in_{s.name}", _fn(s.how)(s.value).over(inner))
+        local = local.withColumn(f"_v_{s.name}", s.value)
+    for s in specs:
+        local = local.withColumn(f"_in_{s.name}", _fn(s.how)(F.col(f"_v_{s.name}")).over(inner))
 
-    totals = df.groupBy(*keys, block).agg(*[_fn(s.how)(s.value).alias(f"_bt_{s.name}") for s in specs])
+    # Block totals are aggregated from the windowed rows, which are already
+    # partitioned by (keys, block): no second pass over the input, no shuffle.
+    totals = local.groupBy(*keys, block).agg(
+        *[_fn(s.how)(F.col(f"_v_{s.name}")).alias(f"_bt_{s.name}") for s in specs])
     before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(*keys, block, *[
         _fn(s.how)(F.col(f"_bt_{s.name}")).over(before).alias(f"_pre_{s.name}") for s in specs])
@@ -66,4 +71,4 @@ def blocked_running(df: DataFrame, keys: list[str], block: str, order: list[str]
         else:
             combined = F.greatest(pre, loc)
         out = out.withColumn(s.name, combined)
-    return out.drop(*[f"_in_{s.name}" for s in specs], *[f"_pre_{s.name}" for s in specs])
+    return out.drop(*[f"_{p}_{s.name}" for s in specs for p in ("v", "in", "pre")])

@@ -116,49 +116,45 @@ def leader_change_events(stays: DataFrame, seeds: DataFrame, order_col: str = "i
 
     Computed without a per-key sequential pass:
 
-    * running counts per type give each row's count after it is applied
-      (``count_after``) and its 1-based ``step``;
-    * ``before`` is the greatest count any candidate held before the row
-      (the seed label's count, or an earlier row's ``count_after``);
+    * one blocked running sum per stay type gives, for each row, the counts
+      of all five types before and after it, and its 1-based ``step``;
+    * ``count_after`` is the row's own type's count after it is applied;
+      ``before`` is the greatest count any candidate held before the row
+      (the seed label's count, or the count of a type that already had new
+      rows) - both read off those running counts;
     * a row is a *record* when ``count_after > before``: its type then
       leads. Records of a key have strictly rising counts, so the leader
       before a record is the record whose count equals ``before`` (or the
       seed label when none does) - found by an equi-join, not a scan;
     * a change is a record whose type differs from the leader before it.
 
-    Rows sharing an order value are expanded to one step each. The running
-    sums and maxima run per (key, block of ``block_size`` ids), so a hot
-    key is spread over many tasks.
+    Rows sharing an order value (re-delivered copies) are separate steps in
+    the order the sort gives them; copies are identical, so the output does
+    not depend on it. The running sums run per (key, block of
+    ``block_size`` ids), so a hot key is spread over many tasks.
     """
-    per_id = (stays.groupBy(*PROFILE_KEY, order_col, "stay_type")
-              .agg(F.count(F.lit(1)).alias("_copies"))
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-              .drop("_copies")
-              .withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size))))
-    order = [order_col, "_copy"]
+    rows = (stays.select(*PROFILE_KEY, order_col, "stay_type")
+            .withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size))))
     indicators = [Running(f"_n_{t.counter}", "sum", (F.col("stay_type") == t.label).cast("long"))
                   for t in STAY_TYPES]
-    counted = blocked_running(per_id, PROFILE_KEY, "_block", order,
+    counted = blocked_running(rows, PROFILE_KEY, "_block", [order_col],
                               indicators + [Running("step", "sum", F.lit(1).cast("long"))])
 
     s = seeds.select(*PROFILE_KEY, *[F.col(c).cast("long").alias(f"_seed_{c}") for c in COUNTERS],
                      F.col("most_popular_stay_type").alias("_seed_label"))
     j = counted.join(s, PROFILE_KEY, "left").withColumn("_label0", seed_label(F.col("_seed_label")))
-    own = None
-    seed_of_label0 = None
+    own, c0, held = None, None, []
     for t in STAY_TYPES:
         seed_t = F.coalesce(F.col(f"_seed_{t.counter}"), F.lit(0))
+        is_own = F.col("stay_type") == t.label
         after_t = seed_t + F.col(f"_n_{t.counter}")
-        own = (F.when(F.col("stay_type") == t.label, after_t) if own is None
-               else own.when(F.col("stay_type") == t.label, after_t))
-        seed_of_label0 = (F.when(F.col("_label0") == t.label, seed_t) if seed_of_label0 is None
-                          else seed_of_label0.when(F.col("_label0") == t.label, seed_t))
-    j = j.select(*PROFILE_KEY, order_col, "_copy", "_block", "stay_type", "step", "_label0",
-                 own.alias("count_after"), seed_of_label0.otherwise(F.lit(0)).alias("_c0"))
-
-    maxed = blocked_running(j, PROFILE_KEY, "_block", order,
-                            [Running("_prev_max", "max", F.col("count_after"))], inclusive=False)
-    records = (maxed.withColumn("before", F.greatest(F.col("_c0"), F.coalesce("_prev_max", "_c0")))
+        new_before = F.col(f"_n_{t.counter}") - is_own.cast("long")
+        own = F.when(is_own, after_t) if own is None else own.when(is_own, after_t)
+        c0 = F.when(F.col("_label0") == t.label, seed_t) if c0 is None else c0.when(F.col("_label0") == t.label, seed_t)
+        held.append(F.when(new_before > 0, seed_t + new_before))
+    before = F.greatest(c0.otherwise(F.lit(0)), *held)
+    records = (j.select(*PROFILE_KEY, order_col, "stay_type", "step", "_label0",
+                        own.alias("count_after"), before.alias("before"))
                .where(F.col("count_after") > F.col("before")))
     leaders = records.select(*PROFILE_KEY, F.col("count_after").alias("before"),
                              F.col("stay_type").alias("_prev_type"))

@@ -25,13 +25,14 @@ def decode_messages(log: DataFrame) -> DataFrame:
     )
 
 
-def parse_weather(messages: DataFrame) -> DataFrame:
-    """Parse decoded messages' JSON values into typed weather fields.
+def parse_weather(messages: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Parse decoded messages' JSON values into typed weather fields (all, or ``fields``).
 
-    ``messages`` needs ``key`` and ``value`` text; other columns are kept.
+    ``messages`` needs ``key`` and ``value`` text; the other columns are kept
+    and ``value`` is replaced by the parsed fields.
     """
-    parsed = messages.withColumn("_w", parse_weather_value("value"))
     keep = [c for c in messages.columns if c != "value"]
+    parsed = messages.select(*keep, parse_weather_value("value", fields).alias("_w"))
     return parsed.select(*keep, "_w.*")
 
 
@@ -63,23 +64,29 @@ def warm_keys(latest: DataFrame, threshold: float = 0.0) -> DataFrame:
         "key", "Id", "wthr_date", "avg_tmpr_c")
 
 
-def latest_readings(log: DataFrame) -> DataFrame:
-    """The latest message per key, parsed: key, Id, wthr_date, avg_tmpr_c, year, month, day.
+WEATHER_FIELDS = ("Id", "wthr_date", "avg_tmpr_c", "year", "month", "day")
+
+
+def latest_readings(log: DataFrame, fields: tuple[str, ...] = WEATHER_FIELDS) -> DataFrame:
+    """The latest message per key, parsed: key plus the weather ``fields``.
 
     Values are parsed before the reduction, so the shuffle carries the few
     typed fields instead of whole JSON documents (addresses can run to
-    kilobytes). Equal to parsing ``latest_weather(log)``.
+    kilobytes); asking for fewer fields lets Spark parse only those. Equal
+    to parsing ``latest_weather(log)``.
     """
-    parsed = parse_weather(decode_messages(log))
-    fields = ("Id", "wthr_date", "avg_tmpr_c", "year", "month", "day")
-    return latest_per_key(parsed, carry=fields)
+    parsed = parse_weather(decode_messages(log), tuple(fields))
+    return latest_per_key(parsed, carry=tuple(fields))
 
 
-def warm_weather_keys(log: DataFrame, threshold: float = 0.0) -> DataFrame:
-    """Warm keys of a weather log: reduce to the latest message first, then filter."""
-    latest = latest_readings(log)
-    return latest.where(F.col("avg_tmpr_c") > F.lit(threshold)).select(
-        "key", "Id", "wthr_date", "avg_tmpr_c")
+def warm_weather_keys(log: DataFrame, threshold: float = 0.0,
+                      fields: tuple[str, ...] = ("Id", "wthr_date", "avg_tmpr_c")) -> DataFrame:
+    """Warm keys of a weather log: reduce to the latest message first, then filter.
+
+    Returns ``key`` and ``fields`` (which must include ``avg_tmpr_c``).
+    """
+    latest = latest_readings(log, fields)
+    return latest.where(F.col("avg_tmpr_c") > F.lit(threshold)).select("key", *fields)
 
 
 # Reasons a weather message is quarantined, in the order they are checked.

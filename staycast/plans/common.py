@@ -19,5 +19,5 @@ def warm_stays(t: HotelTables, year: int | None, zero_nights: str = "erroneous",
     """Prepared bookings of ``year`` joined to warm weather keys, with ``stay_type``."""
     bookings = t.booking_records() if keep else t.bookings()
     prepared = prepare_bookings(bookings, year, keep=keep)
-    warm = warm if warm is not None else warm_weather_keys(t.weather_log())
+    warm = warm if warm is not None else warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",))
     return classify_stays(enrich_bookings(prepared, warm), zero_nights)

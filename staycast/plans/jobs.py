@@ -80,7 +80,7 @@ def build_baseline(spark: SparkSession, t: HotelTables, snapshot: str, year: int
     """
     if not _exists(spark, snapshot):
         if warm is None:
-            latest = latest_readings(t.weather_log())
+            latest = latest_readings(t.weather_log(), ("avg_tmpr_c",))
             warm = latest.where(F.col("avg_tmpr_c") > F.lit(threshold)).select("key", "avg_tmpr_c")
         profile = stay_profiles(warm_stays(t, year, warm=warm))
         profile.select(*PROFILE_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(snapshot)
@@ -107,7 +107,7 @@ def run_hotel_stay_job(spark: SparkSession, t: HotelTables, work_dir: str, basel
         warm = spark.read.parquet(warm_path)
         warm.limit(1).collect()
     except AnalysisException:
-        latest = latest_readings(t.weather_log())
+        latest = latest_readings(t.weather_log(), ("avg_tmpr_c",))
         latest.where(F.col("avg_tmpr_c") > 0).select("key", "avg_tmpr_c").write.parquet(warm_path)
         warm = spark.read.parquet(warm_path)
     build_baseline(spark, t, f"{work_dir}/baseline", baseline_year, warm=warm)

@@ -41,7 +41,7 @@ def classify_stays_zero_as_long(spark: SparkSession, data_dir: str) -> DataFrame
 def enrich_bookings_2016(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """Prepared bookings of ``year`` with the warm check-in day's temperature."""
     t = tables(spark, data_dir)
-    return enrich_bookings(prepare_bookings(t.bookings(), year), warm_weather_keys(t.weather_log()))
+    return enrich_bookings(prepare_bookings(t.bookings(), year), warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",)))
 
 
 def stay_counts_2016(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from staycast.streaming.sinks import folder_writer, latest_rows, read_batches, r
 def _warm(spark: SparkSession, t: T.HotelTables, root: str) -> DataFrame:
     """Warm keys of the topic, written once to ``root`` and read back (the static side)."""
     path = f"{root}/warm_keys"
-    latest_readings(t.weather_log()).where(F.col("avg_tmpr_c") > 0).select("key", "avg_tmpr_c").write.parquet(path)
+    latest_readings(t.weather_log(), ("avg_tmpr_c",)).where(F.col("avg_tmpr_c") > 0).select("key", "avg_tmpr_c").write.parquet(path)
     return spark.read.parquet(path)
 
 
