@@ -22,19 +22,19 @@ def enrich_bookings(prepared: DataFrame, warm: DataFrame) -> DataFrame:
         *prepared.columns, "avg_tmpr_c")
 
 
-def weather_join_coverage(bookings: DataFrame, latest: DataFrame, warm: DataFrame) -> DataFrame:
+def weather_join_coverage(bookings: DataFrame, latest: DataFrame, threshold: float = 0.0) -> DataFrame:
     """Per hotel and check-in year: bookings that found any latest reading, a warm one, or none.
 
-    ``latest`` and ``warm`` have one row per key; both are semi-joined as
-    flags through left joins, so each booking is counted exactly once.
+    ``latest`` has one row per key with ``avg_tmpr_c``; one left join flags
+    each booking as matched and warm, so each booking is counted once.
     """
     prepared = prepare_bookings(bookings.where(F.col("hotel_id").isNotNull()), year=None)
     rows = prepared.select("hotel_id", F.year(lenient_date("srch_ci")).alias("year"), "key")
-    any_key = latest.select("key", F.lit(True).alias("_matched")).where(F.col("key").isNotNull())
-    warm_key = warm.select("key", F.lit(True).alias("_warm")).where(F.col("key").isNotNull())
-    flagged = rows.join(any_key, "key", "left").join(warm_key, "key", "left")
+    flags = latest.where(F.col("key").isNotNull()).select(
+        "key", F.lit(True).alias("_matched"), (F.col("avg_tmpr_c") > F.lit(threshold)).alias("_warm"))
+    flagged = rows.join(flags, "key", "left")
     return (flagged.groupBy("hotel_id", "year")
             .agg(F.count(F.lit(1)).alias("bookings"),
-                 F.count_if(F.col("_matched")).alias("matched"),
-                 F.count_if(F.col("_warm")).alias("warm"))
+                 F.count_if(F.coalesce(F.col("_matched"), F.lit(False))).alias("matched"),
+                 F.count_if(F.coalesce(F.col("_warm"), F.lit(False))).alias("warm"))
             .withColumn("unmatched", F.col("bookings") - F.col("matched")))

@@ -47,9 +47,7 @@ def late_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hotel and check-in year: bookings with any, a warm, or no latest weather reading."""
     t = tables(spark, data_dir)
-    latest = latest_readings(t.weather_log(), ("avg_tmpr_c",))
-    warm = latest.where("avg_tmpr_c > 0")
-    return _coverage(t.bookings(), latest, warm)
+    return _coverage(t.bookings(), latest_readings(t.weather_log(), ("avg_tmpr_c",)))
 
 
 def approx_distinct_users_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:

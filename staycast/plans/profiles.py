@@ -85,22 +85,21 @@ def profile_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """2016 against 2017 warm-day profiles: stay totals and labels per key.
 
     Both years come from one pass over the bookings (grouped by check-in
-    year), then a full outer join of the two years' rows.
+    year), then one conditional aggregate per key puts the years side by side.
     """
     by_year = stay_profile_by_year(spark, data_dir).where(F.col("year").isin(2016, 2017))
     rows = by_year.select("year", "hotel_id", "withChildren",
                           profile_total().alias("total"), "most_popular_stay_type")
-    y16 = rows.where(F.col("year") == 2016).select(
-        "hotel_id", "withChildren", F.col("total").alias("t16"), F.col("most_popular_stay_type").alias("label_2016"))
-    y17 = rows.where(F.col("year") == 2017).select(
-        "hotel_id", "withChildren", F.col("total").alias("t17"), F.col("most_popular_stay_type").alias("label_2017"))
-    j = y16.join(y17, ["hotel_id", "withChildren"], "full_outer")
-    return j.select(
-        "hotel_id", "withChildren",
-        F.coalesce("t16", F.lit(0)).cast("long").alias("total_2016"),
-        F.coalesce("t17", F.lit(0)).cast("long").alias("total_2017"),
-        "label_2016", "label_2017",
-        (F.col("label_2016") != F.col("label_2017")).alias("label_changed"))
+
+    def of(year: int, c: str):
+        return F.when(F.col("year") == year, F.col(c))
+
+    side = rows.groupBy("hotel_id", "withChildren").agg(
+        F.coalesce(F.sum(of(2016, "total")), F.lit(0)).cast("long").alias("total_2016"),
+        F.coalesce(F.sum(of(2017, "total")), F.lit(0)).cast("long").alias("total_2017"),
+        F.max(of(2016, "most_popular_stay_type")).alias("label_2016"),
+        F.max(of(2017, "most_popular_stay_type")).alias("label_2017"))
+    return side.withColumn("label_changed", F.col("label_2016") != F.col("label_2017"))
 
 
 def warm_cold_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ highest complete snapshot. Old snapshots may be removed by the table's owner.
 
 from __future__ import annotations
 
+import re
+
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -56,6 +58,9 @@ class HotelTables:
         return self.spark.read.schema(PROFILE_SCHEMA).parquet(self.path("stay_baselines"))
 
 
+_VERSION = re.compile(r"/v=(\d+)/")
+
+
 def snapshot_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={int(version)}"
 
@@ -70,14 +75,14 @@ def read_versions(spark: SparkSession, root: str, schema) -> DataFrame | None:
 
 
 def latest_version(spark: SparkSession, root: str, schema, below: int | None = None) -> int | None:
-    """The highest snapshot number (below ``below`` when given), read from folder names only."""
+    """The highest snapshot number (below ``below`` when given), from the file listing only."""
     versions = read_versions(spark, root, schema)
     if versions is None:
         return None
-    v = versions.select("v").distinct()
+    found = {int(m.group(1)) for f in versions.inputFiles() if (m := _VERSION.search(f))}
     if below is not None:
-        v = v.where(F.col("v") < below)
-    return v.agg(F.max("v")).first()[0]
+        found = {v for v in found if v < below}
+    return max(found) if found else None
 
 
 def read_snapshot(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame | None:
