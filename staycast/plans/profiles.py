@@ -243,3 +243,22 @@ STAY_TYPE_SUMMARY_SQL = (
       "count(u.hotel_id) FILTER (WHERE u.most_popular_stay_type = t.stay_type) AS leading_profiles, "
       "count(DISTINCT u.hotel_id) FILTER (WHERE u.n > 0) AS hotels "
       "FROM types t LEFT JOIN u ON u.stay_type = t.stay_type GROUP BY t.stay_type")
+
+
+def stay_profile_by_channel(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    """Warm-day stay profiles of ``year`` per marketing channel and mobile flag.
+
+    Shows which channels and devices bring long or short stays; the same
+    counts and label rule as the hotel profiles, grouped by channel instead.
+    """
+    stays = warm_stays(tables(spark, data_dir), year, keep=("channel", "is_mobile"))
+    return stay_profiles(stays, ["channel", "is_mobile", "withChildren"])
+
+
+STAY_PROFILE_BY_CHANNEL_SQL = (
+    Q.with_ctes(*Q.BASE[:-2],
+                Q.PREPARED.replace("SELECT id, srch_ci", "SELECT id, channel, is_mobile, srch_ci"),
+                Q.BASE[-1],
+                "c AS (SELECT channel, is_mobile, withChildren, " + Q.COUNTS_SELECT
+                + " FROM stays WHERE ci_year = 2016 GROUP BY ALL)")
+    + "SELECT *, " + Q.LABEL_SELECT + " FROM c")
