@@ -125,7 +125,8 @@ def leader_change_events(stays: DataFrame, seeds: DataFrame, order_col: str = "i
     * a row is a *record* when ``count_after > before``: its type then
       leads. Records of a key have strictly rising counts, so the leader
       before a record is the record whose count equals ``before`` (or the
-      seed label when none does) - found by an equi-join, not a scan;
+      seed label when none does) - found by grouping on (key, count), not
+      by a scan;
     * a change is a record whose type differs from the leader before it.
 
     Rows sharing an order value (re-delivered copies) are separate steps in
@@ -156,12 +157,22 @@ def leader_change_events(stays: DataFrame, seeds: DataFrame, order_col: str = "i
     records = (j.select(*PROFILE_KEY, order_col, "stay_type", "step", "_label0",
                         own.alias("count_after"), before.alias("before"))
                .where(F.col("count_after") > F.col("before")))
-    leaders = records.select(*PROFILE_KEY, F.col("count_after").alias("before"),
-                             F.col("stay_type").alias("_prev_type"))
-    events = (records.join(leaders, [*PROFILE_KEY, "before"], "left")
-              .withColumn("from_label", F.coalesce("_prev_type", "_label0"))
-              .where(F.col("from_label") != F.col("stay_type")))
+    # Each record plays two roles: leader at its own count, and probe at the
+    # count it had to beat. Grouping by (key, count) pairs every probe with
+    # the record that led before it - one shuffle, no self-join.
+    fields = [F.col(order_col).alias("id"), "stay_type", "step", "count_after", "_label0"]
+    roles = F.explode(F.array(
+        F.struct(F.col("count_after").alias("v"), F.lit(True).alias("lead"), *fields),
+        F.struct(F.col("before").alias("v"), F.lit(False).alias("lead"), *fields)))
+    paired = (records.select(*PROFILE_KEY, roles.alias("r"))
+              .groupBy(*PROFILE_KEY, F.col("r.v").alias("v"))
+              .agg(F.max(F.when(F.col("r.lead"), F.col("r.stay_type"))).alias("_prev_type"),
+                   F.max(F.when(~F.col("r.lead"), F.struct(
+                       "r.step", "r.id", "r.stay_type", "r.count_after", "r._label0"))).alias("p")))
+    events = (paired.where(F.col("p").isNotNull())
+              .withColumn("from_label", F.coalesce("_prev_type", "p._label0"))
+              .where(F.col("from_label") != F.col("p.stay_type")))
     return events.select(
-        *PROFILE_KEY, F.col("step").cast("long").alias("step"), F.col(order_col).alias("id"),
-        "from_label", F.col("stay_type").alias("to_label"),
-        checked_int("count_after", "to_count").alias("to_count"))
+        *PROFILE_KEY, F.col("p.step").cast("long").alias("step"), F.col("p.id").alias("id"),
+        "from_label", F.col("p.stay_type").alias("to_label"),
+        checked_int("p.count_after", "to_count").alias("to_count"))
