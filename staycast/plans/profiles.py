@@ -108,7 +108,7 @@ def warm_cold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_weather(latest_weather(t.weather_log()).select("key", "value"))
     tmp = F.col("avg_tmpr_c")
     banded = parsed.select("key", F.when(tmp > 0, "warm")
-                           .when((tmp <= 0) & ~F.isnan(tmp), "cold").alias("band"))
+                           .when((tmp <= 0) & (tmp != F.lit(float("-inf"))), "cold").alias("band"))
     banded = banded.where(F.col("band").isNotNull() & F.col("key").isNotNull())
     prepared = prepare_bookings(t.bookings(), 2016)
     stays = classify_stays(prepared.join(banded, "key", "inner"))
