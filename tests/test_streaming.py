@@ -156,3 +156,22 @@ def test_latest_upsert_ignores_merge_order(spark, scratch):
     b = sorted(map(tuple, feeds.read_latest_table(spark, f"{scratch}/b").collect()), key=repr)
     want = sorted(map(tuple, latest_weather(log_df(spark, msgs)).collect()), key=repr)
     assert a == b == want
+
+
+def test_real_bookings_in_many_files_equal_batch_fold(spark, small_dir, scratch):
+    """The real booking table, split into files by id range and streamed one
+    file per micro-batch, ends at the batch fold of its 2017 warm stays."""
+    from compare import diff, rows_of_spark, same_rows
+    from staycast.operators.update import fold_stays
+    from staycast.plans.common import tables, warm_stays
+
+    t = tables(spark, small_dir)
+    t.booking_records().repartitionByRange(5, "id").write.parquet(f"{scratch}/bookings")
+    warm = warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",))
+    stays = P.warm_stay_stream(stream_bookings(spark, f"{scratch}/bookings", max_files_per_trigger=1), warm, 2017)
+    run_to_end(P.start_profile_stream(stays, t.path("stay_baselines"), f"{scratch}/out", f"{scratch}/ck"))
+    batches = P.read_profile_batches(spark, f"{scratch}/out")
+    assert batches.select("batch_id").distinct().count() > 1
+    got = rows_of_spark(P.current_profiles(spark, f"{scratch}/out").drop("batch_timestamp"))
+    want = rows_of_spark(fold_stays(warm_stays(t, 2017), t.baselines()))
+    assert same_rows(got, want), diff(got, want)
