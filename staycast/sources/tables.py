@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staycast.schemas import BOOKING_RECORD_SCHEMA, BOOKING_SCHEMA, PROFILE_SCHEMA
