@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.operators.bookings import classify_stays, prepare_bookings
 from staycast.operators.enrich import enrich_bookings
 from staycast.operators.weather import warm_weather_keys
-from staycast.sources.tables import HotelTables
+from staycast.sources.tables import HotelTables, committed
 
 
 def tables(spark: SparkSession, data_dir: str) -> HotelTables:
@@ -21,3 +21,17 @@ def warm_stays(t: HotelTables, year: int | None, zero_nights: str = "erroneous",
     prepared = prepare_bookings(bookings, year, keep=keep)
     warm = warm if warm is not None else warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",))
     return classify_stays(enrich_bookings(prepared, warm), zero_nights)
+
+
+def saved_warm_keys(t: HotelTables, path: str) -> DataFrame:
+    """Warm keys (key, avg_tmpr_c) of the topic, written once to ``path`` and read back.
+
+    The written table is the static side of the streams and is shared by
+    every year: the weather topic is reduced once, and a restart or a new
+    micro-batch reads the table instead of recomputing the reduction.
+    """
+    spark = t.spark
+    if not committed(spark, path):
+        warm = warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",))
+        warm.write.mode("errorifexists").parquet(path)
+    return spark.read.schema("key string, avg_tmpr_c double").parquet(path)

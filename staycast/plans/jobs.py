@@ -7,7 +7,6 @@ executor recomputes from a written table instead of a long lineage.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +14,12 @@ from staycast.operators.bookings import split_valid
 from staycast.operators.profile import stay_profiles
 from staycast.operators.weather import latest_readings, latest_weather
 from staycast.plans import sql_fragments as Q
-from staycast.plans.common import tables, warm_stays
+from staycast.plans.common import saved_warm_keys, tables, warm_stays
 from staycast.schemas import BOOKING_RECORD_COLUMNS, PROFILE_SCHEMA
 from staycast.session import scratch_dir
 from staycast.sources.bookings import stream_bookings
 from staycast.sources.message_log import read_log, write_log
-from staycast.sources.tables import HotelTables
+from staycast.sources.tables import HotelTables, committed
 from staycast.streaming.profiles import current_profiles, start_profile_stream, warm_stay_stream
 from staycast.streaming.sinks import run_to_end
 
@@ -63,14 +62,6 @@ def message_log_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(PROFILE_SCHEMA).parquet(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def build_baseline(spark: SparkSession, t: HotelTables, snapshot: str, year: int = 2016,
                    threshold: float = 0.0, warm: DataFrame | None = None) -> DataFrame:
     """Build the warm-day stay profile of ``year`` and save it once as the frozen baseline.
@@ -78,7 +69,7 @@ def build_baseline(spark: SparkSession, t: HotelTables, snapshot: str, year: int
     When ``snapshot`` already holds a baseline it is read, not recomputed,
     so a restarted update keeps using exactly the same seeds.
     """
-    if not _exists(spark, snapshot):
+    if not committed(spark, snapshot):
         if warm is None:
             latest = latest_readings(t.weather_log(), ("avg_tmpr_c",))
             warm = latest.where(F.col("avg_tmpr_c") > F.lit(threshold)).select("key", "avg_tmpr_c")
@@ -102,14 +93,7 @@ def run_hotel_stay_job(spark: SparkSession, t: HotelTables, work_dir: str, basel
     ``profiles/<batchId>``. Rerunning with the same ``work_dir`` resumes
     from the checkpoint and reuses both written tables.
     """
-    warm_path = f"{work_dir}/warm_keys"
-    try:
-        warm = spark.read.parquet(warm_path)
-        warm.limit(1).collect()
-    except AnalysisException:
-        latest = latest_readings(t.weather_log(), ("avg_tmpr_c",))
-        latest.where(F.col("avg_tmpr_c") > 0).select("key", "avg_tmpr_c").write.parquet(warm_path)
-        warm = spark.read.parquet(warm_path)
+    warm = saved_warm_keys(t, f"{work_dir}/warm_keys")
     build_baseline(spark, t, f"{work_dir}/baseline", baseline_year, warm=warm)
     bookings = stream_bookings(spark, t.stream_path("hotel_bookings"), max_files_per_trigger=max_files_per_trigger)
     stays = warm_stay_stream(bookings, warm, update_year)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from staycast.operators.bookings import prepare_bookings
 from staycast.operators.enrich import enrich_bookings
-from staycast.operators.weather import decode_messages, latest_readings
+from staycast.operators.weather import decode_messages
 from staycast.plans import sql_fragments as Q
-from staycast.plans.common import tables
-from staycast.schemas import BOOKING_RECORD_SCHEMA, PROFILE_SCHEMA
+from staycast.plans.common import saved_warm_keys, tables
+from staycast.schemas import BOOKING_RECORD_SCHEMA, BOOKING_SCHEMA, PROFILE_SCHEMA
 from staycast.session import scratch_dir
 from staycast.sources import tables as T
 from staycast.sources.bookings import stream_bookings
@@ -27,16 +27,12 @@ from staycast.streaming.sinks import folder_writer, latest_rows, read_batches, r
 
 
 def _warm(spark: SparkSession, t: T.HotelTables, root: str) -> DataFrame:
-    """Warm keys of the topic, written once to ``root`` and read back (the static side)."""
-    path = f"{root}/warm_keys"
-    latest_readings(t.weather_log(), ("avg_tmpr_c",)).where(F.col("avg_tmpr_c") > 0).select("key", "avg_tmpr_c").write.parquet(path)
-    return spark.read.parquet(path)
+    return saved_warm_keys(t, f"{root}/warm_keys")
 
 
 def _booking_stream(spark: SparkSession, t: T.HotelTables, records: bool = False) -> DataFrame:
-    schema = BOOKING_RECORD_SCHEMA if records else None
-    path = t.stream_path("hotel_bookings")
-    return stream_bookings(spark, path, schema=schema) if schema else stream_bookings(spark, path)
+    schema = BOOKING_RECORD_SCHEMA if records else BOOKING_SCHEMA
+    return stream_bookings(spark, t.stream_path("hotel_bookings"), schema=schema)
 
 
 def _log_stream(spark: SparkSession, t: T.HotelTables) -> DataFrame:
@@ -47,7 +43,7 @@ def stream_bookings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking files read as a file stream with the declared schema, landed exactly once."""
     t, root = tables(spark, data_dir), scratch_dir(spark, "bookings-scan")
     run_to_end(feeds.start_file_sink(_booking_stream(spark, t), f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.schema(T.BOOKING_SCHEMA).parquet(f"{root}/out")
+    return spark.read.schema(BOOKING_SCHEMA).parquet(f"{root}/out")
 
 
 def stream_enrich_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,19 @@ class HotelTables:
         return self.spark.read.schema(PROFILE_SCHEMA).parquet(self.path("stay_baselines"))
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a table was completely written to ``path`` (its commit marker exists).
+
+    A folder left by a failed write has no marker, so it is never mistaken
+    for a finished table.
+    """
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").count()
+        return True
+    except AnalysisException:
+        return False
+
+
 _VERSION = re.compile(r"/v=(\d+)/")
 
 

@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from builders import H1, H2, booking, counts_of, log_df, message, profile, profiles_df, weather_df, weather_value
 from staycast.operators.weather import latest_weather, warm_weather_keys
@@ -175,3 +176,33 @@ def test_real_bookings_in_many_files_equal_batch_fold(spark, small_dir, scratch)
     got = rows_of_spark(P.current_profiles(spark, f"{scratch}/out").drop("batch_timestamp"))
     want = rows_of_spark(fold_stays(warm_stays(t, 2017), t.baselines()))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_whole_job_resumes_with_frozen_baseline(spark, small_dir, scratch):
+    """Rerunning the whole job on the same work folder keeps the first baseline
+    and the weather table, and continues the totals with the new file only."""
+    from compare import diff, rows_of_spark, same_rows
+    from staycast.operators.update import fold_stays
+    from staycast.plans.common import tables, warm_stays
+    from staycast.plans.jobs import run_hotel_stay_job
+    from staycast.sources.tables import HotelTables
+
+    src = tables(spark, small_dir)
+    data = f"{scratch}/data"
+    src.weather_log().write.parquet(f"{data}/weather_messages.parquet")
+    records = src.booking_records()
+    first = records.where(F.col("id") % 2 == 0)
+    first.write.parquet(f"{data}/hotel_bookings.parquet")
+    t = HotelTables(spark, data)
+    work = f"{scratch}/work"
+    run_hotel_stay_job(spark, t, work)
+    baseline_before = sorted(map(tuple, spark.read.parquet(f"{work}/baseline").collect()), key=repr)
+
+    records.where(F.col("id") % 2 == 1).write.mode("append").parquet(f"{data}/hotel_bookings.parquet")
+    got = rows_of_spark(run_hotel_stay_job(spark, t, work).drop("batch_timestamp"))
+    baseline_after = sorted(map(tuple, spark.read.parquet(f"{work}/baseline").collect()), key=repr)
+    assert baseline_before == baseline_after
+
+    frozen = spark.read.parquet(f"{work}/baseline")
+    want = rows_of_spark(fold_stays(warm_stays(tables(spark, small_dir), 2017), frozen))
+    assert same_rows(got, want), diff(got, want)
