@@ -67,6 +67,17 @@ def booking_quarantine(records: DataFrame) -> DataFrame:
     return parsed.select("id", quarantine_reason().alias("reason"), "ci_date", "co_date", "nights")
 
 
+def booking_status(records: DataFrame) -> DataFrame:
+    """Raw records with parsed dates, ``reason`` and ``status`` 'valid' or 'quarantined'.
+
+    One write partitioned by ``status`` lands the clean and the quarantine
+    tables in a single pass over the feed.
+    """
+    tagged = with_parsed_dates(records).withColumn("reason", quarantine_reason())
+    return tagged.withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid"))
+                             .otherwise(F.lit("quarantined")))
+
+
 def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw records into (valid rows with parsed columns, invalid rows with reason)."""
     tagged = with_parsed_dates(records).withColumn("reason", quarantine_reason())

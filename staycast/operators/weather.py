@@ -134,6 +134,24 @@ def validate_weather(messages: DataFrame) -> DataFrame:
     )
 
 
+def weather_status(log: DataFrame) -> DataFrame:
+    """Every message of a log, validated, with ``status`` 'valid' or 'quarantined'.
+
+    Quarantined rows keep the message's raw key and value bytes
+    (``raw_key``, ``raw_value``); valid rows leave them null, so one write
+    partitioned by ``status`` lands both tables in a single pass.
+    """
+    decoded = log.select("partition", "offset", "timestamp",
+                         F.col("key").alias("raw_key"), F.col("value").alias("raw_value"),
+                         decode_text("key").alias("key"), decode_text("value").alias("value"))
+    v = validate_weather(decoded)
+    bad = F.col("reason").isNotNull()
+    return v.select(
+        "partition", "offset", "key", "reason", "hotel_id", "wthr_date", "avg_tmpr_c", "timestamp",
+        F.when(bad, F.col("raw_key")).alias("raw_key"), F.when(bad, F.col("raw_value")).alias("raw_value"),
+        F.when(bad, F.lit("quarantined")).otherwise(F.lit("valid")).alias("status"))
+
+
 def key_mismatches(messages: DataFrame) -> DataFrame:
     """Messages whose key differs from ``<Id>/<wthr_date>`` inside their value (exact text)."""
     parsed = parse_weather(messages)

@@ -12,11 +12,20 @@ from staycast.operators.enrich import weather_join_coverage as _coverage
 from staycast.operators.weather import latest_readings
 from staycast.plans import sql_fragments as Q
 from staycast.plans.common import tables, warm_stays
+from staycast.session import scratch_dir
+
+
+def land_booking_status(records: DataFrame, root: str) -> None:
+    """Validate raw booking rows and land them in one pass: valid rows in
+    ``<root>/status=valid``, invalid rows with their reason in ``<root>/status=quarantined``."""
+    B.booking_status(records).write.partitionBy("status").mode("errorifexists").parquet(root)
 
 
 def booking_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw booking row with the first validation rule it breaks (null when valid)."""
-    return B.booking_quarantine(tables(spark, data_dir).booking_records())
+    """Every raw booking row, landed as valid or quarantined, with the first rule it breaks."""
+    root = scratch_dir(spark, "booking-validation")
+    land_booking_status(tables(spark, data_dir).booking_records(), root)
+    return spark.read.parquet(root).select("id", "reason", "ci_date", "co_date", "nights")
 
 
 def dedupe_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

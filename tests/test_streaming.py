@@ -206,3 +206,16 @@ def test_whole_job_resumes_with_frozen_baseline(spark, small_dir, scratch):
     frozen = spark.read.parquet(f"{work}/baseline")
     want = rows_of_spark(fold_stays(warm_stays(tables(spark, small_dir), 2017), frozen))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_old_booking_arriving_later_is_counted(spark, scratch):
+    """The update stream keeps no event-time cut-off: a January booking read after a December one counts."""
+    folder = f"{scratch}/in"
+    write_booking_file(folder, "a.parquet", [booking(H1, "2017-12-20", 2, booking_id=1,
+                                                     date_time="2017-12-01 10:00:00")], 1_000_000)
+    write_booking_file(folder, "b.parquet", [booking(H1, "2017-01-10", 2, booking_id=2,
+                                                     date_time="2017-01-02 10:00:00")], 2_000_000)
+    warm = _warm(spark, [(H1, "2017-12-20", 3.0), (H1, "2017-01-10", 4.0)])
+    seeds = _seeds(spark, scratch, [])
+    batches = _run(spark, folder, warm, seeds, f"{scratch}/job")
+    assert sorted((r["batch_id"], r["standard_stay_cnt"]) for r in batches.collect()) == [(0, 1), (1, 2)]
