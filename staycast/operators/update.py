@@ -51,13 +51,15 @@ def seed_label(label: Column) -> Column:
     return F.coalesce(label, F.lit(ERRONEOUS.label))
 
 
-def fold_deltas(deltas: DataFrame, seeds: DataFrame, tie: str = "rank") -> DataFrame:
+def fold_deltas(deltas: DataFrame, seeds: DataFrame, tie: str = "rank",
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Combine per-key deltas with seed profiles into updated profiles.
 
     ``tie="rank"``: ties go to the seed label, then Short, Standard,
     Standard Extended, Long, Erroneous. ``tie="arrival"``: ties go to the
     type that reached the count first in arrival order (needs ``last_*``).
-    Keys without deltas are not output.
+    Keys without deltas are not output. ``carry`` names further columns of
+    ``deltas`` (such as a session window) kept on each output row.
     """
     if tie not in ("rank", "arrival"):
         raise ValueError("tie must be 'rank' or 'arrival'")
@@ -80,7 +82,7 @@ def fold_deltas(deltas: DataFrame, seeds: DataFrame, tie: str = "rank") -> DataF
                              F.lit(t.label).alias("label"))
         candidates.append(F.when((added > 0) | is_seed, score))
         j = j.withColumn(t.counter, checked_int(total, t.counter))
-    return j.select(*PROFILE_KEY, *COUNTERS,
+    return j.select(*PROFILE_KEY, *carry, *COUNTERS,
                     F.greatest(*candidates).getField("label").alias("most_popular_stay_type"))
 
 

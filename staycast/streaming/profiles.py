@@ -103,9 +103,8 @@ def start_expiring_profile_stream(stays: DataFrame, seeds_path: str, output_root
 
     def shape(df: DataFrame, _: int) -> DataFrame:
         seeds = spark.read.schema(PROFILE_SCHEMA).parquet(seeds_path)
-        folded = fold_deltas(df, seeds, "rank")
-        starts = df.select(*PROFILE_KEY, "session")
-        return folded.join(starts, PROFILE_KEY).select(
+        folded = fold_deltas(df, seeds, "rank", carry=("session",))
+        return folded.select(
             *PROFILE_KEY, F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
             *COUNTERS, "most_popular_stay_type", F.lit(True).alias("expired"))
 

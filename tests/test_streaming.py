@@ -219,3 +219,22 @@ def test_old_booking_arriving_later_is_counted(spark, scratch):
     seeds = _seeds(spark, scratch, [])
     batches = _run(spark, folder, warm, seeds, f"{scratch}/job")
     assert sorted((r["batch_id"], r["standard_stay_cnt"]) for r in batches.collect()) == [(0, 1), (1, 2)]
+
+
+def test_two_sessions_closing_together_stay_apart(spark, scratch):
+    folder = f"{scratch}/in"
+    rows = [booking(H1, "2017-07-01", 1, booking_id=1, date_time="2017-01-05 10:00:00"),
+            booking(H1, "2017-07-01", 2, booking_id=2, date_time="2017-02-20 10:00:00"),
+            booking(H2, "2017-07-01", 3, booking_id=3, date_time="2017-06-01 10:00:00")]
+    write_booking_file(folder, "all.parquet", rows, 1_000_000)
+    write_booking_file(folder, "later.parquet", [booking(H2, "2017-07-01", 3, booking_id=4,
+                                                         date_time="2017-08-01 10:00:00")], 2_000_000)
+    warm = _warm(spark, [(H1, "2017-07-01", 9.0), (H2, "2017-07-01", 9.0)])
+    seeds = _seeds(spark, scratch, [])
+    records = stream_bookings(spark, folder, schema=BOOKING_RECORD_SCHEMA, max_files_per_trigger=1)
+    stays = P.expiring_session_stays(records, warm, 2017)
+    run_to_end(P.start_expiring_profile_stream(stays, seeds, f"{scratch}/out", f"{scratch}/ck",
+                                               timeout="14 days", lateness="1 day"))
+    out = spark.read.parquet(f"{scratch}/out/*").where(f"hotel_id = {H1}").collect()
+    assert sorted((r["session_start"], r["short_stay_cnt"], r["standard_stay_cnt"]) for r in out) == [
+        (dt.datetime(2017, 1, 5, 10), 1, 0), (dt.datetime(2017, 2, 20, 10), 0, 1)]
