@@ -24,13 +24,13 @@ def folder_writer(root: str, transform: Callable[[DataFrame, int], DataFrame] |
     """A ``foreachBatch`` function writing each non-empty micro-batch to ``<root>/<batchId>``.
 
     ``transform(batch_df, batch_id)`` shapes the rows first. The batch is
-    persisted while it is checked for emptiness and written, so it is
-    computed once. ``files_per_batch`` coalesces the output when given.
+    persisted and counted, so it is computed exactly once whether or not it
+    is written. ``files_per_batch`` coalesces the output when given.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if df.isEmpty():
+            if df.count() == 0:
                 return
             out = transform(df, batch_id) if transform else df
             if files_per_batch:
