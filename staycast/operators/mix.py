@@ -28,8 +28,8 @@ def stay_mix_clusters(records: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     """Cluster hotels by their stay-type shares with k-means (Spark ML).
 
     Adds ``cluster`` (0-based) and ``distance`` to the cluster centre. The
-    fit runs distributed over the hotel rows; ``k`` is capped by the number
-    of hotels.
+    fit runs distributed over the hotel rows, cached only while fitting;
+    ``k`` is capped by the number of hotels.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -39,9 +39,11 @@ def stay_mix_clusters(records: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     share_cols = [f"share_{t.counter}" for t in STAY_TYPES]
     features = VectorAssembler(inputCols=share_cols, outputCol="features").transform(mix)
     if n == 0:
+        mix.unpersist()
         return mix.withColumn("cluster", F.lit(None).cast("int")).withColumn("distance", F.lit(None).cast("double"))
     model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(features)
+    mix.unpersist()
     centers = model.clusterCenters()
     out = model.transform(features)
     centre = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
