@@ -37,6 +37,11 @@ def warm_stay_stream(bookings: DataFrame, warm: DataFrame, year: int = 2017,
     return classify_stays(enrich_bookings(prepare_bookings(bookings, year, keep=keep), warm), zero_nights)
 
 
+def with_batch_stamp(df: DataFrame, name: str = "batch_timestamp") -> DataFrame:
+    """Stamp every row with its micro-batch's processing time."""
+    return df.withColumn(name, F.current_timestamp())
+
+
 def _stamp(df: DataFrame) -> DataFrame:
     return df.select("hotel_id", "withChildren", F.current_timestamp().alias("batch_timestamp"),
                      *COUNTERS, "most_popular_stay_type")
@@ -86,10 +91,12 @@ def current_profiles(spark: SparkSession, output_root: str) -> DataFrame:
 
 def start_expiring_profile_stream(stays: DataFrame, seeds_path: str, output_root: str, checkpoint: str,
                                   timeout: str = "14 days", lateness: str = "1 day",
-                                  trigger: dict | None = None):
-    """Profiles per activity session: a key idle for ``timeout`` (booking time) is closed.
+                                  trigger: dict | None = None, time_col: str = "booking_time"):
+    """Profiles per activity session: a key idle for ``timeout`` on ``time_col`` is closed.
 
-    ``stays`` needs ``booking_time``. Each session starts from the baseline,
+    ``stays`` needs ``time_col``: the booking time by default, or a
+    processing-time stamp (``with_batch_stamp``) to expire keys that no
+    micro-batch touched for ``timeout``. Each session starts from the baseline,
     so a key's next booking after expiry restarts from it. A closed session
     is written once, flagged ``expired``, when the watermark (latest booking
     time minus ``lateness``) passes its end; open sessions stay in state.
@@ -97,8 +104,8 @@ def start_expiring_profile_stream(stays: DataFrame, seeds_path: str, output_root
     spark = stays.sparkSession
     trigger = trigger or {"availableNow": True}
     aggs = [F.count_if(F.col("stay_type") == t.label).alias(f"added_{t.counter}") for t in STAY_TYPES]
-    sessions = (stays.withWatermark("booking_time", lateness)
-                .groupBy(*PROFILE_KEY, F.session_window("booking_time", timeout).alias("session"))
+    sessions = (stays.withWatermark(time_col, lateness)
+                .groupBy(*PROFILE_KEY, F.session_window(time_col, timeout).alias("session"))
                 .agg(*aggs))
 
     def shape(df: DataFrame, _: int) -> DataFrame:

@@ -238,3 +238,21 @@ def test_two_sessions_closing_together_stay_apart(spark, scratch):
     out = spark.read.parquet(f"{scratch}/out/*").where(f"hotel_id = {H1}").collect()
     assert sorted((r["session_start"], r["short_stay_cnt"], r["standard_stay_cnt"]) for r in out) == [
         (dt.datetime(2017, 1, 5, 10), 1, 0), (dt.datetime(2017, 2, 20, 10), 0, 1)]
+
+
+def test_arrival_tie_rule_on_a_stream(spark, small_dir, scratch):
+    """The arrival-order update, streamed file by file, equals its batch fold."""
+    from compare import diff, rows_of_spark, same_rows
+    from staycast.operators.update import fold_stays
+    from staycast.plans.common import tables, warm_stays
+
+    t = tables(spark, small_dir)
+    t.booking_records().repartitionByRange(4, "id").write.parquet(f"{scratch}/bookings")
+    warm = warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",))
+    records = stream_bookings(spark, f"{scratch}/bookings", schema=BOOKING_RECORD_SCHEMA, max_files_per_trigger=1)
+    stays = P.warm_stay_stream(records, warm, 2017, keep=("id",))
+    run_to_end(P.start_profile_stream(stays, t.path("stay_baselines"), f"{scratch}/out", f"{scratch}/ck",
+                                      tie="arrival", order_col="id"))
+    got = rows_of_spark(P.current_profiles(spark, f"{scratch}/out").drop("batch_timestamp"))
+    want = rows_of_spark(fold_stays(warm_stays(t, 2017, keep=("id",)), t.baselines(), tie="arrival", order_col="id"))
+    assert same_rows(got, want), diff(got, want)
