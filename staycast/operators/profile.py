@@ -26,6 +26,29 @@ def stay_counts(stays: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return counted.select(*keys, *[checked_int(c, c).alias(c) for c in COUNTERS])
 
 
+def warm_stay_counts(classified: DataFrame, warm: DataFrame, keys: list[str] | None = None,
+                     by: tuple[str, ...] = ()) -> DataFrame:
+    """Counts of classified prepared bookings whose join key is in ``warm``, per ``keys``.
+
+    Equal to ``stay_counts(enrich_bookings(...))`` but cheaper and immune to
+    hot keys: bookings are first reduced per (join key, keys, stay type) -
+    combined map-side, so a hotel-day holding a third of the feed leaves
+    each task as at most a few rows - and only those reductions meet the
+    weather side. ``by`` names columns of ``warm`` (one row per key) that
+    join the grouping, such as a temperature band.
+    """
+    keys = keys or PROFILE_KEY
+    pre = classified.groupBy("key", *keys, "stay_type").agg(F.count(F.lit(1)).alias("_n"))
+    if by:
+        joined = pre.join(warm.select("key", *by), "key", "inner")
+    else:
+        joined = pre.join(warm.select("key"), "key", "left_semi")
+    aggs = [F.coalesce(F.sum(F.when(F.col("stay_type") == t.label, F.col("_n"))), F.lit(0)).alias(t.counter)
+            for t in STAY_TYPES]
+    counted = joined.groupBy(*by, *keys).agg(*aggs)
+    return counted.select(*by, *keys, *[checked_int(c, c).alias(c) for c in COUNTERS])
+
+
 def label_profiles(counts: DataFrame) -> DataFrame:
     """Add ``most_popular_stay_type`` by the batch label rule."""
     return counts.withColumn("most_popular_stay_type", most_popular_label())

@@ -46,6 +46,27 @@ def stay_deltas(stays: DataFrame, order_col: str | None = None) -> DataFrame:
     return stays.groupBy(*PROFILE_KEY).agg(*aggs)
 
 
+def warm_stay_deltas(classified: DataFrame, warm: DataFrame, order_col: str | None = None) -> DataFrame:
+    """``stay_deltas`` of the classified bookings whose join key is warm, pre-aggregated.
+
+    Bookings are reduced per (join key, hotel, children flag, stay type)
+    before the semi-join with the warm keys, so a hot key costs a few rows
+    per task; counts are then summed and last ids maximised per profile.
+    """
+    pre_aggs = [F.count(F.lit(1)).alias("_n")]
+    if order_col:
+        pre_aggs.append(F.max(order_col).alias("_last"))
+    pre = classified.groupBy("key", *PROFILE_KEY, "stay_type").agg(*pre_aggs)
+    joined = pre.join(warm.select("key"), "key", "left_semi")
+    aggs = []
+    for t in STAY_TYPES:
+        is_t = F.col("stay_type") == t.label
+        aggs.append(F.coalesce(F.sum(F.when(is_t, F.col("_n"))), F.lit(0)).alias(f"added_{t.counter}"))
+        if order_col:
+            aggs.append(F.max(F.when(is_t, F.col("_last"))).alias(f"last_{t.counter}"))
+    return joined.groupBy(*PROFILE_KEY).agg(*aggs)
+
+
 def seed_label(label: Column) -> Column:
     """The seed's label, 'Erroneous' when there is no seed row or its label is null."""
     return F.coalesce(label, F.lit(ERRONEOUS.label))

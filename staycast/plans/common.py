@@ -14,6 +14,18 @@ def tables(spark: SparkSession, data_dir: str) -> HotelTables:
     return HotelTables(spark, data_dir)
 
 
+def warm_keys_of(t: HotelTables) -> DataFrame:
+    """The topic's warm keys with their temperature (only that field is parsed)."""
+    return warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",))
+
+
+def classified_bookings(t: HotelTables, year: int | None, zero_nights: str = "erroneous",
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+    """Prepared bookings of ``year`` with ``stay_type``, before any weather join."""
+    bookings = t.booking_records() if keep else t.bookings()
+    return classify_stays(prepare_bookings(bookings, year, keep=keep), zero_nights)
+
+
 def warm_stays(t: HotelTables, year: int | None, zero_nights: str = "erroneous",
                keep: tuple[str, ...] = (), warm: DataFrame | None = None) -> DataFrame:
     """Prepared bookings of ``year`` joined to warm weather keys, with ``stay_type``."""

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.operators.bookings import split_valid
-from staycast.operators.profile import stay_profiles
+from staycast.operators.profile import label_profiles, warm_stay_counts
 from staycast.operators.weather import latest_readings, latest_weather
 from staycast.plans import sql_fragments as Q
-from staycast.plans.common import saved_warm_keys, tables, warm_stays
+from staycast.plans.common import classified_bookings, saved_warm_keys, tables
 from staycast.schemas import BOOKING_RECORD_COLUMNS, PROFILE_SCHEMA
 from staycast.session import scratch_dir
 from staycast.sources.bookings import stream_bookings
@@ -73,7 +73,7 @@ def build_baseline(spark: SparkSession, t: HotelTables, snapshot: str, year: int
         if warm is None:
             latest = latest_readings(t.weather_log(), ("avg_tmpr_c",))
             warm = latest.where(F.col("avg_tmpr_c") > F.lit(threshold)).select("key", "avg_tmpr_c")
-        profile = stay_profiles(warm_stays(t, year, warm=warm))
+        profile = label_profiles(warm_stay_counts(classified_bookings(t, year), warm))
         profile.select(*PROFILE_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(snapshot)
     return spark.read.schema(PROFILE_SCHEMA).parquet(snapshot)
 

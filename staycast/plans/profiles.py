@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from staycast.functions.dates import lenient_date
 from staycast.operators.bookings import classify_stays, prepare_bookings
 from staycast.operators.enrich import enrich_bookings
-from staycast.operators.profile import profile_total, relabel, stay_counts, stay_profiles
+from staycast.operators.profile import label_profiles, profile_total, relabel, warm_stay_counts
 from staycast.operators.weather import latest_weather, parse_weather, warm_weather_keys
 from staycast.plans import sql_fragments as Q
-from staycast.plans.common import tables, warm_stays
+from staycast.plans.common import classified_bookings, tables, warm_keys_of, warm_stays
 from staycast.schemas import STAY_TYPES
 
 
@@ -46,12 +46,14 @@ def enrich_bookings_2016(spark: SparkSession, data_dir: str, year: int = 2016) -
 
 def stay_counts_2016(spark: SparkSession, data_dir: str) -> DataFrame:
     """2016 warm-day stays counted per hotel and children flag in five buckets."""
-    return stay_counts(warm_stays(tables(spark, data_dir), 2016))
+    t = tables(spark, data_dir)
+    return warm_stay_counts(classified_bookings(t, 2016), warm_keys_of(t))
 
 
 def stay_profile(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """Warm-day stay profile of ``year``: counts and most popular stay type per key."""
-    return stay_profiles(warm_stays(tables(spark, data_dir), year))
+    t = tables(spark, data_dir)
+    return label_profiles(warm_stay_counts(classified_bookings(t, year), warm_keys_of(t)))
 
 
 def stay_profile_2016(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +73,16 @@ def most_popular_stay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warm-day profiles for every check-in year, per year, hotel and children flag."""
-    stays = warm_stays(tables(spark, data_dir), None).withColumn("year", F.year(lenient_date("srch_ci")))
-    return stay_profiles(stays, ["year", "hotel_id", "withChildren"])
+    t = tables(spark, data_dir)
+    stays = classified_bookings(t, None).withColumn("year", F.year(lenient_date("srch_ci")))
+    return label_profiles(warm_stay_counts(stays, warm_keys_of(t), ["year", "hotel_id", "withChildren"]))
 
 
 def stay_profile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """2016 warm-day profiles per check-in month, hotel and children flag."""
-    stays = warm_stays(tables(spark, data_dir), 2016).withColumn("month", F.month(lenient_date("srch_ci")))
-    return stay_profiles(stays, ["month", "hotel_id", "withChildren"])
+    t = tables(spark, data_dir)
+    stays = classified_bookings(t, 2016).withColumn("month", F.month(lenient_date("srch_ci")))
+    return label_profiles(warm_stay_counts(stays, warm_keys_of(t), ["month", "hotel_id", "withChildren"]))
 
 
 def profile_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +114,8 @@ def warm_cold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     banded = parsed.select("key", F.when(tmp > 0, "warm")
                            .when((tmp <= 0) & (tmp != F.lit(float("-inf"))), "cold").alias("band"))
     banded = banded.where(F.col("band").isNotNull() & F.col("key").isNotNull())
-    prepared = prepare_bookings(t.bookings(), 2016)
-    stays = classify_stays(prepared.join(banded, "key", "inner"))
-    return stay_profiles(stays, ["band", "hotel_id", "withChildren"])
+    counts = warm_stay_counts(classified_bookings(t, 2016), banded, by=("band",))
+    return label_profiles(counts)
 
 
 def stay_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +254,9 @@ def stay_profile_by_channel(spark: SparkSession, data_dir: str, year: int = 2016
     Shows which channels and devices bring long or short stays; the same
     counts and label rule as the hotel profiles, grouped by channel instead.
     """
-    stays = warm_stays(tables(spark, data_dir), year, keep=("channel", "is_mobile"))
-    return stay_profiles(stays, ["channel", "is_mobile", "withChildren"])
+    t = tables(spark, data_dir)
+    stays = classified_bookings(t, year, keep=("channel", "is_mobile"))
+    return label_profiles(warm_stay_counts(stays, warm_keys_of(t), ["channel", "is_mobile", "withChildren"]))
 
 
 STAY_PROFILE_BY_CHANNEL_SQL = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import update as U
 from staycast.plans import sql_fragments as Q
-from staycast.plans.common import tables, warm_stays
+from staycast.plans.common import classified_bookings, tables, warm_keys_of, warm_stays
 
 
 def baseline_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,26 +18,29 @@ def baseline_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved baselines plus 2017 warm stays; ties keep the seed label, then go by rank."""
     t = tables(spark, data_dir)
-    return U.fold_stays(warm_stays(t, 2017), t.baselines(), tie="rank")
+    return U.fold_deltas(U.warm_stay_deltas(classified_bookings(t, 2017), warm_keys_of(t)), t.baselines(), "rank")
 
 
 def profile_update_zero_as_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``profile_update`` with 0-night stays counted as Long Stay."""
     t = tables(spark, data_dir)
-    return U.fold_stays(warm_stays(t, 2017, zero_nights="long"), t.baselines(), tie="rank")
+    classified = classified_bookings(t, 2017, zero_nights="long")
+    return U.fold_deltas(U.warm_stay_deltas(classified, warm_keys_of(t)), t.baselines(), "rank")
 
 
 def profile_update_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``profile_update``; ties go to the type that reached the top first in id order."""
     t = tables(spark, data_dir)
-    return U.fold_stays(warm_stays(t, 2017, keep=("id",)), t.baselines(), tie="arrival", order_col="id")
+    deltas = U.warm_stay_deltas(classified_bookings(t, 2017, keep=("id",)), warm_keys_of(t), order_col="id")
+    return U.fold_deltas(deltas, t.baselines(), "arrival")
 
 
 def profile_leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles whose most popular stay type changed with the 2017 fold."""
     t = tables(spark, data_dir)
     seeds = t.baselines()
-    return U.leader_changes(U.fold_stays(warm_stays(t, 2017), seeds, tie="rank"), seeds)
+    deltas = U.warm_stay_deltas(classified_bookings(t, 2017), warm_keys_of(t))
+    return U.leader_changes(U.fold_deltas(deltas, seeds, "rank"), seeds)
 
 
 def leader_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
