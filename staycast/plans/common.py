@@ -27,12 +27,17 @@ def classified_bookings(t: HotelTables, year: int | None, zero_nights: str = "er
 
 
 def warm_stays(t: HotelTables, year: int | None, zero_nights: str = "erroneous",
-               keep: tuple[str, ...] = (), warm: DataFrame | None = None) -> DataFrame:
-    """Prepared bookings of ``year`` joined to warm weather keys, with ``stay_type``."""
+               keep: tuple[str, ...] = (), warm: DataFrame | None = None,
+               hot_key_rows: int | None = None) -> DataFrame:
+    """Prepared bookings of ``year`` joined to warm weather keys, with ``stay_type``.
+
+    ``hot_key_rows`` salts join keys holding at least that many bookings
+    (see ``enrich_bookings``).
+    """
     bookings = t.booking_records() if keep else t.bookings()
     prepared = prepare_bookings(bookings, year, keep=keep)
     warm = warm if warm is not None else warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",))
-    return classify_stays(enrich_bookings(prepared, warm), zero_nights)
+    return classify_stays(enrich_bookings(prepared, warm, hot_key_rows=hot_key_rows), zero_nights)
 
 
 def saved_warm_keys(t: HotelTables, path: str) -> DataFrame:

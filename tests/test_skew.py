@@ -68,3 +68,21 @@ def test_hot_key_profile_is_exact_and_reduced_before_the_join(skew_session):
                     got[(H1, r["withChildren"], b)] = c
     assert got == want
     assert sum(r["standard_stay_cnt"] for r in rows if r["hotel_id"] != H1) == COLD
+
+
+def test_salted_enrichment_equals_plain_join(skew_session):
+    from staycast.operators.enrich import enrich_bookings
+
+    spark = skew_session
+    hot = [booking(H1, "2016-06-01", 1 + i % 20, i % 3) for i in range(5000)]
+    cold = [booking(H2 + i % 40, f"2016-06-{1 + i % 28:02d}", 3, 0) for i in range(600)]
+    cold += [booking(H2, "2016-07-01", 2, 0)]
+    readings = [(H1, "2016-06-01", 20.0)] + [(H2 + h, f"2016-06-{d:02d}", 15.0) for h in range(40) for d in range(1, 29)]
+    prepared = prepare_bookings(bookings_df(spark, hot + cold), 2016)
+    warm = warm_weather_keys(weather_df(spark, readings))
+    plain = Counter(map(tuple, enrich_bookings(prepared, warm).collect()))
+    salted_df = enrich_bookings(prepared, warm, hot_key_rows=1000, salt_buckets=8)
+    salted = Counter(map(tuple, salted_df.collect()))
+    assert salted == plain
+    assert sum(plain.values()) == 5000 + 600
+    assert "_salt" in salted_df._jdf.queryExecution().executedPlan().toString()
