@@ -6,7 +6,7 @@ so a hotel holding a large share of the rows costs one sketch per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.dates import lenient_date
@@ -38,6 +38,31 @@ def approx_stay_quantiles(stays: DataFrame, accuracy: int = 10_000) -> DataFrame
         "hotel_id", "stays", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
 
 
+def stay_length_quantiles(classified: DataFrame, warm: DataFrame,
+                          quantiles: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
+    """Per hotel: warm stays of 1-30 nights and exact quantiles of their length.
+
+    A stay length takes at most 30 values, so each hotel's histogram has at
+    most 30 bins: bookings are counted per (join key, hotel, nights) before
+    the semi-join with the warm keys, the bins are summed per hotel, and the
+    q-quantile is the smallest length whose cumulative count reaches q of
+    the hotel's stays. Exact, and cheaper than a sketch; the window runs over
+    at most 30 rows per hotel.
+    """
+    rows = classified.where(F.col("durationOfStay").between(1, 30))
+    pre = rows.groupBy("key", "hotel_id", "durationOfStay").agg(F.count(F.lit(1)).alias("_n"))
+    bins = (pre.join(warm.select("key"), "key", "left_semi")
+            .groupBy("hotel_id", "durationOfStay").agg(F.sum("_n").alias("_n")))
+    upto = Window.partitionBy("hotel_id").orderBy("durationOfStay").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("hotel_id")
+    cum = bins.select("hotel_id", "durationOfStay", F.sum("_n").over(upto).alias("_cum"),
+                      F.sum("_n").over(whole).alias("_total"))
+    names = [f"p{int(round(q * 100))}" for q in quantiles]
+    aggs = [F.min(F.when(F.col("_cum") >= F.lit(q) * F.col("_total"), F.col("durationOfStay"))).cast("int").alias(n)
+            for q, n in zip(quantiles, names)]
+    return cum.groupBy("hotel_id").agg(F.max("_total").cast("long").alias("stays"), *aggs)
+
+
 def heavy_hotels(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Hotels holding at least ``min_share`` of all bookings with a hotel.
 

@@ -11,7 +11,7 @@ from staycast.operators.audit import late_bookings as _late
 from staycast.operators.enrich import weather_join_coverage as _coverage
 from staycast.operators.weather import latest_readings
 from staycast.plans import sql_fragments as Q
-from staycast.plans.common import tables, warm_stays
+from staycast.plans.common import classified_bookings, tables, warm_keys_of
 from staycast.session import scratch_dir
 
 
@@ -65,8 +65,9 @@ def approx_distinct_users_per_hotel(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_stay_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile stay length per hotel, 2016 warm stays."""
-    return A.approx_stay_quantiles(warm_stays(tables(spark, data_dir), 2016))
+    """Median and 90th percentile stay length per hotel, 2016 warm stays (exact, from a 30-bin histogram)."""
+    t = tables(spark, data_dir)
+    return A.stay_length_quantiles(classified_bookings(t, 2016), warm_keys_of(t))
 
 
 def approx_top_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
