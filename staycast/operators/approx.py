@@ -58,7 +58,9 @@ def stay_length_quantiles(classified: DataFrame, warm: DataFrame,
     cum = bins.select("hotel_id", "durationOfStay", F.sum("_n").over(upto).alias("_cum"),
                       F.sum("_n").over(whole).alias("_total"))
     names = [f"p{int(round(q * 100))}" for q in quantiles]
-    aggs = [F.min(F.when(F.col("_cum") >= F.lit(q) * F.col("_total"), F.col("durationOfStay"))).cast("int").alias(n)
+    # Compare in integers (parts per million) so 0.9 x 10 is exactly 9.
+    aggs = [F.min(F.when(F.col("_cum") * F.lit(1_000_000) >= F.lit(int(round(q * 1_000_000))) * F.col("_total"),
+                         F.col("durationOfStay"))).cast("int").alias(n)
             for q, n in zip(quantiles, names)]
     return cum.groupBy("hotel_id").agg(F.max("_total").cast("long").alias("stays"), *aggs)
 

@@ -49,7 +49,8 @@ def test_stay_quantiles_within_rank_error(spark, mid_dir):
             below = sum(x < v for x in values)
             assert v in values
             assert below - 0.01 * n <= q * n <= at_or_below + 0.01 * n
-            assert v == sorted(values)[math.ceil(q * n) - 1]
+            rank = -(-int(round(q * 1_000_000)) * n // 1_000_000)
+            assert v == sorted(values)[rank - 1]
 
 
 def test_top_hotels_bounds(spark, mid_dir):
