@@ -47,16 +47,19 @@ def enrich_bookings(prepared: DataFrame, warm: DataFrame, hot_key_rows: int | No
 def weather_join_coverage(bookings: DataFrame, latest: DataFrame, threshold: float = 0.0) -> DataFrame:
     """Per hotel and check-in year: bookings that found any latest reading, a warm one, or none.
 
-    ``latest`` has one row per key with ``avg_tmpr_c``; one left join flags
-    each booking as matched and warm, so each booking is counted once.
+    ``latest`` has one row per key with ``avg_tmpr_c``. Bookings are counted
+    per (join key, hotel, year) first, so a hot hotel-day reaches the join as
+    a few rows; one left join then flags each count as matched and warm.
     """
     prepared = prepare_bookings(bookings.where(F.col("hotel_id").isNotNull()), year=None)
     rows = prepared.select("hotel_id", F.year(lenient_date("srch_ci")).alias("year"), "key")
+    per_key = rows.groupBy("key", "hotel_id", "year").agg(F.count(F.lit(1)).alias("_n"))
     flags = latest.where(F.col("key").isNotNull()).select(
         "key", F.lit(True).alias("_matched"), (F.col("avg_tmpr_c") > F.lit(threshold)).alias("_warm"))
-    flagged = rows.join(flags, "key", "left")
+    flagged = per_key.join(flags, "key", "left")
+    n = F.col("_n")
     return (flagged.groupBy("hotel_id", "year")
-            .agg(F.count(F.lit(1)).alias("bookings"),
-                 F.count_if(F.coalesce(F.col("_matched"), F.lit(False))).alias("matched"),
-                 F.count_if(F.coalesce(F.col("_warm"), F.lit(False))).alias("warm"))
+            .agg(F.sum(n).alias("bookings"),
+                 F.coalesce(F.sum(F.when(F.col("_matched"), n)), F.lit(0)).alias("matched"),
+                 F.coalesce(F.sum(F.when(F.col("_warm"), n)), F.lit(0)).alias("warm"))
             .withColumn("unmatched", F.col("bookings") - F.col("matched")))

@@ -11,7 +11,7 @@ from staycast.operators.enrich import enrich_bookings
 from staycast.operators.profile import label_profiles, profile_total, relabel, warm_stay_counts
 from staycast.operators.weather import latest_weather, parse_weather, warm_weather_keys
 from staycast.plans import sql_fragments as Q
-from staycast.plans.common import classified_bookings, tables, warm_keys_of, warm_stays
+from staycast.plans.common import classified_bookings, tables, warm_keys_of
 from staycast.schemas import STAY_TYPES
 
 
@@ -150,12 +150,21 @@ def top_hotels_by_warm_stays(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 
 def checkin_temperature_by_stay_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, lowest and highest check-in temperature per hotel and stay type (2016 warm stays)."""
-    stays = warm_stays(tables(spark, data_dir), 2016)
+    """Mean, lowest and highest check-in temperature per hotel and stay type (2016 warm stays).
+
+    Bookings are counted per (join key, hotel, stay type) first; each key has
+    one temperature, so the mean is the count-weighted mean of those.
+    """
+    t = tables(spark, data_dir)
+    pre = (classified_bookings(t, 2016).groupBy("key", "hotel_id", "stay_type")
+           .agg(F.count(F.lit(1)).alias("_n")))
+    joined = pre.join(warm_keys_of(t).select("key", "avg_tmpr_c"), "key", "inner")
     tmp = F.when(~F.isnan("avg_tmpr_c"), F.col("avg_tmpr_c"))
-    return stays.groupBy("hotel_id", "stay_type").agg(
-        F.count(F.lit(1)).alias("stays"),
-        F.avg(tmp).alias("avg_tmpr_c"), F.min(tmp).alias("min_tmpr_c"), F.max(tmp).alias("max_tmpr_c"))
+    weight = F.when(tmp.isNotNull(), F.col("_n"))
+    return joined.groupBy("hotel_id", "stay_type").agg(
+        F.sum("_n").alias("stays"),
+        (F.sum(tmp * F.col("_n")) / F.sum(weight)).alias("avg_tmpr_c"),
+        F.min(tmp).alias("min_tmpr_c"), F.max(tmp).alias("max_tmpr_c"))
 
 
 # Reference SQL (DuckDB) of the jobs above, over the input tables.
