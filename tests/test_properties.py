@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -77,11 +78,12 @@ def test_blocked_running_equals_window(spark, values, block):
         assert sorted(map(tuple, got.select("i", "s", "m").collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_events_on_real_tables_equal_replay(spark, small_dir):
-    """Leader changes over the real 2017 warm stays equal a row-by-row replay."""
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_events_on_real_tables_equal_replay(spark, data_root, folder):
+    """Leader changes over the real 2017 warm stays (repeated rows included) equal a row-by-row replay."""
     from staycast.plans.common import tables, warm_stays
 
-    t = tables(spark, small_dir)
+    t = tables(spark, f"{data_root}/{folder}")
     stays = warm_stays(t, 2017, keep=("id",)).select("hotel_id", "withChildren", "id", "stay_type")
     rows = [((r["hotel_id"], r["withChildren"]), r["id"], r["stay_type"]) for r in stays.collect()]
     seeds = {(r["hotel_id"], r["withChildren"]): ([r[c] for c in COUNTERS], r["most_popular_stay_type"])
