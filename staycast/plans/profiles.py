@@ -12,7 +12,7 @@ from staycast.operators.profile import label_profiles, profile_total, relabel, w
 from staycast.operators.weather import latest_weather, parse_weather, warm_weather_keys
 from staycast.plans import sql_fragments as Q
 from staycast.plans.common import classified_bookings, tables, warm_keys_of
-from staycast.schemas import STAY_TYPES
+from staycast.schemas import COUNTERS, STAY_TYPES
 
 
 def scan_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,3 +275,44 @@ STAY_PROFILE_BY_CHANNEL_SQL = (
                 "c AS (SELECT channel, is_mobile, withChildren, " + Q.COUNTS_SELECT
                 + " FROM stays WHERE ci_year = 2016 GROUP BY ALL)")
     + "SELECT *, " + Q.LABEL_SELECT + " FROM c")
+
+
+def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved baselines against the 2016 profile recomputed from bookings and weather.
+
+    One row per (hotel_id, withChildren) in either: both totals (0 when the
+    side has no row), both labels, and flags for differing counts (any of
+    the five) and labels. Shows whether a saved baseline still agrees with
+    the feed it was built from.
+    """
+    t = tables(spark, data_dir)
+    saved = t.baselines().select(
+        "hotel_id", "withChildren", profile_total().alias("saved_total"),
+        F.array(*[F.col(c) for c in COUNTERS]).alias("_saved"), F.col("most_popular_stay_type").alias("saved_label"))
+    fresh = stay_profile(spark, data_dir, 2016).select(
+        "hotel_id", "withChildren", profile_total().alias("recomputed_total"),
+        F.array(*[F.col(c) for c in COUNTERS]).alias("_fresh"),
+        F.col("most_popular_stay_type").alias("recomputed_label"))
+    j = saved.join(fresh, ["hotel_id", "withChildren"], "full_outer")
+    return j.select(
+        "hotel_id", "withChildren",
+        F.coalesce("saved_total", F.lit(0)).cast("long").alias("saved_total"),
+        F.coalesce("recomputed_total", F.lit(0)).cast("long").alias("recomputed_total"),
+        "saved_label", "recomputed_label",
+        (~F.col("_saved").eqNullSafe(F.col("_fresh"))).alias("counts_differ"),
+        (~F.col("saved_label").eqNullSafe(F.col("recomputed_label"))).alias("label_differs"))
+
+
+BASELINE_DRIFT_SQL = (
+    "WITH fresh AS (" + STAY_PROFILE_2016_SQL + ") "
+    "SELECT coalesce(s.hotel_id, f.hotel_id) AS hotel_id, coalesce(s.withChildren, f.withChildren) AS withChildren, "
+    "coalesce(CAST(s.erroneous_data_cnt AS BIGINT) + s.short_stay_cnt + s.standard_stay_cnt "
+    "+ s.standard_extended_stay_cnt + s.long_stay_cnt, 0) AS saved_total, "
+    "coalesce(CAST(f.erroneous_data_cnt AS BIGINT) + f.short_stay_cnt + f.standard_stay_cnt "
+    "+ f.standard_extended_stay_cnt + f.long_stay_cnt, 0) AS recomputed_total, "
+    "s.most_popular_stay_type AS saved_label, f.most_popular_stay_type AS recomputed_label, "
+    "[s.erroneous_data_cnt, s.short_stay_cnt, s.standard_stay_cnt, s.standard_extended_stay_cnt, s.long_stay_cnt] "
+    "IS DISTINCT FROM [f.erroneous_data_cnt, f.short_stay_cnt, f.standard_stay_cnt, f.standard_extended_stay_cnt, "
+    "f.long_stay_cnt] AS counts_differ, "
+    "s.most_popular_stay_type IS DISTINCT FROM f.most_popular_stay_type AS label_differs "
+    "FROM stay_baselines s FULL OUTER JOIN fresh f ON s.hotel_id = f.hotel_id AND s.withChildren = f.withChildren")

@@ -30,6 +30,7 @@ CASES = {
     "warm_cold_profile": (P.warm_cold_profile, P.WARM_COLD_PROFILE_SQL),
     "stay_type_summary": (P.stay_type_summary, P.STAY_TYPE_SUMMARY_SQL),
     "stay_profile_by_channel": (P.stay_profile_by_channel, P.STAY_PROFILE_BY_CHANNEL_SQL),
+    "baseline_drift": (P.baseline_drift, P.BASELINE_DRIFT_SQL),
     "decode_weather_messages": (W.decode_weather_messages, W.DECODE_WEATHER_MESSAGES_SQL),
     "parse_weather_values": (W.parse_weather_values, W.PARSE_WEATHER_VALUES_SQL),
     "latest_weather_per_key": (W.latest_weather_per_key, W.LATEST_WEATHER_PER_KEY_SQL),
