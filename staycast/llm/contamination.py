@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.llm.tables import written
+from staycast.llm.tables import bit_table, known_bits, written
 from staycast.llm.tokens import ALNUM, Slice, Words, find_words, ngrams, slices, word_hashes
 
 WINDOW_WORDS = 13
@@ -63,8 +63,6 @@ def _window_cutter(window: int, width: int):
 
 def _run_finder(table: np.ndarray, widths: list[int]):
     """Each document's word count and its runs of shingles that the bit table knows."""
-    mask = np.uint64(len(table) * 64 - 1)
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
@@ -73,8 +71,7 @@ def _run_finder(table: np.ndarray, widths: list[int]):
                 runs = [[] for _ in range(part.last - part.first)]
                 for k in widths:
                     grams = ngrams(hashes, k)
-                    slot = grams & mask
-                    known = np.flatnonzero(table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                    known = np.flatnonzero(known_bits(table, grams))
                     text = np.searchsorted(words.bounds, known, "right") - 1
                     inside = known + k <= words.bounds[text + 1]
                     known, text = known[inside], text[inside]
@@ -91,16 +88,6 @@ def _run_finder(table: np.ndarray, widths: list[int]):
     return find
 
 
-def _bit_table(shingles: DataFrame, bits: int) -> np.ndarray:
-    slot = F.col("shingle").bitwiseAND(F.lit((1 << bits) - 1))
-    rows = (shingles.select(F.shiftright(slot, 6).alias("word"),
-                            F.expr(f"shiftleft(1L, cast((shingle & {(1 << bits) - 1}L) & 63 as int))").alias("bit"))
-            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
-    table = np.zeros(1 << (bits - 6), dtype=np.int64)
-    table[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"]
-    return table.view(np.uint64)
-
-
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS,
                   width: int = SHINGLE_WORDS, bits: int = TABLE_BITS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -122,7 +109,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                     f"item {item_kind}, words array<string>, width int, shingles array<bigint>").distinct(), "windows")
     pieces = windows.select("item", "words", "width", F.posexplode("shingles").alias("offset", "shingle"))
     widths = sorted(r[0] for r in windows.select("width").distinct().collect())  # at most `width` values
-    table = _bit_table(pieces, bits)
+    table = bit_table(pieces.select("shingle"), bits)
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_kind = source.schema["id"].dataType.simpleString()

@@ -9,7 +9,7 @@ the full sets, and linked documents form components.
 Large groups cost no more than their size:
 
 * documents with equal sets count as one from the start;
-* in a crowded bucket, members are compared with its best connected member
+* in a crowded bucket, members are compared with its few best connected members
   only, and what stays apart is found over its rarest shingles (two sets as
   similar as the threshold must share one of them), so a group never emits
   all its pairs;
@@ -26,14 +26,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.llm.tables import written
+from staycast.llm.tables import bit_table, known_bits, written
 from staycast.llm.tokens import SPACED, find_words, mix, shingle_sets, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS = 32
 ROWS_PER_BAND = 6
-CROWDED = 32
+CROWDED = 16
+CENTRES = 4
+TABLE_BITS = 24
 SEED = 71
 
 
@@ -80,16 +82,17 @@ def _sketcher(width: int, bands: int, rows: int):
     return sketch
 
 
-def _set_builder(width: int):
+def _set_builder(width: int, wanted: np.ndarray):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(known_bits(wanted, batch.column(2).to_numpy().view(np.uint64))))
             for part in slices(batch.column(1)):
                 words = find_words(part, SPACED)
                 sets = shingle_sets(word_hashes(part, words), words.bounds, width)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first, part.last - part.first),
                      pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["node", "shingles"])
+                    ["id", "shingles"])
     return build
 
 
@@ -197,20 +200,26 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     dense = shared.where(F.col("size") > crowded)
     degree = dense.groupBy("node").agg(F.sum("size").alias("degree"))
     ranked = dense.join(degree, "node")
-    centres = ranked.groupBy("band").agg(F.max(F.struct("degree", "node"))["node"].alias("centre"))
-    stars = written(ranked.join(centres, "band").where("node != centre")
-                    .select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    best = Window.partitionBy("band").orderBy(F.desc("degree"), "node")
+    centres = (ranked.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES)
+               .select("band", F.col("node").alias("centre")))
+    stars = written(dense.join(centres, "band").where("node != centre")
+                    .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(),
+                    "pairs")
 
     wanted = near.select(F.explode(F.array("a", "b")).alias("id")).union(
         stars.select(F.explode(F.array("a", "b")))).distinct()
-    sets = written(source.join(wanted, "id", "left_semi").mapInArrow(
-        _set_builder(width), f"node {kind}, shingles array<bigint>").where(F.size("shingles") > 0), "sets")
+    wanted = written(wanted, "wanted")
+    marks = bit_table(wanted.select(F.xxhash64("id")), TABLE_BITS)
+    sets = written(source.withColumn("hash", F.xxhash64("id")).mapInArrow(
+        _set_builder(width, marks), f"id {kind}, shingles array<bigint>").where(F.size("shingles") > 0)
+        .join(wanted, "id", "left_semi").withColumnRenamed("id", "node"), "sets")
 
     found = [written(confirm(p, sets, percent), "links") for p in (near, stars)]
     crowd = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     if not crowd.isEmpty():
-        centre_of = found[1].groupBy(F.col("b").alias("node")).agg(F.max("a").alias("centre"))
-        labels = crowd.join(centre_of, "node", "left").select("node", F.coalesce("centre", "node").alias("label"))
+        labels = crowd.join(components(found[1]), "node", "left").select(
+            "node", F.coalesce("component", "node").alias("label"))
         dense_sets = sets.join(crowd, "node", "left_semi")
         rest = written(_rare_shingle_pairs(dense_sets, written(labels, "labels"), percent), "pairs")
         found.append(confirm(rest, sets, percent))
