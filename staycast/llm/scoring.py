@@ -59,8 +59,9 @@ def fit_models(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_
                order: int = ORDER, bits: int = TABLE_BITS) -> MatchedModels:
     """Count both models over all of ``docs``; ``target`` lists the target domain's ids."""
     listed = target.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("chosen", F.lit(True))
+    # The list grows with the corpus, so it is joined the same way at every size, never copied to all tasks.
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-            .join(listed, "id", "left").select("text", "chosen")
+            .join(listed.hint("merge"), "id", "left").select("text", "chosen")
             .mapInArrow(_counter(order, bits), "bucket bigint, target bigint, background bigint")
             .groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow())
     counts = np.zeros((2, 2 << bits), dtype=np.float32)
