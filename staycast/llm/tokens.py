@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
-HASH_BLOCK = 1 << 20
+SLICE_BYTES = 1 << 20
+HASH_BLOCK = 1 << 19
 SEED = 20_250_101
 
 
