@@ -1,11 +1,10 @@
 """Weather enrichment of prepared bookings.
 
 The join is an inner equi-join on the exact key text. The warm side holds
-one row per key, so no booking is repeated. Its size grows with hotels x
-days, so no broadcast is forced: adaptive execution broadcasts it at run
-time when it is small and otherwise uses a sort-merge join. For feeds where
-one hotel-day may hold a large share of the bookings, ``hot_key_rows``
-salts the hot keys so their rows are joined by many tasks.
+one row per key, so no booking is repeated. One hotel-day may hold a large
+share of the bookings, so every key is split: a booking's part comes from a
+hash of its row, and each weather row is copied once per part. Batch and
+streaming plans are the same, and no broadcast is forced.
 """
 
 from __future__ import annotations
@@ -17,31 +16,18 @@ from staycast.functions.dates import lenient_date
 from staycast.operators.bookings import prepare_bookings
 
 
-def enrich_bookings(prepared: DataFrame, warm: DataFrame, hot_key_rows: int | None = None,
-                    salt_buckets: int = 32) -> DataFrame:
+KEY_PARTS = 8
+
+
+def enrich_bookings(prepared: DataFrame, warm: DataFrame, parts: int = KEY_PARTS) -> DataFrame:
     """Attach the warm check-in temperature; bookings without a warm key drop out.
 
-    With ``hot_key_rows``, join keys holding at least that many bookings are
-    salted: their booking rows are spread over ``salt_buckets`` random salts
-    and only their weather rows are copied once per salt, so a hot hotel-day
-    is joined by many tasks. Each booking still meets exactly one weather
-    row, so the result is the same (and a recomputed task may draw other
-    salts without changing it). The hot-key list is broadcast; it holds at
-    most (bookings / ``hot_key_rows``) keys.
+    Every key is joined in ``parts`` parts. A recomputed task finds the same
+    part for the same row.
     """
-    if hot_key_rows is None:
-        return prepared.join(warm.select("key", "avg_tmpr_c"), "key", "inner").select(
-            *prepared.columns, "avg_tmpr_c")
-    hot = (prepared.groupBy("key").agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") >= F.lit(int(hot_key_rows))).select("key", F.lit(True).alias("_hot")))
-    hot = F.broadcast(hot)
-    salt = F.floor(F.rand() * F.lit(int(salt_buckets))).cast("int")
-    left = (prepared.join(hot, "key", "left")
-            .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))))
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(int(salt_buckets) - 1))).otherwise(F.array(F.lit(0)))
-    right = (warm.select("key", "avg_tmpr_c").join(hot, "key", "left")
-             .select("key", "avg_tmpr_c", F.explode(salts).alias("_salt")))
-    return left.join(right, ["key", "_salt"], "inner").select(*prepared.columns, "avg_tmpr_c")
+    part = F.pmod(F.xxhash64(*prepared.columns), F.lit(parts)).cast("int")
+    copies = warm.select("key", "avg_tmpr_c", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    return prepared.withColumn("_part", part).join(copies, ["key", "_part"]).select(*prepared.columns, "avg_tmpr_c")
 
 
 def weather_join_coverage(bookings: DataFrame, latest: DataFrame, threshold: float = 0.0) -> DataFrame:

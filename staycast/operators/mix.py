@@ -29,19 +29,18 @@ def stay_mix_clusters(records: DataFrame, k: int = 4, seed: int = 7, max_iter: i
 
     Adds ``cluster`` (0-based) and ``distance`` to the cluster centre. The
     fit runs distributed over the hotel rows, cached only while fitting;
-    ``k`` is capped by the number of hotels.
+    with fewer hotels than ``k`` there are fewer clusters.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     mix = hotel_stay_mix(records).cache()
-    n = mix.count()
     share_cols = [f"share_{t.counter}" for t in STAY_TYPES]
     features = VectorAssembler(inputCols=share_cols, outputCol="features").transform(mix)
-    if n == 0:
+    if mix.isEmpty():
         mix.unpersist()
         return mix.withColumn("cluster", F.lit(None).cast("int")).withColumn("distance", F.lit(None).cast("double"))
-    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(features)
     mix.unpersist()
     centers = model.clusterCenters()
@@ -53,15 +52,26 @@ def stay_mix_clusters(records: DataFrame, k: int = 4, seed: int = 7, max_iter: i
                       F.sqrt(diff).alias("distance"))
 
 
-def demand_forecast(records: DataFrame, train_years: tuple[int, ...] = (2016, 2017)) -> DataFrame:
+def complete_years(records: DataFrame) -> list[int]:
+    """Check-in years with bookings in all twelve months: a handful, whatever the table's size."""
+    day = lenient_date("srch_ci")
+    months = records.where(day.isNotNull()).select(F.year(day).alias("year"), F.month(day).alias("month")).distinct()
+    return sorted(r["year"] for r in months.groupBy("year").count().where("count = 12").select("year").collect())
+
+
+def demand_forecast(records: DataFrame, train_years: tuple[int, ...] | None = None) -> DataFrame:
     """Forecast each hotel's bookings per stay type for the year after ``train_years``.
 
+    By default every complete year in ``records`` is used; without any, all
+    years up to the last are unusable and a ValueError says so.
     Fits a least-squares line through the yearly counts (years without
     bookings count as 0) from five running sums per (hotel, stay type), so
     it is one aggregate; one year of history forecasts that year's count.
     Forecasts are never negative.
     """
-    years = sorted(int(y) for y in train_years)
+    years = sorted(int(y) for y in (train_years or complete_years(records)))
+    if not years:
+        raise ValueError("no year has bookings in all twelve months; name the years to learn from")
     target = years[-1] + 1
     ci = lenient_date("srch_ci")
     rows = (records.where(F.col("hotel_id").isNotNull() & ci.isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.operators.bookings import classify_stays, prepare_bookings
 from staycast.operators.enrich import enrich_bookings
 from staycast.operators.weather import warm_weather_keys
-from staycast.sources.tables import HotelTables, committed
+from staycast.sources.tables import HotelTables, finished_copy, write_once
 
 
 def tables(spark: SparkSession, data_dir: str) -> HotelTables:
@@ -27,17 +27,12 @@ def classified_bookings(t: HotelTables, year: int | None, zero_nights: str = "er
 
 
 def warm_stays(t: HotelTables, year: int | None, zero_nights: str = "erroneous",
-               keep: tuple[str, ...] = (), warm: DataFrame | None = None,
-               hot_key_rows: int | None = None) -> DataFrame:
-    """Prepared bookings of ``year`` joined to warm weather keys, with ``stay_type``.
-
-    ``hot_key_rows`` salts join keys holding at least that many bookings
-    (see ``enrich_bookings``).
-    """
+               keep: tuple[str, ...] = (), warm: DataFrame | None = None) -> DataFrame:
+    """Prepared bookings of ``year`` joined to warm weather keys, with ``stay_type``."""
     bookings = t.booking_records() if keep else t.bookings()
     prepared = prepare_bookings(bookings, year, keep=keep)
     warm = warm if warm is not None else warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",))
-    return classify_stays(enrich_bookings(prepared, warm, hot_key_rows=hot_key_rows), zero_nights)
+    return classify_stays(enrich_bookings(prepared, warm), zero_nights)
 
 
 def saved_warm_keys(t: HotelTables, path: str) -> DataFrame:
@@ -48,7 +43,5 @@ def saved_warm_keys(t: HotelTables, path: str) -> DataFrame:
     micro-batch reads the table instead of recomputing the reduction.
     """
     spark = t.spark
-    if not committed(spark, path):
-        warm = warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",))
-        warm.write.mode("errorifexists").parquet(path)
-    return spark.read.schema("key string, avg_tmpr_c double").parquet(path)
+    copy = finished_copy(spark, path) or write_once(warm_weather_keys(t.weather_log(), fields=("avg_tmpr_c",)), path)
+    return spark.read.schema("key string, avg_tmpr_c double").parquet(copy)

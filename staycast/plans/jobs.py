@@ -19,11 +19,18 @@ from staycast.schemas import BOOKING_RECORD_COLUMNS, PROFILE_SCHEMA
 from staycast.session import scratch_dir
 from staycast.sources.bookings import stream_bookings
 from staycast.sources.message_log import read_log, write_log
-from staycast.sources.tables import HotelTables, committed
+from staycast.sources.tables import HotelTables, finished_copy, write_once
 from staycast.streaming.profiles import current_profiles, start_profile_stream, warm_stay_stream
 from staycast.streaming.sinks import run_to_end
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """One spelling of a path: with its file system, without doubled or closing slashes."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getUri().toString() + files.makeQualified(p).toUri().normalize().getPath()
+
+
 def compact_topic(spark: SparkSession, source_topic: str, target_topic: str, *,
                   servers: str | None = None, source_path: str | None = None,
                   target_path: str | None = None) -> None:
@@ -35,13 +42,13 @@ def compact_topic(spark: SparkSession, source_topic: str, target_topic: str, *,
     """
     if servers is not None and source_topic == target_topic:
         raise ValueError("the target topic must differ from the source topic")
-    if servers is None and (source_path is None or source_path == target_path):
+    if servers is None and (source_path is None or _qualified(spark, source_path) == _qualified(spark, target_path)):
         raise ValueError("the target log must differ from the source log")
     if servers is not None:
         log = read_log(spark, topic=source_topic, servers=servers)
         write_log(latest_weather(log), topic=target_topic, servers=servers)
     else:
-        log = read_log(spark, topic=None, path=source_path)
+        log = read_log(spark, topic=source_topic, path=source_path)
         write_log(latest_weather(log), topic=target_topic, path=target_path)
 
 
@@ -69,13 +76,14 @@ def build_baseline(spark: SparkSession, t: HotelTables, snapshot: str, year: int
     When ``snapshot`` already holds a baseline it is read, not recomputed,
     so a restarted update keeps using exactly the same seeds.
     """
-    if not committed(spark, snapshot):
+    copy = finished_copy(spark, snapshot)
+    if copy is None:
         if warm is None:
             latest = latest_readings(t.weather_log(), ("avg_tmpr_c",))
             warm = latest.where(F.col("avg_tmpr_c") > F.lit(threshold)).select("key", "avg_tmpr_c")
         profile = label_profiles(warm_stay_counts(classified_bookings(t, year), warm))
-        profile.select(*PROFILE_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(snapshot)
-    return spark.read.schema(PROFILE_SCHEMA).parquet(snapshot)
+        copy = write_once(profile.select(*PROFILE_SCHEMA.fieldNames()), snapshot)
+    return spark.read.schema(PROFILE_SCHEMA).parquet(copy)
 
 
 def build_stay_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +105,7 @@ def run_hotel_stay_job(spark: SparkSession, t: HotelTables, work_dir: str, basel
     build_baseline(spark, t, f"{work_dir}/baseline", baseline_year, warm=warm)
     bookings = stream_bookings(spark, t.stream_path("hotel_bookings"), max_files_per_trigger=max_files_per_trigger)
     stays = warm_stay_stream(bookings, warm, update_year)
-    q = start_profile_stream(stays, f"{work_dir}/baseline", f"{work_dir}/profiles",
+    q = start_profile_stream(stays, finished_copy(spark, f"{work_dir}/baseline"), f"{work_dir}/profiles",
                              f"{work_dir}/checkpoint", trigger=trigger)
     run_to_end(q)
     return current_profiles(spark, f"{work_dir}/profiles")

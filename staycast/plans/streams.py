@@ -8,6 +8,7 @@ from its earliest offset), writes to a fresh folder under
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,14 +76,23 @@ def profile_update_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_profile_expiry(spark: SparkSession, data_dir: str, timeout: str = "14 days") -> DataFrame:
-    """Profiles per booking-time session; a key idle for ``timeout`` is closed with an expired row."""
+    """Profiles per booking-time session; a key idle for ``timeout`` is closed with an expired row.
+
+    Sessions still open at the end of the input follow with ``expired`` false.
+    """
     t, root = tables(spark, data_dir), scratch_dir(spark, "profile-expiry")
     records = stream_bookings(spark, t.stream_path("hotel_bookings"), schema=BOOKING_RECORD_SCHEMA)
-    stays = P.expiring_session_stays(records, _warm(spark, t, root), 2017)
+    warm = _warm(spark, t, root)
+    stays = P.expiring_session_stays(records, warm, 2017)
     q = P.start_expiring_profile_stream(stays, t.path("stay_baselines"), f"{root}/sessions",
                                         f"{root}/checkpoint", timeout=timeout)
     run_to_end(q)
-    return spark.read.parquet(f"{root}/sessions/*")
+    try:
+        closed = spark.read.parquet(f"{root}/sessions/*")
+    except AnalysisException:  # no session has closed, so nothing was written
+        closed = None
+    still_open = P.open_sessions(P.expiring_session_stays(t.booking_records(), warm, 2017), t.baselines(), closed, timeout)
+    return still_open if closed is None else closed.unionByName(still_open)
 
 
 def current_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:

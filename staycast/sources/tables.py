@@ -14,7 +14,7 @@ highest complete snapshot. Old snapshots may be removed by the table's owner.
 from __future__ import annotations
 
 import re
-
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -37,8 +37,8 @@ class HotelTables:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def stream_path(self, table: str) -> str:
-        """A glob matching the table, usable by a file stream source."""
-        return f"{self.folder.rstrip('/')}/{table}*.parquet"
+        """A pattern that matches this table only; file streams take a folder or a pattern."""
+        return f"{self.folder.rstrip('/')}/{table}[.]parquet"
 
     def bookings(self) -> DataFrame:
         """Bookings with the four declared profile columns."""
@@ -70,6 +70,24 @@ def committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """The completely written copy of a table that ``write_once`` keeps under ``path``, if any."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/copy-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min((f.getPath().getParent().toString() for f in found or ()), default=None)
+
+
+def write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` to a new copy under ``path`` and return the copy's folder.
+
+    What an interrupted write left behind stays where it is: it has no commit
+    marker, so it is never read, and never in the way of the next attempt.
+    """
+    copy = f"{path.rstrip('/')}/copy-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(copy)
+    return copy
+
+
 _VERSION = re.compile(r"/v=(\d+)/")
 
 
@@ -87,14 +105,14 @@ def read_versions(spark: SparkSession, root: str, schema) -> DataFrame | None:
 
 
 def latest_version(spark: SparkSession, root: str, schema, below: int | None = None) -> int | None:
-    """The highest snapshot number (below ``below`` when given), from the file listing only."""
+    """The highest completely written snapshot (below ``below`` when given)."""
     versions = read_versions(spark, root, schema)
     if versions is None:
         return None
     found = {int(m.group(1)) for f in versions.inputFiles() if (m := _VERSION.search(f))}
     if below is not None:
         found = {v for v in found if v < below}
-    return max(found) if found else None
+    return next((v for v in sorted(found, reverse=True) if committed(spark, snapshot_path(root, v))), None)
 
 
 def read_snapshot(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame | None:

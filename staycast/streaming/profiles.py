@@ -89,8 +89,28 @@ def current_profiles(spark: SparkSession, output_root: str) -> DataFrame:
     return latest_rows(read_profile_batches(spark, output_root), PROFILE_KEY, cols).select(*UPDATED_PROFILE_COLUMNS)
 
 
+def _sessions(stays: DataFrame, timeout: str, time_col: str) -> DataFrame:
+    aggs = [F.count_if(F.col("stay_type") == t.label).alias(f"added_{t.counter}") for t in STAY_TYPES]
+    return stays.groupBy(*PROFILE_KEY, F.session_window(time_col, timeout).alias("session")).agg(*aggs)
+
+
+def _session_profiles(sessions: DataFrame, seeds: DataFrame, expired: bool) -> DataFrame:
+    return fold_deltas(sessions, seeds, "rank", carry=("session",)).select(
+        *PROFILE_KEY, F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
+        *COUNTERS, "most_popular_stay_type", F.lit(expired).alias("expired"))
+
+
+def open_sessions(stays: DataFrame, seeds: DataFrame, closed: DataFrame | None, timeout: str = "14 days",
+                  time_col: str = "booking_time") -> DataFrame:
+    """Profiles of the sessions in ``stays`` (a static table) that the stream has not closed yet."""
+    profiles = _session_profiles(_sessions(stays, timeout, time_col), seeds, expired=False)
+    if closed is None:
+        return profiles
+    return profiles.join(closed.select(*PROFILE_KEY, "session_start"), [*PROFILE_KEY, "session_start"], "left_anti")
+
+
 def start_expiring_profile_stream(stays: DataFrame, seeds_path: str, output_root: str, checkpoint: str,
-                                  timeout: str = "14 days", lateness: str = "1 day",
+                                  timeout: str = "14 days", lateness: str = "60 days",
                                   trigger: dict | None = None, time_col: str = "booking_time"):
     """Profiles per activity session: a key idle for ``timeout`` on ``time_col`` is closed.
 
@@ -99,21 +119,15 @@ def start_expiring_profile_stream(stays: DataFrame, seeds_path: str, output_root
     micro-batch touched for ``timeout``. Each session starts from the baseline,
     so a key's next booking after expiry restarts from it. A closed session
     is written once, flagged ``expired``, when the watermark (latest booking
-    time minus ``lateness``) passes its end; open sessions stay in state.
+    time minus ``lateness``) passes its end. Open sessions stay in state;
+    ``open_sessions`` lists them.
     """
     spark = stays.sparkSession
     trigger = trigger or {"availableNow": True}
-    aggs = [F.count_if(F.col("stay_type") == t.label).alias(f"added_{t.counter}") for t in STAY_TYPES]
-    sessions = (stays.withWatermark(time_col, lateness)
-                .groupBy(*PROFILE_KEY, F.session_window(time_col, timeout).alias("session"))
-                .agg(*aggs))
+    sessions = _sessions(stays.withWatermark(time_col, lateness), timeout, time_col)
 
     def shape(df: DataFrame, _: int) -> DataFrame:
-        seeds = spark.read.schema(PROFILE_SCHEMA).parquet(seeds_path)
-        folded = fold_deltas(df, seeds, "rank", carry=("session",))
-        return folded.select(
-            *PROFILE_KEY, F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
-            *COUNTERS, "most_popular_stay_type", F.lit(True).alias("expired"))
+        return _session_profiles(df, spark.read.schema(PROFILE_SCHEMA).parquet(seeds_path), expired=True)
 
     return (sessions.writeStream.outputMode("append")
             .foreachBatch(folder_writer(output_root, shape))

@@ -12,8 +12,8 @@ from staycast.schemas import (
     PROFILE_SCHEMA,
 )
 
-H1 = 111111111
-H2 = 111111112
+H1 = 5_200_000_000_017
+H2 = 5_200_000_000_400
 
 
 def booking(hotel, check_in, nights, children=0, booking_id=None, date_time="2016-01-01 10:00:00",

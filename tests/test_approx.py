@@ -91,6 +91,7 @@ def test_sample_is_repeatable_and_sized(spark, data_root):
 def test_forecast_equals_least_squares(spark, mid_dir):
     got = B.stay_type_demand_forecast(spark, mid_dir).collect()
     assert got
+    assert {r["forecast_year"] for r in got} == {2018}
     for r in got:
         ys = [r["bookings_2016"], r["bookings_2017"]]
         slope, intercept = np.polyfit([2016, 2017], ys, 1)

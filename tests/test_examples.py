@@ -1,21 +1,8 @@
-"""The job's four worked examples: preparation, yearly profile, update, latest per key."""
+"""Worked examples of the job's steps: preparation, yearly profile, update, latest per key."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from builders import (
-    H1,
-    H2,
-    booking,
-    bookings_df,
-    counts_of,
-    log_df,
-    message,
-    profile,
-    profiles_df,
-    weather_df,
-)
+from builders import H1, H2, booking, bookings_df, counts_of, log_df, message, profile, profiles_df, weather_df
 from staycast.operators.bookings import classify_stays, prepare_bookings
 from staycast.operators.enrich import enrich_bookings
 from staycast.operators.profile import stay_profiles
@@ -23,74 +10,41 @@ from staycast.operators.update import fold_stays
 from staycast.operators.weather import latest_per_key, latest_weather, warm_weather_keys
 
 
-def test_prepare_bookings_for_2016(spark):
-    rows = [
-        booking(H1, "2020-08-04", None, 0, check_out="2020-08-05"),
-        booking(H1, "2016-08-04", None, 0, check_out="2016-08-05"),
-        booking(H1, "2016-08-04", None, 0, check_out="2016-08-10"),
-        booking(H2, "2016-10-06", None, 1, check_out="2016-08-20"),
-        booking(H2, "2017-11-12", None, 1, check_out="2016-08-20"),
-    ]
+def test_preparation_keeps_the_year_and_derives_its_columns(spark):
+    rows = [booking(H1, "2016-01-01", 3, 2), booking(H1, "2016-12-31", 2), booking(H2, "2015-12-31", 2),
+            booking(H2, "2016-05-20", None, 0, check_out="2016-05-18")]
     out = prepare_bookings(bookings_df(spark, rows), 2016).collect()
-    got = sorted((r["hotel_id"], r["srch_ci"], r["withChildren"], r["durationOfStay"], r["key"]) for r in out)
-    assert got == sorted([
-        (H1, "2016-08-04", False, 1, f"{H1}/2016-08-04"),
-        (H1, "2016-08-04", False, 6, f"{H1}/2016-08-04"),
-        (H2, "2016-10-06", True, -47, f"{H2}/2016-10-06"),
-    ])
+    assert {(r["key"], r["withChildren"], r["durationOfStay"]) for r in out} == {
+        (f"{H1}/2016-01-01", True, 3), (f"{H1}/2016-12-31", False, 2), (f"{H2}/2016-05-20", False, -2)}
 
 
-def _stays(spark, weather, stays, year):
-    rows = [booking(h, ci, n, c) for h, ci, n, c in stays]
+def _stays(spark, weather, rows, year):
     prepared = prepare_bookings(bookings_df(spark, rows), year)
     return classify_stays(enrich_bookings(prepared, warm_weather_keys(weather_df(spark, weather))))
 
 
-def test_yearly_profile(spark):
-    weather = [(H1, "2016-08-04", 2.2), (H1, "2016-08-05", 10.1), (H1, "2016-08-10", 12.3),
-               (H2, "2016-10-06", 1.02), (H2, "2016-10-07", 0.5)]
-    stays = [(H1, "2016-08-04", 1, 0), (H1, "2016-08-04", 6, 0), (H1, "2016-08-05", 10, 0),
-             (H1, "2016-08-10", 11, 0),
-             (H2, "2016-10-06", -47, 1), (H2, "2016-10-06", 15, 20), (H2, "2016-10-06", 16, 42),
-             (H2, "2016-10-06", 17, 13), (H2, "2016-10-06", 4, 1), (H2, "2016-10-06", 1, 0),
-             (H2, "2016-10-07", 10, 0), (H2, "2016-04-12", 1, 0), (H2, "2016-04-13", 2, 0)]
-    got = counts_of(stay_profiles(_stays(spark, weather, stays, 2016)).collect())
-    assert got == {
-        (H1, False): ((0, 1, 1, 2, 0), "Standard Extended Stay"),
-        (H2, True): ((1, 0, 1, 0, 3), "Long Stay"),
-        (H2, False): ((0, 1, 0, 1, 0), "Short Stay"),
-    }
+def test_profile_counts_warm_days_only(spark):
+    weather = [(H1, "2016-06-10", 21.0), (H1, "2016-02-01", -3.5), (H2, "2016-06-10", 0.0)]
+    rows = [*[booking(H1, "2016-06-10", n) for n in (1, 2, 7, 8, 31)], booking(H1, "2016-02-01", 4),
+            booking(H1, "2016-06-11", 4), booking(H2, "2016-06-10", 4), booking(H1, "2016-06-10", 15, 1)]
+    assert counts_of(stay_profiles(_stays(spark, weather, rows, 2016)).collect()) == {
+        (H1, False): ((1, 1, 2, 1, 0), "Standard Stay"), (H1, True): ((0, 0, 0, 0, 1), "Long Stay")}
 
 
-def test_profile_update(spark):
-    weather = [(H1, "2017-09-12", 13.2), (H1, "2017-09-15", 11.1), (H1, "2017-10-03", 5.3),
-               (H2, "2017-01-06", 6.02), (H2, "2017-12-07", 12.5)]
-    stays = [(H1, "2017-09-15", 10, 0), (H1, "2017-10-03", 11, 0),
-             (H2, "2017-01-06", 10, 42), (H2, "2017-01-06", 8, 13), (H2, "2017-01-06", 1, 0),
-             (H2, "2017-07-12", 1, 0), (H2, "2017-11-16", 2, 0)]
-    seeds = profiles_df(spark, [
-        profile(H1, False, (2, 3, 13, 12, 4), "Standard Extended Stay"),
-        profile(H2, True, (2, 3, 4, 15, 16), "Long Stay"),
-        profile(H2, False, (0, 200, 199, 23, 54), "Short Stay"),
-    ])
-    got = counts_of(fold_stays(_stays(spark, weather, stays, 2017), seeds).collect())
-    assert got == {
-        (H1, False): ((2, 3, 13, 14, 4), "Standard Extended Stay"),
-        (H2, True): ((2, 3, 4, 17, 16), "Standard Extended Stay"),
-        (H2, False): ((0, 201, 199, 23, 54), "Short Stay"),
-    }
+def test_update_adds_to_the_saved_counts(spark):
+    weather = [(H1, "2017-03-03", 8.0), (H2, "2017-03-03", 8.0)]
+    rows = [booking(H1, "2017-03-03", 1), booking(H1, "2017-03-03", 1), booking(H2, "2017-03-03", 9, 3)]
+    saved = profiles_df(spark, [profile(H1, False, (0, 4, 5, 0, 0), "Standard Stay"),
+                                profile(H1, True, (0, 1, 0, 0, 0), "Short Stay")])
+    assert counts_of(fold_stays(_stays(spark, weather, rows, 2017), saved).collect()) == {
+        (H1, False): ((0, 6, 5, 0, 0), "Short Stay"), (H2, True): ((0, 0, 0, 1, 0), "Standard Extended Stay")}
 
 
-def test_latest_record_per_key(spark):
-    rows = [message(str(H1), "valueLast", "2016-10-07 00:00:00", 0),
-            message(str(H1), "valueNotLast", "2016-08-04 00:00:00", 1),
-            message(str(H1), "valueNotLast", "2016-08-05 00:00:00", 2),
-            message(str(H2), "valueLastForSecondHotel", "2016-10-07 00:00:00", 3),
-            message(str(H2), "valueNotLast", "2016-08-04 00:00:00", 4),
-            message(str(H2), "valueNotLast", "2016-04-13 00:00:00", 5)]
-    got = {(r["key"], r["value"], r["timestamp"]) for r in latest_weather(log_df(spark, rows)).collect()}
-    assert got == {(str(H1), "valueLast", dt.datetime(2016, 10, 7)),
-                   (str(H2), "valueLastForSecondHotel", dt.datetime(2016, 10, 7))}
+def test_latest_record_goes_by_time_then_offset(spark):
+    rows = [message("a", "older", "2017-05-01 08:00:00", 9), message("a", "newer", "2017-05-02 08:00:00", 3),
+            message("b", "first", "2017-05-01 08:00:00", 4), message("b", "second", "2017-05-01 08:00:00", 5)]
+    assert {(r["key"], r["value"]) for r in latest_weather(log_df(spark, rows)).collect()} == {
+        ("a", "newer"), ("b", "second")}
 
 
 def test_latest_is_idempotent(spark):

@@ -70,7 +70,9 @@ def test_hot_key_profile_is_exact_and_reduced_before_the_join(skew_session):
     assert sum(r["standard_stay_cnt"] for r in rows if r["hotel_id"] != H1) == COLD
 
 
-def test_salted_enrichment_equals_plain_join(skew_session):
+def test_hot_key_is_joined_by_several_tasks(skew_session):
+    from pyspark.sql import functions as F
+
     from staycast.operators.enrich import enrich_bookings
 
     spark = skew_session
@@ -80,9 +82,8 @@ def test_salted_enrichment_equals_plain_join(skew_session):
     readings = [(H1, "2016-06-01", 20.0)] + [(H2 + h, f"2016-06-{d:02d}", 15.0) for h in range(40) for d in range(1, 29)]
     prepared = prepare_bookings(bookings_df(spark, hot + cold), 2016)
     warm = warm_weather_keys(weather_df(spark, readings))
-    plain = Counter(map(tuple, enrich_bookings(prepared, warm).collect()))
-    salted_df = enrich_bookings(prepared, warm, hot_key_rows=1000, salt_buckets=8)
-    salted = Counter(map(tuple, salted_df.collect()))
-    assert salted == plain
-    assert sum(plain.values()) == 5000 + 600
-    assert "_salt" in salted_df._jdf.queryExecution().executedPlan().toString()
+    plain = prepared.join(warm.select("key", "avg_tmpr_c"), "key").select(*prepared.columns, "avg_tmpr_c")
+    joined = enrich_bookings(prepared, warm)
+    assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, plain.collect()))
+    tasks = joined.where(F.col("hotel_id") == H1).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 2

@@ -196,14 +196,14 @@ def test_whole_job_resumes_with_frozen_baseline(spark, small_dir, scratch):
     t = HotelTables(spark, data)
     work = f"{scratch}/work"
     run_hotel_stay_job(spark, t, work)
-    baseline_before = sorted(map(tuple, spark.read.parquet(f"{work}/baseline").collect()), key=repr)
+    baseline_before = sorted(map(tuple, spark.read.parquet(f"{work}/baseline/*").collect()), key=repr)
 
     records.where(F.col("id") % 2 == 1).write.mode("append").parquet(f"{data}/hotel_bookings.parquet")
     got = rows_of_spark(run_hotel_stay_job(spark, t, work).drop("batch_timestamp"))
-    baseline_after = sorted(map(tuple, spark.read.parquet(f"{work}/baseline").collect()), key=repr)
+    baseline_after = sorted(map(tuple, spark.read.parquet(f"{work}/baseline/*").collect()), key=repr)
     assert baseline_before == baseline_after
 
-    frozen = spark.read.parquet(f"{work}/baseline")
+    frozen = spark.read.parquet(f"{work}/baseline/*")
     want = rows_of_spark(fold_stays(warm_stays(tables(spark, small_dir), 2017), frozen))
     assert same_rows(got, want), diff(got, want)
 
