@@ -138,8 +138,12 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
         centres = spherical_means(vectors, centroids) if len(vectors) else vectors
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": [c.astype("<f4").tobytes() for c in centres]})
 
+    # Thin out large languages by the same hash first, so that few texts are ever gathered.
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 2 * per_language / n))])
+    drawn = known.where(F.xxhash64("id") / F.lit(2.0**64) + 0.5 <= share[F.col("lang")]) if sizes else known
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "text"))
-    fitted = (known.withColumn("place", place).where(F.col("place") <= per_language)
+    fitted = (drawn.withColumn("place", place).where(F.col("place") <= per_language)
               .groupBy("lang").applyInPandas(fit, "lang string, centre binary").collect())
     fitted = sorted(fitted, key=lambda r: (r["lang"], bytes(r["centre"])))
     centres = np.array([np.frombuffer(r["centre"], dtype="<f4") for r in fitted]).reshape(len(fitted), 1 << bits)
