@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # A booking date: surrounding white space is ignored; a four-digit year,
 # optionally followed by a one- or two-digit month and day.
-_LENIENT_DATE = r"^\s*(\d{4}(?:-\d{1,2}){0,2})\s*$"
+_LENIENT_DATE = r"^\s*(\d{4}(?:-\d{1,2}){0,2})\s*\z"
 # A weather date: exactly yyyy-MM-dd.
-_STRICT_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_STRICT_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 # A booking time: exactly yyyy-MM-dd HH:mm:ss (seconds below 60).
-_BOOKING_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+_BOOKING_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -111,7 +111,7 @@ def validate_weather(messages: DataFrame) -> DataFrame:
     is_object = F.col("_raw").isNotNull()
     hid = F.col("_w.Id")
     date_text = F.col("_w.wthr_date")
-    date = F.when(date_text.rlike(r"^\d{4}-\d{2}-\d{2}$"), date_text.try_cast("date"))
+    date = F.when(date_text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), date_text.try_cast("date"))
     tmp = F.col("_w.avg_tmpr_c")
     has_tmp_field = F.col("_raw").getItem("avg_tmpr_c").isNotNull()
     finite = tmp.isNotNull() & ~F.isnan(tmp) & (F.abs(tmp) != F.lit(float("inf")))
@@ -200,7 +200,7 @@ def usable_readings(latest: DataFrame) -> DataFrame:
     ``latest`` is the output of ``latest_readings``. Adds ``hotel_id``,
     ``date`` and ``finite_c`` (the temperature when it is a finite number).
     """
-    date = F.when(F.col("wthr_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("wthr_date").try_cast("date"))
+    date = F.when(F.col("wthr_date").rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.col("wthr_date").try_cast("date"))
     tmp = F.col("avg_tmpr_c")
     finite = F.when(tmp.isNotNull() & ~F.isnan(tmp) & (F.abs(tmp) != F.lit(float("inf"))), tmp)
     return (latest.select("key", F.col("Id").alias("hotel_id"), "wthr_date", date.alias("date"),

@@ -105,3 +105,12 @@ def test_checked_int_fails_instead_of_wrapping(spark):
     assert df.select(checked_int("v").alias("r")).first()["r"] == 2**31 - 1
     with pytest.raises(Exception, match="32 bits"):
         df.select(checked_int(F.col("v") + 1).alias("r")).collect()
+
+
+def test_a_closing_newline_is_no_date(spark):
+    from pyspark.sql import functions as F
+
+    from staycast.functions.dates import strict_date
+
+    rows = spark.createDataFrame([("2016-08-04",), ("2016-08-04\n",)], "day string")
+    assert [r[0] is None for r in rows.select(strict_date(F.col("day"))).collect()] == [False, True]
