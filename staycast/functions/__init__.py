@@ -13,10 +13,10 @@ from staycast.functions.stays import (
     stay_length,
     stay_type,
 )
-from staycast.functions.weather import decode_text, parse_weather_value
+from staycast.functions.weather import decode_text, json_object
 
 __all__ = [
     "booking_time", "lenient_date", "strict_date", "checked_int", "children_flag",
     "join_key", "most_popular_label", "stay_length", "stay_type", "decode_text",
-    "parse_weather_value",
+    "json_object",
 ]

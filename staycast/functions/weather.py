@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField
 
-from pyspark.sql.types import StructType
-
-from staycast.schemas import WEATHER_VALUE_SCHEMA
+# JSON texts that are not quoted: numbers, booleans, objects and lists.
+_UNQUOTED = r"(?s)^(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|[\[{].*)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,15 +19,27 @@ def decode_text(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def parse_weather_value(value: Column | str = "value", fields: tuple[str, ...] | None = None) -> Column:
-    """Parse a weather JSON document leniently into a struct.
+def json_object(value: Column | str, kind: DataType) -> Column:
+    """``value`` parsed as exactly one JSON object of ``kind``; null for any other text.
+
+    A field that is missing, null or of the wrong kind is null while the
+    others keep their values. The text is read as the first of two array
+    elements, so anything that follows the object changes the array's size.
+    """
+    items = F.from_json(F.concat(F.lit("["), _col(value), F.lit(",null]")), ArrayType(kind), {"mode": "PERMISSIVE"})
+    return F.get(items, F.when(F.size(items) == 2, F.lit(0)))
+
+
+def strict_field(field: StructField, parsed: str = "_w", value: str = "value") -> Column:
+    """One field of a parsed object, null where the text holds another kind of value.
 
-    A field that is missing, null or of the wrong kind (a quoted
-    temperature) is null while the others keep their values; a bare NaN
-    temperature is NaN; unparseable text gives null in every field.
-    ``fields`` limits the struct to those fields, so only they are converted.
+    The parser reads a quoted ``"NaN"`` as a number and a bare number as text.
+    A bare NaN is a number.
     """
-    schema = WEATHER_VALUE_SCHEMA
-    if fields is not None:
-        schema = StructType([f for f in WEATHER_VALUE_SCHEMA.fields if f.name in fields])
-    return F.from_json(_col(value), schema, {"mode": "PERMISSIVE"})
+    found = F.col(f"{parsed}.{field.name}")
+    quoted = F.col(value).rlike(rf'"{field.name}"\s*:\s*"')
+    if isinstance(field.dataType, DoubleType):
+        return F.when(~((F.isnan(found) | (F.abs(found) == F.lit(float("inf")))) & quoted), found)
+    if isinstance(field.dataType, StringType):
+        return F.when(~found.rlike(_UNQUOTED) | quoted, found)
+    return found

@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.functions.weather import decode_text, parse_weather_value
+from pyspark.sql.types import MapType, StringType, StructType
+
+from staycast.functions.dates import strict_date
+from staycast.functions.weather import decode_text, json_object, strict_field
+from staycast.schemas import HOTEL_PLACE_SCHEMA, WEATHER_VALUE_SCHEMA
 
 
 def decode_messages(log: DataFrame) -> DataFrame:
@@ -25,15 +29,32 @@ def decode_messages(log: DataFrame) -> DataFrame:
     )
 
 
-def parse_weather(messages: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
-    """Parse decoded messages' JSON values into typed weather fields (all, or ``fields``).
+WEATHER_FIELDS = tuple(WEATHER_VALUE_SCHEMA.fieldNames())
+
+
+def parse_weather(messages: DataFrame, fields: tuple[str, ...] = WEATHER_FIELDS) -> DataFrame:
+    """Parse decoded messages' JSON values into typed ``fields``; only those are converted.
 
     ``messages`` needs ``key`` and ``value`` text; the other columns are kept
-    and ``value`` is replaced by the parsed fields.
+    and ``value`` is replaced by the parsed fields. A value that is not one
+    JSON object gives null in every field.
     """
     keep = [c for c in messages.columns if c != "value"]
-    parsed = messages.select(*keep, parse_weather_value("value", fields).alias("_w"))
-    return parsed.select(*keep, "_w.*")
+    kinds = [f for f in (*WEATHER_VALUE_SCHEMA, *HOTEL_PLACE_SCHEMA) if f.name in fields]
+    parsed = messages.select(*keep, "value", json_object("value", StructType(kinds)).alias("_w"))
+    return parsed.select(*keep, *[strict_field(f).alias(f.name) for f in kinds])
+
+
+def hotel_directory(messages: DataFrame) -> DataFrame:
+    """Name, address and place of every hotel, from its latest readable message.
+
+    ``messages`` are decoded. A field that this message lacks is null; older
+    messages do not fill it.
+    """
+    places = HOTEL_PLACE_SCHEMA.fieldNames()
+    parsed = parse_weather(messages, ("Id", *places)).where(F.col("Id").isNotNull())
+    return (latest_per_key(parsed, key="Id", carry=(*places, "timestamp"))
+            .withColumnsRenamed({"Id": "hotel_id", "timestamp": "updated_at"}))
 
 
 def latest_per_key(messages: DataFrame, key: str = "key",
@@ -64,9 +85,6 @@ def warm_keys(latest: DataFrame, threshold: float = 0.0) -> DataFrame:
         "key", "Id", "wthr_date", "avg_tmpr_c")
 
 
-WEATHER_FIELDS = ("Id", "wthr_date", "avg_tmpr_c", "year", "month", "day")
-
-
 def latest_readings(log: DataFrame, fields: tuple[str, ...] = WEATHER_FIELDS) -> DataFrame:
     """The latest message per key, parsed: key plus the weather ``fields``.
 
@@ -105,13 +123,14 @@ def validate_weather(messages: DataFrame) -> DataFrame:
     tells a JSON object apart from broken text and a missing field apart
     from one of the wrong kind, and once with the typed schema.
     """
-    raw = F.from_json(F.col("value"), "map<string,string>", {"mode": "PERMISSIVE"})
-    typed = parse_weather_value("value")
-    m = messages.withColumn("_raw", raw).withColumn("_w", typed)
+    typed = {f.name: strict_field(f) for f in WEATHER_VALUE_SCHEMA}
+    m = (messages.withColumn("_raw", json_object("value", MapType(StringType(), StringType())))
+         .withColumn("_w", json_object("value", WEATHER_VALUE_SCHEMA))
+         .withColumn("_w", F.struct(*[typed[n].alias(n) for n in ("Id", "wthr_date", "avg_tmpr_c")])))
     is_object = F.col("_raw").isNotNull()
     hid = F.col("_w.Id")
     date_text = F.col("_w.wthr_date")
-    date = F.when(date_text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), date_text.try_cast("date"))
+    date = strict_date(date_text)
     tmp = F.col("_w.avg_tmpr_c")
     has_tmp_field = F.col("_raw").getItem("avg_tmpr_c").isNotNull()
     finite = tmp.isNotNull() & ~F.isnan(tmp) & (F.abs(tmp) != F.lit(float("inf")))
@@ -200,7 +219,7 @@ def usable_readings(latest: DataFrame) -> DataFrame:
     ``latest`` is the output of ``latest_readings``. Adds ``hotel_id``,
     ``date`` and ``finite_c`` (the temperature when it is a finite number).
     """
-    date = F.when(F.col("wthr_date").rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.col("wthr_date").try_cast("date"))
+    date = strict_date("wthr_date")
     tmp = F.col("avg_tmpr_c")
     finite = F.when(tmp.isNotNull() & ~F.isnan(tmp) & (F.abs(tmp) != F.lit(float("inf"))), tmp)
     return (latest.select("key", F.col("Id").alias("hotel_id"), "wthr_date", date.alias("date"),

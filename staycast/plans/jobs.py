@@ -17,9 +17,8 @@ from staycast.plans import sql_fragments as Q
 from staycast.plans.common import classified_bookings, saved_warm_keys, tables
 from staycast.schemas import BOOKING_RECORD_COLUMNS, PROFILE_SCHEMA
 from staycast.session import scratch_dir
-from staycast.sources.bookings import stream_bookings
 from staycast.sources.message_log import read_log, write_log
-from staycast.sources.tables import HotelTables, finished_copy, write_once
+from staycast.sources.tables import HotelSources, HotelTables, finished_copy, write_once
 from staycast.streaming.profiles import current_profiles, start_profile_stream, warm_stay_stream
 from staycast.streaming.sinks import run_to_end
 
@@ -69,7 +68,7 @@ def message_log_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
-def build_baseline(spark: SparkSession, t: HotelTables, snapshot: str, year: int = 2016,
+def build_baseline(spark: SparkSession, t: HotelTables | HotelSources, snapshot: str, year: int = 2016,
                    threshold: float = 0.0, warm: DataFrame | None = None) -> DataFrame:
     """Build the warm-day stay profile of ``year`` and save it once as the frozen baseline.
 
@@ -91,9 +90,8 @@ def build_stay_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_baseline(spark, tables(spark, data_dir), scratch_dir(spark, "baseline") + "/profiles")
 
 
-def run_hotel_stay_job(spark: SparkSession, t: HotelTables, work_dir: str, baseline_year: int = 2016,
-                       update_year: int = 2017, trigger: dict | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def run_hotel_stay_job(spark: SparkSession, t: HotelTables | HotelSources, work_dir: str, baseline_year: int = 2016,
+                       update_year: int = 2017, trigger: dict | None = None) -> DataFrame:
     """The whole job: weather once, the frozen baseline, then the update stream.
 
     Under ``work_dir``: ``warm_keys`` (the weather side, written once and
@@ -103,8 +101,7 @@ def run_hotel_stay_job(spark: SparkSession, t: HotelTables, work_dir: str, basel
     """
     warm = saved_warm_keys(t, f"{work_dir}/warm_keys")
     build_baseline(spark, t, f"{work_dir}/baseline", baseline_year, warm=warm)
-    bookings = stream_bookings(spark, t.stream_path("hotel_bookings"), max_files_per_trigger=max_files_per_trigger)
-    stays = warm_stay_stream(bookings, warm, update_year)
+    stays = warm_stay_stream(t.booking_stream(), warm, update_year)
     q = start_profile_stream(stays, finished_copy(spark, f"{work_dir}/baseline"), f"{work_dir}/profiles",
                              f"{work_dir}/checkpoint", trigger=trigger)
     run_to_end(q)

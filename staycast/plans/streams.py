@@ -3,7 +3,9 @@
 Each job streams the folder's tables (files read once; a Parquet log read
 from its earliest offset), writes to a fresh folder under
 ``spark.checkpoint.dir`` with its own checkpoint, waits for the
-``availableNow`` trigger to finish and returns the sink read back.
+``availableNow`` trigger to finish and returns the sink read back. Give
+``root`` to keep the job's folder: a later run resumes from it.
+``files_at_once`` bounds the input files per micro-batch.
 """
 
 from __future__ import annotations
@@ -16,72 +18,67 @@ from staycast.operators.bookings import prepare_bookings
 from staycast.operators.enrich import enrich_bookings
 from staycast.operators.weather import decode_messages
 from staycast.plans import sql_fragments as Q
-from staycast.plans.common import saved_warm_keys, tables
-from staycast.schemas import BOOKING_RECORD_SCHEMA, BOOKING_SCHEMA, PROFILE_SCHEMA
+from staycast.plans.common import saved_warm_keys
+from staycast.schemas import BOOKING_RECORD_SCHEMA, BOOKING_SCHEMA
 from staycast.session import scratch_dir
-from staycast.sources import tables as T
-from staycast.sources.bookings import stream_bookings
-from staycast.sources.message_log import stream_log
+from staycast.sources.tables import HotelTables, finished_copy, write_once
 from staycast.streaming import feeds
 from staycast.streaming import profiles as P
 from staycast.streaming.sinks import folder_writer, latest_rows, read_batches, run_to_end
 
 
-def _warm(spark: SparkSession, t: T.HotelTables, root: str) -> DataFrame:
+def _warm(spark: SparkSession, t: HotelTables, root: str) -> DataFrame:
     return saved_warm_keys(t, f"{root}/warm_keys")
 
 
-def _booking_stream(spark: SparkSession, t: T.HotelTables, records: bool = False) -> DataFrame:
-    schema = BOOKING_RECORD_SCHEMA if records else BOOKING_SCHEMA
-    return stream_bookings(spark, t.stream_path("hotel_bookings"), schema=schema)
-
-
-def _log_stream(spark: SparkSession, t: T.HotelTables) -> DataFrame:
-    return stream_log(spark, path=t.stream_path("weather_messages"))
-
-
-def stream_bookings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bookings_scan(spark: SparkSession, data_dir: str, root: str | None = None,
+                         files_at_once: int | None = None) -> DataFrame:
     """Booking files read as a file stream with the declared schema, landed exactly once."""
-    t, root = tables(spark, data_dir), scratch_dir(spark, "bookings-scan")
-    run_to_end(feeds.start_file_sink(_booking_stream(spark, t), f"{root}/out", f"{root}/checkpoint"))
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "bookings-scan")
+    run_to_end(feeds.start_file_sink(t.booking_stream(), f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(BOOKING_SCHEMA).parquet(f"{root}/out")
 
 
-def stream_enrich_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_bookings(spark: SparkSession, data_dir: str, root: str | None = None,
+                           files_at_once: int | None = None) -> DataFrame:
     """Streaming 2017 bookings enriched with warm temperatures from the static weather side."""
-    t, root = tables(spark, data_dir), scratch_dir(spark, "enrich-stream")
-    enriched = enrich_bookings(prepare_bookings(_booking_stream(spark, t), 2017), _warm(spark, t, root))
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "enrich-stream")
+    enriched = enrich_bookings(prepare_bookings(t.booking_stream(), 2017), _warm(spark, t, root))
     run_to_end(feeds.start_file_sink(enriched, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/out").select(*enriched.columns)
 
 
-def _profile_job(spark: SparkSession, data_dir: str, name: str, cumulative: bool) -> str:
-    t, root = tables(spark, data_dir), scratch_dir(spark, name)
-    stays = P.warm_stay_stream(_booking_stream(spark, t), _warm(spark, t, root), 2017)
+def _profile_job(spark: SparkSession, data_dir: str, name: str, cumulative: bool, root: str | None,
+                 files_at_once: int | None) -> str:
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, name)
+    stays = P.warm_stay_stream(t.booking_stream(), _warm(spark, t, root), 2017)
     q = P.start_profile_stream(stays, t.path("stay_baselines"), f"{root}/profiles", f"{root}/checkpoint",
                                cumulative=cumulative)
     run_to_end(q)
     return f"{root}/profiles"
 
 
-def stream_stay_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stay_profiles(spark: SparkSession, data_dir: str, root: str | None = None,
+                         files_at_once: int | None = None) -> DataFrame:
     """2017 booking files streamed into the saved baselines; each key's latest written profile."""
-    return P.current_profiles(spark, _profile_job(spark, data_dir, "stay-profiles", True))
+    return P.current_profiles(spark, _profile_job(spark, data_dir, "stay-profiles", True, root, files_at_once))
 
 
-def profile_update_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_update_per_batch(spark: SparkSession, data_dir: str, root: str | None = None,
+                             files_at_once: int | None = None) -> DataFrame:
     """Per micro-batch, each touched profile as baseline plus that batch's stays only; all batches."""
-    out = _profile_job(spark, data_dir, "profiles-per-batch", False)
+    out = _profile_job(spark, data_dir, "profiles-per-batch", False, root, files_at_once)
     return P.read_profile_batches(spark, out)
 
 
-def stream_profile_expiry(spark: SparkSession, data_dir: str, timeout: str = "14 days") -> DataFrame:
+def stream_profile_expiry(spark: SparkSession, data_dir: str, timeout: str = "14 days", root: str | None = None,
+                          files_at_once: int | None = None) -> DataFrame:
     """Profiles per booking-time session; a key idle for ``timeout`` is closed with an expired row.
 
     Sessions still open at the end of the input follow with ``expired`` false.
     """
-    t, root = tables(spark, data_dir), scratch_dir(spark, "profile-expiry")
-    records = stream_bookings(spark, t.stream_path("hotel_bookings"), schema=BOOKING_RECORD_SCHEMA)
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "profile-expiry")
+    records = t.booking_stream(BOOKING_RECORD_SCHEMA)
     warm = _warm(spark, t, root)
     stays = P.expiring_session_stays(records, warm, 2017)
     q = P.start_expiring_profile_stream(stays, t.path("stay_baselines"), f"{root}/sessions",
@@ -95,35 +92,38 @@ def stream_profile_expiry(spark: SparkSession, data_dir: str, timeout: str = "14
     return still_open if closed is None else closed.unionByName(still_open)
 
 
-def current_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_profile_table(spark: SparkSession, data_dir: str, root: str | None = None,
+                          files_at_once: int | None = None) -> DataFrame:
     """Keyed table of current profiles: the baselines, upserted with every micro-batch."""
-    t, root = tables(spark, data_dir), scratch_dir(spark, "profile-table")
-    seeds = f"{root}/seeds"
-    t.baselines().write.parquet(seeds)
-    stays = P.warm_stay_stream(_booking_stream(spark, t), _warm(spark, t, root), 2017)
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "profile-table")
+    seeds = finished_copy(spark, f"{root}/seeds") or write_once(t.baselines(), f"{root}/seeds")
+    stays = P.warm_stay_stream(t.booking_stream(), _warm(spark, t, root), 2017)
     run_to_end(P.start_profile_table_stream(stays, seeds, f"{root}/table", f"{root}/checkpoint"))
-    return T.read_snapshot(spark, f"{root}/table", PROFILE_SCHEMA)
+    return P.profile_table(spark, f"{root}/table").read()
 
 
-def weather_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_topic_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
+                         files_at_once: int | None = None) -> DataFrame:
     """The weather topic landed into a table as it streams, each message exactly once."""
-    t, root = tables(spark, data_dir), scratch_dir(spark, "weather-ingest")
-    decoded = decode_messages(_log_stream(spark, t)).select("key", "value", "partition", "offset", "timestamp")
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "weather-ingest")
+    decoded = decode_messages(t.weather_stream()).select("key", "value", "partition", "offset", "timestamp")
     run_to_end(feeds.start_file_sink(decoded, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/out").select("key", "value", "partition", "offset", "timestamp")
 
 
-def weather_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_latest_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
+                          files_at_once: int | None = None) -> DataFrame:
     """Keyed table of the latest message per key, upserted as the topic streams in."""
-    t, root = tables(spark, data_dir), scratch_dir(spark, "weather-latest-table")
-    run_to_end(feeds.start_latest_upsert(_log_stream(spark, t), f"{root}/table", f"{root}/checkpoint"))
-    return feeds.read_latest_table(spark, f"{root}/table")
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "weather-latest-table")
+    run_to_end(feeds.start_latest_upsert(t.weather_stream(), f"{root}/table", f"{root}/checkpoint"))
+    return feeds.latest_table(spark, f"{root}/table").read().select("key", "value", "timestamp")
 
 
-def stream_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_weather(spark: SparkSession, data_dir: str, root: str | None = None,
+                          files_at_once: int | None = None) -> DataFrame:
     """Latest message per key maintained as a streaming aggregate; each key's last emitted row."""
-    t, root = tables(spark, data_dir), scratch_dir(spark, "latest-weather")
-    latest = feeds.latest_weather_stream(_log_stream(spark, t))
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "latest-weather")
+    latest = feeds.latest_weather_stream(t.weather_stream())
     q = (latest.writeStream.outputMode("update").foreachBatch(folder_writer(f"{root}/out"))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
@@ -131,10 +131,11 @@ def stream_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_rows(batches, ["key"], ["value", "timestamp"])
 
 
-def stream_weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_quarantine(spark: SparkSession, data_dir: str, root: str | None = None,
+                              files_at_once: int | None = None) -> DataFrame:
     """Messages validated as the topic streams: valid and quarantined tables, read back together."""
-    t, root = tables(spark, data_dir), scratch_dir(spark, "weather-validation")
-    run_to_end(feeds.start_weather_validation(_log_stream(spark, t), f"{root}/valid", f"{root}/quarantine",
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "weather-validation")
+    run_to_end(feeds.start_weather_validation(t.weather_stream(), f"{root}/valid", f"{root}/quarantine",
                                               f"{root}/checkpoint"))
     cols = ["partition", "offset", "key", "reason", "hotel_id", "wthr_date", "avg_tmpr_c"]
     valid = spark.read.parquet(f"{root}/valid/*").withColumn("reason", F.lit(None).cast("string"))
@@ -142,29 +143,28 @@ def stream_weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select(*cols).unionByName(bad.select(*cols))
 
 
-def stream_dedupe_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_bookings(spark: SparkSession, data_dir: str, root: str | None = None,
+                           files_at_once: int | None = None) -> DataFrame:
     """Booking stream with re-delivered copies dropped (first arrival of each id kept)."""
-    t, root = tables(spark, data_dir), scratch_dir(spark, "dedupe-stream")
-    run_to_end(feeds.start_file_sink(feeds.dedupe_stream(_booking_stream(spark, t, records=True)),
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "dedupe-stream")
+    run_to_end(feeds.start_file_sink(feeds.dedupe_stream(t.booking_stream(BOOKING_RECORD_SCHEMA)),
                                      f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(BOOKING_RECORD_SCHEMA).parquet(f"{root}/out")
 
 
-def stream_daily_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bookings per hotel per booking day from the stream; each window's last emitted count."""
-    t, root = tables(spark, data_dir), scratch_dir(spark, "daily-bookings")
-    counts = feeds.daily_counts_stream(_booking_stream(spark, t, records=True))
-    q = (counts.writeStream.outputMode("update").foreachBatch(folder_writer(f"{root}/out"))
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    batches = read_batches(spark, f"{root}/out", counts.schema)
-    return latest_rows(batches, ["hotel_id", "day"], ["bookings"])
+def stream_daily_bookings(spark: SparkSession, data_dir: str, root: str | None = None,
+                          files_at_once: int | None = None) -> DataFrame:
+    """Bookings per hotel per booking day: each day appended once it is final, open days and late rows added."""
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "daily-bookings")
+    run_to_end(feeds.start_daily_counts(t.booking_stream(BOOKING_RECORD_SCHEMA), f"{root}/days", f"{root}/checkpoint"))
+    return feeds.daily_counts(spark, f"{root}/days")
 
 
-def stream_hotel_booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hotel_booking_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                                files_at_once: int | None = None) -> DataFrame:
     """Running bookings per hotel from the stream; each hotel's last emitted totals."""
-    t, root = tables(spark, data_dir), scratch_dir(spark, "hotel-counts")
-    counts = feeds.hotel_counts_stream(_booking_stream(spark, t, records=True))
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "hotel-counts")
+    counts = feeds.hotel_counts_stream(t.booking_stream(BOOKING_RECORD_SCHEMA))
     q = (counts.writeStream.outputMode("update").foreachBatch(folder_writer(f"{root}/out"))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)

@@ -64,6 +64,13 @@ WEATHER_VALUE_SCHEMA = T.StructType([
     T.StructField("day", T.StringType()),
 ])
 
+# Fields of the same document that describe the hotel.
+HOTEL_PLACE_SCHEMA = T.StructType([
+    *(T.StructField(name, T.StringType()) for name in ("name", "address", "city", "country", "geoHash")),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
+
 PROFILE_KEY = ["hotel_id", "withChildren"]
 
 

@@ -1,29 +1,25 @@
-"""Input tables of a data folder, and keyed tables kept as versions.
+"""Input tables of a data folder, and keyed tables changed bucket by bucket.
 
 ``HotelTables`` names the three inputs of the hotel-stay service inside one
 folder: ``hotel_bookings``, ``weather_messages`` and ``stay_baselines``
 (each a Parquet file or folder).
 
-A *versioned keyed table* is a folder of complete snapshots
-``<root>/v=<n>``, one per merge. Merging micro-batch ``n`` reads the latest
-snapshot below ``n`` and writes snapshot ``n``; replaying the same batch
-rewrites the same snapshot, so a replay is idempotent. Readers take the
-highest complete snapshot. Old snapshots may be removed by the table's owner.
+``HotelSources`` reads the same inputs from where a service keeps them.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staycast.schemas import BOOKING_RECORD_SCHEMA, BOOKING_SCHEMA, PROFILE_SCHEMA
-from staycast.sources.bookings import read_bookings
-from staycast.sources.message_log import read_log
+from staycast.sources.bookings import read_bookings, stream_bookings
+from staycast.sources.message_log import read_log, stream_log
 
 
 @dataclass(frozen=True)
@@ -32,6 +28,7 @@ class HotelTables:
 
     spark: SparkSession
     folder: str
+    files_at_once: int | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
@@ -52,22 +49,42 @@ class HotelTables:
         """The hotel-weather topic, read whole from its earliest offset."""
         return read_log(self.spark, path=self.path("weather_messages"))
 
+    def booking_stream(self, schema: T.StructType = BOOKING_SCHEMA) -> DataFrame:
+        """Booking files as a stream, ``files_at_once`` per micro-batch when given."""
+        return stream_bookings(self.spark, self.stream_path("hotel_bookings"), schema=schema,
+                               max_files_per_trigger=self.files_at_once)
+
+    def weather_stream(self) -> DataFrame:
+        """The hotel-weather topic as a stream from its earliest offset."""
+        return stream_log(self.spark, path=self.stream_path("weather_messages"),
+                          max_files_per_trigger=self.files_at_once)
+
     def baselines(self) -> DataFrame:
         """Saved stay profiles, one row per (hotel_id, withChildren)."""
         return self.spark.read.schema(PROFILE_SCHEMA).parquet(self.path("stay_baselines"))
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a table was completely written to ``path`` (its commit marker exists).
+@dataclass(frozen=True)
+class HotelSources:
+    """Booking files of any format, and a weather topic: a Kafka one (``servers``) or a Parquet log (``log_path``)."""
 
-    A folder left by a failed write has no marker, so it is never mistaken
-    for a finished table.
-    """
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").count()
-        return True
-    except AnalysisException:
-        return False
+    spark: SparkSession
+    booking_path: str
+    booking_format: str = "avro"
+    topic: str | None = None
+    servers: str | None = None
+    log_path: str | None = None
+    files_at_once: int | None = None
+
+    def bookings(self) -> DataFrame:
+        return read_bookings(self.spark, self.booking_path, self.booking_format)
+
+    def booking_stream(self) -> DataFrame:
+        return stream_bookings(self.spark, self.booking_path, self.booking_format,
+                               max_files_per_trigger=self.files_at_once)
+
+    def weather_log(self) -> DataFrame:
+        return read_log(self.spark, topic=self.topic, servers=self.servers, path=self.log_path)
 
 
 def finished_copy(spark: SparkSession, path: str) -> str | None:
@@ -88,41 +105,57 @@ def write_once(df: DataFrame, path: str) -> str:
     return copy
 
 
-_VERSION = re.compile(r"/v=(\d+)/")
-
-
-def snapshot_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={int(version)}"
-
-
-def read_versions(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    """All snapshots of a versioned table with their version ``v``, or None if empty."""
-    try:
-        with_version = T.StructType(list(schema.fields) + [T.StructField("v", T.LongType())])
-        return spark.read.schema(with_version).parquet(root)
-    except AnalysisException:
-        return None
-
-
-def latest_version(spark: SparkSession, root: str, schema, below: int | None = None) -> int | None:
-    """The highest completely written snapshot (below ``below`` when given)."""
-    versions = read_versions(spark, root, schema)
-    if versions is None:
-        return None
-    found = {int(m.group(1)) for f in versions.inputFiles() if (m := _VERSION.search(f))}
-    if below is not None:
-        found = {v for v in found if v < below}
-    return next((v for v in sorted(found, reverse=True) if committed(spark, snapshot_path(root, v))), None)
-
-
-def read_snapshot(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame | None:
-    """The latest snapshot (below ``below`` when given), without the version column."""
-    v = latest_version(spark, root, schema, below)
-    if v is None:
-        return None
-    return spark.read.schema(schema).parquet(snapshot_path(root, v))
-
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key that micro-batches change bucket by bucket.
+
+    Keys fall into a fixed number of buckets. Merge ``n`` rewrites only the
+    buckets its rows fall into, as ``<root>/data/<n>/bucket=<b>``, and then
+    commits the list of every bucket's newest version as
+    ``<root>/commits/<n>``. A merge that stops half way has no commit and is
+    never read; repeating merge ``n`` gives the same table. Data folders that
+    the newest commit does not name may be removed by the table's owner.
+    """
 
-def write_snapshot(df: DataFrame, root: str, version: int) -> None:
-    """Write (or rewrite) snapshot ``version`` of a versioned table."""
-    df.write.mode("overwrite").parquet(snapshot_path(root, version))
+    spark: SparkSession
+    root: str
+    schema: T.StructType
+    keys: tuple[str, ...]
+    buckets: int = 16
+
+    def versions(self, below: int | None = None) -> dict[int, int] | None:
+        """Each bucket's version in the newest commit (below ``below`` when given), or None."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        numbers = [int(f.getPath().getParent().getName()) for f in found or ()]
+        newest = max((n for n in numbers if below is None or n < below), default=None)
+        if newest is None:
+            return None
+        rows = self.spark.read.schema("bucket int, version bigint").parquet(f"{self.root}/commits/{newest}")
+        return {r["bucket"]: r["version"] for r in rows.collect()}
+
+    def read(self, below: int | None = None, only: set[int] | None = None) -> DataFrame | None:
+        """The table as of its newest commit, all of it or some buckets; None if nothing is committed."""
+        versions = self.versions(below)
+        if versions is None:
+            return None
+        folders = [f"{self.root}/data/{v}/bucket={b}" for b, v in versions.items() if only is None or b in only]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def merge(self, changed: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Put ``combine(stored rows, changed rows)`` in place of the buckets that ``changed`` touches."""
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        arrived = f"{self.root}/changes/{version}"
+        changed.select(*self.schema.fieldNames()).withColumn("bucket", bucket).write.mode("overwrite").parquet(arrived)
+        rows = self.spark.read.parquet(arrived)
+        touched = {r["bucket"] for r in rows.select("bucket").distinct().collect()}  # at most ``buckets``
+        stored = self.read(version, touched)
+        rows = rows.drop("bucket")
+        merged = rows if stored is None else combine(stored, rows)
+        (merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{self.root}/data/{version}"))
+        versions = {**(self.versions(version) or {}), **dict.fromkeys(touched, version)}
+        (self.spark.createDataFrame(list(versions.items()), "bucket int, version bigint").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.root}/commits/{version}"))

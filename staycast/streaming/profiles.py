@@ -20,7 +20,7 @@ from staycast.operators.bookings import classify_stays, prepare_bookings
 from staycast.operators.enrich import enrich_bookings
 from staycast.operators.update import fold_deltas, fold_stays, stay_deltas
 from staycast.schemas import COUNTERS, PROFILE_COLUMNS, PROFILE_KEY, PROFILE_SCHEMA, STAY_TYPES
-from staycast.sources import tables as T
+from staycast.sources.tables import KeyedTable
 from staycast.streaming.sinks import folder_writer, latest_rows, read_batches
 
 UPDATED_PROFILE_COLUMNS = ["hotel_id", "withChildren", "batch_timestamp", *COUNTERS, "most_popular_stay_type"]
@@ -142,35 +142,34 @@ def expiring_session_stays(bookings: DataFrame, warm: DataFrame, year: int = 201
     return stays.withColumn("booking_time", booking_time("date_time")).where(F.col("booking_time").isNotNull())
 
 
-def merge_into_profile_table(table_root: str, batch_id: int, changed: DataFrame) -> None:
-    """Upsert changed profiles into the versioned keyed table (snapshot ``batch_id + 1``).
+def profile_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The keyed table of current profiles under ``root``."""
+    return KeyedTable(spark, root, PROFILE_SCHEMA, tuple(PROFILE_KEY))
 
-    The new snapshot is the latest one below it with the changed keys
-    replaced and new keys added; nothing is deleted. Replaying a batch
-    rewrites the same snapshot.
-    """
-    spark = changed.sparkSession
-    prev = T.read_snapshot(spark, table_root, PROFILE_SCHEMA, below=batch_id + 1)
-    rows = changed.select(*PROFILE_COLUMNS)
-    merged = rows if prev is None else prev.join(rows.select(*PROFILE_KEY), PROFILE_KEY, "left_anti").unionByName(rows)
-    T.write_snapshot(merged.select(*[F.col(c) for c in PROFILE_COLUMNS]), table_root, batch_id + 1)
+
+def merge_profiles(table: KeyedTable, version: int, changed: DataFrame) -> None:
+    """Replace changed profiles and add new ones; nothing is deleted."""
+    table.merge(changed, version, lambda stored, rows: stored.join(
+        rows.select(*PROFILE_KEY), PROFILE_KEY, "left_anti").select(*PROFILE_COLUMNS).unionByName(rows))
 
 
 def start_profile_table_stream(stays: DataFrame, seeds_path: str, table_root: str, checkpoint: str,
                                trigger: dict | None = None):
     """Keep a keyed table of current profiles: seeded from the baseline, upserted per micro-batch."""
     spark = stays.sparkSession
-    trigger = trigger or {"availableNow": True}
-    if T.latest_version(spark, table_root, PROFILE_SCHEMA) is None:
-        seeds = spark.read.schema(PROFILE_SCHEMA).parquet(seeds_path)
-        T.write_snapshot(seeds, table_root, 0)
+    table = profile_table(spark, table_root)
+
+    def seeds() -> DataFrame:
+        return spark.read.schema(PROFILE_SCHEMA).parquet(seeds_path)
+
+    if table.versions() is None:
+        merge_profiles(table, 0, seeds())
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        seeds = spark.read.schema(PROFILE_SCHEMA).parquet(seeds_path)
-        merge_into_profile_table(table_root, batch_id, fold_deltas(df, seeds, "rank"))
+        merge_profiles(table, batch_id + 1, fold_deltas(df, seeds(), "rank"))
 
     return (stay_deltas(stays).writeStream.outputMode("update")
             .foreachBatch(merge)
             .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
+            .trigger(**(trigger or {"availableNow": True}))
             .start())

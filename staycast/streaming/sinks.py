@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -42,8 +43,13 @@ def folder_writer(root: str, transform: Callable[[DataFrame, int], DataFrame] |
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All written micro-batches with their ``batch_id`` (taken from the folder name)."""
-    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/*")
+    """All written micro-batches with their ``batch_id`` (taken from the folder name); no rows before the first."""
+    try:
+        df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], StructType([*schema, StructField("batch_id", LongType())]))
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)/[^/]+$", 1).cast("long")
     return df.withColumn("batch_id", batch)
 

@@ -9,8 +9,8 @@ import pytest
 from builders import H1, H2, booking, bookings_df, log_df, message, profile, profiles_df
 from staycast.plans import streams
 from staycast.plans.jobs import compact_topic
-from staycast.schemas import PROFILE_SCHEMA
-from staycast.sources.tables import HotelTables, finished_copy, latest_version, write_once, write_snapshot
+from staycast.sources.tables import HotelTables, finished_copy, write_once
+from staycast.streaming.profiles import merge_profiles, profile_table
 
 
 def test_unfinished_copy_is_passed_over(spark, scratch):
@@ -23,12 +23,22 @@ def test_unfinished_copy_is_passed_over(spark, scratch):
     assert second != first
 
 
-def test_unfinished_snapshot_is_ignored(spark, scratch):
-    rows = profiles_df(spark, [profile(H1, False, (0, 1, 0, 0, 0), "Short Stay")])
-    for version in (0, 1):
-        write_snapshot(rows, scratch, version)
-    os.remove(f"{scratch}/v=1/_SUCCESS")
-    assert latest_version(spark, scratch, PROFILE_SCHEMA) == 0
+def test_unfinished_merge_is_ignored(spark, scratch):
+    table = profile_table(spark, scratch)
+    for version, n in ((0, 1), (1, 2)):
+        merge_profiles(table, version, profiles_df(spark, [profile(H1, False, (0, n, 0, 0, 0), "Short Stay")]))
+    assert table.read().first()["short_stay_cnt"] == 2
+    os.remove(f"{scratch}/commits/1/_SUCCESS")
+    assert table.read().first()["short_stay_cnt"] == 1
+
+
+def test_merge_rewrites_touched_buckets_only(spark, scratch):
+    table = profile_table(spark, scratch)
+    merge_profiles(table, 0, profiles_df(spark, [profile(h, False, (0, 1, 0, 0, 0), None) for h in range(200)]))
+    merge_profiles(table, 1, profiles_df(spark, [profile(7, False, (0, 2, 0, 0, 0), None)]))
+    assert len([f for f in os.listdir(f"{scratch}/data/0") if f.startswith("bucket=")]) == table.buckets
+    assert len([f for f in os.listdir(f"{scratch}/data/1") if f.startswith("bucket=")]) == 1
+    assert table.read().count() == 200 and table.read().where("short_stay_cnt = 2").count() == 1
 
 
 def test_compaction_rejects_its_own_source_in_any_spelling(spark, scratch):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from builders import H1, H2, booking, counts_of, log_df, message, profile, profiles_df, weather_df, weather_value
 from staycast.operators.weather import latest_weather, warm_weather_keys
-from staycast.schemas import BOOKING_RECORD_COLUMNS, BOOKING_RECORD_SCHEMA
+from staycast.schemas import BOOKING_RECORD_COLUMNS, BOOKING_RECORD_SCHEMA, PROFILE_SCHEMA
 from staycast.sources.bookings import stream_bookings
 from staycast.streaming import feeds
 from staycast.streaming import profiles as P
@@ -126,15 +126,14 @@ def test_profile_table_merge_is_idempotent(spark, scratch):
     root = f"{scratch}/table"
     base = profiles_df(spark, [profile(H1, False, (0, 1, 0, 0, 0), "Short Stay"),
                                profile(H2, True, (1, 0, 0, 0, 0), None)])
-    from staycast.sources.tables import read_snapshot, write_snapshot
-    from staycast.schemas import PROFILE_SCHEMA
-    write_snapshot(base, root, 0)
+    table = P.profile_table(spark, root)
+    P.merge_profiles(table, 0, base)
     changed = profiles_df(spark, [profile(H1, False, (0, 2, 0, 0, 0), "Short Stay"),
                                   profile(H2, False, (0, 0, 1, 0, 0), "Standard Stay")])
-    P.merge_into_profile_table(root, 0, changed)
-    once = sorted(map(tuple, read_snapshot(spark, root, PROFILE_SCHEMA).collect()), key=repr)
-    P.merge_into_profile_table(root, 0, changed)
-    twice = sorted(map(tuple, read_snapshot(spark, root, PROFILE_SCHEMA).collect()), key=repr)
+    P.merge_profiles(table, 1, changed)
+    once = sorted(map(tuple, table.read().collect()), key=repr)
+    P.merge_profiles(table, 1, changed)
+    twice = sorted(map(tuple, table.read().collect()), key=repr)
     assert once == twice
     assert counts_of([dict(zip(PROFILE_SCHEMA.fieldNames(), r)) for r in once]) == {
         (H1, False): ((0, 2, 0, 0, 0), "Short Stay"),
@@ -149,12 +148,12 @@ def test_latest_upsert_ignores_merge_order(spark, scratch):
             message("j", weather_value(2, "2016-01-01", 3.0), "2016-01-02 00:00:00", 2),
             message(None, None, "2016-01-02 00:00:00", 3)]
     later, earlier = log_df(spark, msgs[1:3]), log_df(spark, [msgs[0], msgs[3]])
-    feeds.merge_latest(f"{scratch}/a", 0, earlier)
-    feeds.merge_latest(f"{scratch}/a", 1, later)
-    feeds.merge_latest(f"{scratch}/b", 0, later)
-    feeds.merge_latest(f"{scratch}/b", 1, earlier)
-    a = sorted(map(tuple, feeds.read_latest_table(spark, f"{scratch}/a").collect()), key=repr)
-    b = sorted(map(tuple, feeds.read_latest_table(spark, f"{scratch}/b").collect()), key=repr)
+    feeds.merge_latest(feeds.latest_table(spark, f"{scratch}/a"), 0, earlier)
+    feeds.merge_latest(feeds.latest_table(spark, f"{scratch}/a"), 1, later)
+    feeds.merge_latest(feeds.latest_table(spark, f"{scratch}/b"), 0, later)
+    feeds.merge_latest(feeds.latest_table(spark, f"{scratch}/b"), 1, earlier)
+    a = sorted(map(tuple, feeds.latest_table(spark, f"{scratch}/a").read().select("key", "value", "timestamp").collect()), key=repr)
+    b = sorted(map(tuple, feeds.latest_table(spark, f"{scratch}/b").read().select("key", "value", "timestamp").collect()), key=repr)
     want = sorted(map(tuple, latest_weather(log_df(spark, msgs)).collect()), key=repr)
     assert a == b == want
 
