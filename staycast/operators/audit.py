@@ -9,19 +9,22 @@ from staycast.functions.dates import booking_time
 from staycast.operators.scan import Running, blocked_running
 
 
-def late_bookings(records: DataFrame, max_hours: float = 24.0,
-                  block_size: int = 1_000_000) -> DataFrame:
+def late_bookings(records: DataFrame, max_hours: float = 24.0, block_rows: int = 1_000_000) -> DataFrame:
     """Bookings whose booking time is over ``max_hours`` before an earlier id's.
 
     Arrival order is ascending id. ``high_water`` is the greatest valid
     booking time among smaller ids, a running maximum computed per block of
-    ``block_size`` ids plus a small prefix over the blocks, so no task sees
-    the whole feed. Repeats of an id count once.
+    ids plus a small prefix over the blocks, so no task sees the whole feed.
+    Blocks are as wide as ``block_rows`` ids take on average, so the number of
+    blocks follows the number of rows, however sparse the ids are. Repeats of
+    an id count once.
     """
+    span = records.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("id").alias("rows")).first()
+    width = max((span["high"] - span["low"] + 1) * block_rows // span["rows"], 1) if span["rows"] else 1
     valid = (records.select("id", booking_time("date_time").alias("date_time"))
              .where(F.col("date_time").isNotNull() & F.col("id").isNotNull())
              .dropDuplicates(["id"])
-             .withColumn("_block", F.floor(F.col("id") / F.lit(block_size))))
+             .withColumn("_block", F.expr(f"floor(id / {float(width)}D)")))
     hw = blocked_running(valid, [], "_block", ["id"],
                          [Running("high_water", "max", F.col("date_time"))], inclusive=False)
     lateness = (F.unix_micros("high_water") - F.unix_micros("date_time")) / F.lit(3_600_000_000.0)

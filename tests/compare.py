@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("hotel_bookings", "weather_messages", "stay_baselines")
+TABLES = ("hotel_bookings", "weather_messages", "stay_baselines", "later_baselines")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

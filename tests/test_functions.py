@@ -16,6 +16,7 @@ from staycast.functions import (
     most_popular_label,
     stay_type,
 )
+from staycast.operators.weather import parse_weather, validate_weather
 
 
 def _one(spark, expr, value, ddl):
@@ -114,3 +115,24 @@ def test_a_closing_newline_is_no_date(spark):
 
     rows = spark.createDataFrame([("2016-08-04",), ("2016-08-04\n",)], "day string")
     assert [r[0] is None for r in rows.select(strict_date(F.col("day"))).collect()] == [False, True]
+
+
+def test_weather_values_must_be_one_object_with_fields_of_the_right_kind(spark):
+    """Deliberately broken JSON documents, made up for this test."""
+    values = {
+        '{"Id": 1, "wthr_date": "2016-01-01", "avg_tmpr_c": NaN}': (1, "2016-01-01", "nan"),
+        '{"Id": 1, "wthr_date": "2016-01-01", "avg_tmpr_c": "NaN"}': (1, "2016-01-01", "None"),
+        '{"Id": 1, "avg_tmpr_c": "Infinity"}': (1, None, "None"),
+        '{"Id": 1, "wthr_date": 20160101, "avg_tmpr_c": 2}': (1, None, "2.0"),
+        '{"Id": 1, "avg_tmpr_c": 2.0} xyz': (None, None, "None"),
+        '{"Id": 1}{"Id": 2}': (None, None, "None"),
+        '{"Id": 1}, {"Id": 2}': (None, None, "None"),
+        '{"Id": 1}] {"Id": 2}': (None, None, "None"),
+        '[{"Id": 1}]': (None, None, "None"),
+        "": (None, None, "None"),
+    }
+    frame = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "key string, value string")
+    rows = parse_weather(frame, ("Id", "wthr_date", "avg_tmpr_c")).orderBy(F.col("key").cast("int")).collect()
+    assert [(r["Id"], r["wthr_date"], str(r["avg_tmpr_c"])) for r in rows] == list(values.values())
+    reasons = {r["key"]: r["reason"] for r in validate_weather(frame).collect()}
+    assert all(reasons[str(i)] == "bad_json" for i in range(4, 10))

@@ -6,6 +6,7 @@ import pytest
 
 from compare import diff, duck, rows_of_spark, rows_of_sql, same_rows
 from staycast.plans import bookings as B
+from staycast.plans import hotels as H
 from staycast.plans import jobs as J
 from staycast.plans import profiles as P
 from staycast.plans import streams as S
@@ -55,6 +56,10 @@ CASES = {
     "profile_update_zero_as_long": (U.profile_update_zero_as_long, U.PROFILE_UPDATE_ZERO_AS_LONG_SQL),
     "profile_update_arrival_order": (U.profile_update_arrival_order, U.PROFILE_UPDATE_ARRIVAL_ORDER_SQL),
     "profile_leader_changes": (U.profile_leader_changes, U.PROFILE_LEADER_CHANGES_SQL),
+    "hotel_booking_funnel": (H.hotel_booking_funnel, H.HOTEL_BOOKING_FUNNEL_SQL),
+    "hotel_directory": (H.hotel_directory, H.HOTEL_DIRECTORY_SQL),
+    "hotel_occupancy_calendar": (H.hotel_occupancy_calendar, H.HOTEL_OCCUPANCY_CALENDAR_SQL),
+    "profile_snapshot_diff": (H.profile_snapshot_diff, H.PROFILE_SNAPSHOT_DIFF_SQL),
     "compact_weather_topic": (J.compact_weather_topic, J.COMPACT_WEATHER_TOPIC_SQL),
     "message_log_roundtrip": (J.message_log_roundtrip, J.MESSAGE_LOG_ROUNDTRIP_SQL),
     "build_stay_baseline": (J.build_stay_baseline, P.STAY_PROFILE_2016_SQL),

@@ -18,6 +18,7 @@ from builders import (
     weather_df,
     weather_value,
 )
+from staycast.operators.audit import late_bookings
 from staycast.operators.bookings import classify_stays, prepare_bookings
 from staycast.operators.enrich import enrich_bookings
 from staycast.operators.profile import stay_profiles
@@ -167,3 +168,13 @@ def test_counts_sum_to_rows(spark, small_dir):
     total = prof.select(sum(F.col(c) for c in ["erroneous_data_cnt", "short_stay_cnt", "standard_stay_cnt",
                                                "standard_extended_stay_cnt", "long_stay_cnt"]).alias("t"))
     assert total.agg(F.sum("t")).first()[0] == stays.count()
+
+
+def test_late_bookings_with_sparse_ids_in_many_blocks(spark):
+    """Ids far apart give as many blocks as their number asks for, and the same late rows."""
+    times = ["2016-03-10 10:00:00", "2016-03-08 09:00:00", "2016-03-12 10:00:00", "2016-03-11 11:00:00",
+             "2016-03-01 10:00:00"]
+    rows = [booking(H1, "2016-05-01", 1, booking_id=(i + 1) * 10**15, date_time=t) for i, t in enumerate(times)]
+    for block_rows in (1, 2, 100):
+        late = late_bookings(bookings_df(spark, rows), block_rows=block_rows).collect()
+        assert sorted((r["id"] // 10**15, r["lateness_hours"]) for r in late) == [(2, 49.0), (5, 264.0)]
