@@ -22,7 +22,7 @@ from staycast.plans.common import saved_warm_keys
 from staycast.schemas import BOOKING_RECORD_SCHEMA, BOOKING_SCHEMA
 from staycast.session import scratch_dir
 from staycast.sources.tables import HotelTables, finished_copy, write_once
-from staycast.streaming import feeds
+from staycast.streaming import feeds, live
 from staycast.streaming import profiles as P
 from staycast.streaming.sinks import folder_writer, latest_rows, read_batches, run_to_end
 
@@ -172,6 +172,22 @@ def stream_hotel_booking_counts(spark: SparkSession, data_dir: str, root: str |
     return latest_rows(batches, ["hotel_id"], ["bookings", "with_children"])
 
 
+def live_stay_profiles(spark: SparkSession, data_dir: str, root: str | None = None,
+                       files_at_once: int | None = None) -> DataFrame:
+    """Yearly warm-day profiles kept right while bookings and weather both stream in."""
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "live-profiles")
+    run_to_end(live.start_live_profiles(t.booking_stream(), t.weather_stream(), root, f"{root}/checkpoint"))
+    return live.live_profiles(spark, root)
+
+
+def stream_late_booking_alerts(spark: SparkSession, data_dir: str, root: str | None = None,
+                               files_at_once: int | None = None) -> DataFrame:
+    """Alerts for bookings made over a day before one with a smaller id; the last alert of each id."""
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "late-alerts")
+    run_to_end(live.start_late_alerts(t.booking_stream(BOOKING_RECORD_SCHEMA), root, f"{root}/checkpoint"))
+    return live.late_alerts(spark, root)
+
+
 # Reference SQL (DuckDB) of the final results of the streams above.
 STREAM_DAILY_BOOKINGS_SQL = (
     f"WITH t AS (SELECT hotel_id, {Q.booking_time_sql('date_time')} AS bt FROM hotel_bookings) "

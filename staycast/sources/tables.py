@@ -144,6 +144,10 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def changes(self, version: int) -> DataFrame:
+        """The rows that merge ``version`` brought."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/changes/{version}")
+
     def merge(self, changed: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Put ``combine(stored rows, changed rows)`` in place of the buckets that ``changed`` touches."""
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")

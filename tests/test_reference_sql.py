@@ -73,6 +73,8 @@ CASES = {
     "stream_weather_quarantine": (S.stream_weather_quarantine, W.WEATHER_QUARANTINE_SQL),
     "stream_dedupe_bookings": (S.stream_dedupe_bookings, B.DEDUPE_BOOKINGS_SQL),
     "stream_daily_bookings": (S.stream_daily_bookings, S.STREAM_DAILY_BOOKINGS_SQL),
+    "live_stay_profiles": (S.live_stay_profiles, P.STAY_PROFILE_BY_YEAR_SQL),
+    "stream_late_booking_alerts": (S.stream_late_booking_alerts, B.LATE_BOOKINGS_SQL),
     "stream_hotel_booking_counts": (S.stream_hotel_booking_counts, S.STREAM_HOTEL_BOOKING_COUNTS_SQL),
 }
 
