@@ -228,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = classes.select(*same, "node").join(linked, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component"))
     own = F.col("id")
+    component = F.when(own.isNotNull(), F.coalesce("component", own))
     return (sketches.select("id", *same).join(written(named, "groups"), same, "left")
-            .select(own.alias(id_col), "n_shingles",
-                    F.coalesce("component", own).alias("component_id"),
-                    F.coalesce(own == F.coalesce("component", own), F.lit(True)).alias("kept")))
+            .select(own.alias(id_col), "n_shingles", component.alias("component_id"),
+                    F.coalesce(own == component, F.lit(True)).alias("kept")))

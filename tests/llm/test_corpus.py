@@ -199,3 +199,23 @@ def test_empty_tables(spark, docs):
     assert none.select(language_column(F.col("text"), fit_languages(none))).count() == 0
     assert none.select(loss_column(F.col("text"), fit_models(none, none))).count() == 0
     assert scored(none, fit_toxicity(none, none.select("doc_id", F.lit(1).alias("toxic"))), "s").count() == 0
+
+
+def test_repeated_rows_missing_ids_and_clashing_columns(spark):
+    """Extra columns bear the names of the operators' own intermediate columns."""
+    ids, text = [1, 1, None, 2, None], numbered(40)
+    rows = [(i, text if n < 4 else None, "a", *["x"] * 7) for n, i in enumerate(ids)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string, id string, row string, node string, "
+                                        "size string, runs string, trusted string, rank string")
+    near = near_duplicate_groups(frame).collect()
+    assert Counter(tuple(r) for r in near) == Counter(
+        {(1, 36, 1, True): 2, (2, 36, 1, False): 1, (None, 36, None, True): 1, (None, 0, None, True): 1})
+    bench = spark.createDataFrame([("q", numbered(13, 5), "x")], "item_id string, text string, item string")
+    found = contamination(frame, bench).collect()
+    assert Counter((r["doc_id"], r["n_words"], r["n_hit"]) for r in found) == Counter(
+        {(1, 40, 13): 2, (2, 40, 13): 1, (None, 40, 13): 1, (None, 0, 0): 1})
+    taken = amounts_taken(*mix_sources(frame, (1.0,))).collect()
+    assert sorted(r["size"] for r in taken) == [0, 40, 40, 40, 40]
+    assert sum(r["taken"] for r in taken) == pytest.approx(240, abs=5)
+    assert judged(frame, fit_quality(frame, frame), "q").count() == 5
+    assert scored(frame, fit_toxicity(frame, frame.select("doc_id", F.lit(1).alias("toxic"))), "s").count() == 5
