@@ -20,7 +20,7 @@ from staycast.llm.language import fit_languages, language_column
 from staycast.llm.mixing import amounts_taken, mix_sources
 from staycast.llm.near_duplicates import near_duplicate_groups
 from staycast.llm.quality import MEASURES, fit_quality, judged
-from staycast.llm.scoring import fit_models, loss_column
+from staycast.llm.scoring import fit_models, text_losses
 from staycast.llm.toxicity import fit_toxicity, scored
 from staycast.llm.urls import UrlRule, judge_urls
 
@@ -90,8 +90,7 @@ def document_target_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-entropy difference of every document; documents labelled good are the target domain."""
     docs = table(spark, data_dir, "documents")
     models = fit_models(docs, table(spark, data_dir, "labels").where("quality = 1"))
-    return (docs.select("doc_id", loss_column(F.col("text"), models).alias("found"))
-            .select("doc_id", "found.*"))
+    return text_losses(docs, models)
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,10 @@ share one vocabulary and new words are no surprise in themselves. The
 background counts are scaled to the target's length, so neither model gains
 from being larger. A text's score is the mean difference of the two losses per
 token: the lower, the closer the text is to the target.
+
+Counts are exact and stay a table, which grows with the corpus. Texts are
+scored in groups of some megabytes: each group looks up its distinct n-grams
+once by a join, so frequent ones cost no more than one row per group.
 """
 
 from __future__ import annotations
@@ -15,96 +19,133 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.tokens import byte_grams, slices
+from staycast.llm.tables import written
+from staycast.llm.tokens import byte_runs, slices
 
 ORDER = 5
-TABLE_BITS = 20
 PRIOR = 2.0
 VOCABULARY = 256
+COUNTED_BYTES = 4 << 20
+GROUP_BYTES = 8 << 20
+ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """Counts of n-grams and of their contexts, for the target (row 0) and the background (row 1)."""
+    """Counts (``run``, ``target``, ``background``) of n-grams and of their contexts.
 
-    contexts: np.ndarray
-    grams: np.ndarray
-    order: int
+    An n-gram's ``run`` is its bytes as a number, a context's is -1 minus that.
+    ``scale`` brings background counts to the target's length.
+    """
 
+    counts: DataFrame
+    scale: float
+    order: int
 
-def _counter(order: int, bits: int):
-    size = 1 << bits
 
+def _counter(order: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 2 * size), dtype=np.int64)
         for batch in batches:
             flags = np.asarray(batch.column(1).fill_null(False))
-            for part in slices(batch.column(0)):
-                context, gram, counts = byte_grams(part, order, bits)
-                target = np.repeat(flags[part.first:part.last], counts)
-                for row, chosen in ((0, target), (1, slice(None))):
-                    totals[row, :size] += np.bincount(context[chosen], minlength=size)
-                    totals[row, size:] += np.bincount(gram[chosen], minlength=size)
-        used = np.flatnonzero(totals[1])
-        for some in np.array_split(used, max(len(used) // 100_000, 1)):
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[0, some]), pa.array(totals[1, some])],
-                                             ["bucket", "target", "background"])
+            for part in slices(batch.column(0), COUNTED_BYTES):
+                runs, counts = byte_runs(part, order)
+                chosen, target = np.unique(runs[np.repeat(flags[part.first:part.last], counts)], return_counts=True)
+                runs, background = np.unique(runs, return_counts=True)
+                of_target = np.zeros(len(runs), dtype=np.int64)
+                of_target[np.searchsorted(runs, chosen)] = target
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(of_target), pa.array(background)],
+                                                 ["run", "target", "background"])
     return count
 
 
 def fit_models(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               order: int = ORDER, bits: int = TABLE_BITS) -> MatchedModels:
-    """Count both models over all of ``docs``; ``target`` lists the target domain's ids."""
+               order: int = ORDER) -> MatchedModels:
+    """Count both models over all of ``docs``; ``target`` lists the target domain's ids.
+
+    ``order`` is the length of the n-grams in bytes, from 2 to 7.
+    """
     listed = target.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("chosen", F.lit(True))
+    sums = [F.sum(c).alias(c) for c in ("target", "background")]
     # The list grows with the corpus, so it is joined the same way at every size, never copied to all tasks.
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-            .join(listed.hint("merge"), "id", "left").select("text", "chosen")
-            .mapInArrow(_counter(order, bits), "bucket bigint, target bigint, background bigint")
-            .groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow())
-    counts = np.zeros((2, 2 << bits), dtype=np.float32)
-    at = rows["bucket"].to_numpy()
-    counts[0, at], counts[1, at] = rows["target"].to_numpy(), rows["background"].to_numpy()
-    contexts, grams = counts[:, :1 << bits], counts[:, 1 << bits:]
-    total = grams.sum(axis=1, dtype=np.float64)
-    scale = np.float32(total[0] / total[1]) if total[1] else np.float32(1)
-    contexts[1] *= scale
-    grams[1] *= scale
-    return MatchedModels(contexts, grams, order)
-
-
-def loss_column(text: Column, models: MatchedModels) -> Column:
-    """A struct of ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference``.
+    grams = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+                    .join(listed.hint("merge"), "id", "left").select("text", "chosen")
+                    .mapInArrow(_counter(order), "run bigint, target bigint, background bigint")
+                    .groupBy("run").agg(*sums), "n-grams")
+    contexts = grams.groupBy((F.lit(-1) - F.shiftright("run", 8)).alias("run")).agg(*sums)
+    total = grams.agg(*sums).first()
+    return MatchedModels(grams.union(contexts), total["target"] / total["background"] if total["background"] else 1.0, order)
+
+
+def _grouper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the groups of neighbouring rows within a task."""
+    size = 0
+    for batch in batches:
+        ends = size + np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0), dtype=np.int64) + ROW_BYTES)
+        size = int(ends[-1]) if len(ends) else size
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends // GROUP_BYTES)], ["id", "text", "part"])
+
+
+def _run_finder(order: int):
+    """The distinct n-grams and contexts of each group; a group cut by a batch gives some twice."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = batch.column(0).to_numpy()
+            borders = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+            for lo, hi in zip(borders[:-1], borders[1:], strict=True):
+                found = [np.unique(byte_runs(part, order)[0]) for part in slices(batch.column(1).slice(lo, hi - lo))]
+                if found:
+                    runs = np.unique(np.concatenate(found))
+                    runs = np.concatenate([-1 - np.unique(runs >> 8), runs])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), group[lo])), pa.array(runs)],
+                                                     ["part", "run"])
+    return find
+
+
+def _measurer(order: int, scale: float):
+    def measure(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        runs, first = np.unique(counts["run"].to_numpy(), return_index=True)
+        grams = runs[runs >= 0]
+        context = np.searchsorted(runs, -1 - (grams >> 8))
+        # The negative log of (n-gram + prior share) / (context + prior).
+        losses = []
+        for column, factor in (("target", 1.0), ("background", scale)):
+            seen = counts[column].to_numpy()[first] * factor
+            losses.append(np.log(seen[context] + PRIOR) - np.log(seen[runs >= 0] + PRIOR / VOCABULARY))
+        parts = [np.zeros((3, 0))]
+        for part in slices(texts["text"]):
+            found, n = byte_runs(part, order)
+            at, ends = np.searchsorted(grams, found), np.cumsum(n)
+            sums = [np.concatenate([[0], np.cumsum(loss[at])]) for loss in losses]
+            parts.append(np.stack([n, *(s[ends] - s[ends - n] for s in sums)]))
+        n, target, background = np.concatenate(parts, axis=1)
+        empty, divisor = n == 0, np.maximum(n, 1)
+        return pa.Table.from_arrays(
+            [texts["id"], pa.array(n.astype(np.int64)), *(pa.array(x / divisor, mask=empty) for x in
+                                                         (target, background, target - background))],
+            ["id", "n_tokens", "target_loss", "background_loss", "difference"])
+    return measure
+
+
+def text_losses(docs: DataFrame, models: MatchedModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference`` of every row of ``docs``.
 
     Losses are means over the tokens that have a full context. Texts shorter
-    than that, null and empty ones have 0 tokens and null losses.
+    than that, null and empty ones have 0 tokens and null losses. The texts
+    need not be among those that the models were counted over.
     """
-    # Of fixed size, whatever the corpus: each executor gets the table once, not with every task.
-    gain = [np.log((models.contexts[row] + PRIOR)) for row in (0, 1)], [
-        np.log(models.grams[row] + PRIOR / VOCABULARY) for row in (0, 1)]
-    shared = SparkSession.active().sparkContext.broadcast(gain)
-    order, bits = models.order, int(np.log2(models.grams.shape[1]))
-
-    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        contexts, grams = shared.value
-        for texts in batches:
-            parts = [np.zeros((3, 0))]
-            for part in slices(texts):
-                context, gram, counts = byte_grams(part, order, bits)
-                ends = np.cumsum(counts)
-                # The negative log of (gram + prior share) / (context + prior), summed by text.
-                sums = [np.concatenate([[0], np.cumsum(contexts[row][context] - grams[row][gram], dtype=np.float64)])
-                        for row in (0, 1)]
-                parts.append(np.stack([counts, *(s[ends] - s[ends - counts] for s in sums)]))
-            n, target, background = np.concatenate(parts, axis=1)
-            empty, divisor = n == 0, np.maximum(n, 1)
-            yield pa.StructArray.from_arrays(
-                [pa.array(n.astype(np.int64)), *(pa.array(x / divisor, mask=empty) for x in
-                                                 (target, background, target - background))],
-                ["n_tokens", "target_loss", "background_loss", "difference"])
-
-    measure.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    kind = "struct<n_tokens:bigint,target_loss:double,background_loss:double,difference:double>"
-    return F.arrow_udf(measure, kind).asNondeterministic()(text.cast("string"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    kind = source.schema["id"].dataType.simpleString()
+    # Written, so that a text stays in its group whenever it is read.
+    texts = written(source.mapInArrow(_grouper, f"id {kind}, text string, part bigint")
+                    .withColumn("part", F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("part")), "text-groups")
+    counts = (texts.select("part", "text").mapInArrow(_run_finder(models.order), "part bigint, run bigint")
+              .join(models.counts.hint("merge"), "run", "left")
+              .select("part", "run", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("target", "background")]))
+    return (texts.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(
+        _measurer(models.order, models.scale),
+        f"id {kind}, n_tokens bigint, target_loss double, background_loss double, difference double")
+            .withColumnRenamed("id", id_col))

@@ -186,6 +186,27 @@ def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, n: int) -> list[np.ndar
     return out
 
 
+def _whole_runs(part: Slice, n: int) -> np.ndarray:
+    """Flags of the positions whose run of ``n`` bytes stays within one text."""
+    whole = np.ones(max(len(part.data) - n + 1, 0), dtype=bool)
+    for border in part.offsets[1:-1].tolist():
+        whole[max(border - n + 1, 0):min(border, len(whole))] = False
+    return whole
+
+
+def byte_runs(part: Slice, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of ``n`` bytes (at most 7) as a number, first byte highest, and the number of runs per text.
+
+    Runs never cross from one text to the next; a text shorter than ``n`` bytes has none.
+    """
+    whole = _whole_runs(part, n)
+    runs = np.zeros(len(whole), dtype=np.int64)
+    for k in range(n if len(whole) else 0):
+        runs <<= 8
+        runs |= part.data[k:k + len(whole)]
+    return runs[whole], np.maximum(np.diff(part.offsets) - n + 1, 0)
+
+
 def byte_grams(part: Slice, n: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of each run of ``n`` bytes and of its first ``n - 1``, and the number of runs per text.
 
@@ -195,9 +216,7 @@ def byte_grams(part: Slice, n: int, bits: int) -> tuple[np.ndarray, np.ndarray,
     counts = np.maximum(np.diff(part.offsets) - n + 1, 0)
     if size <= 0:
         return np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.uint32), counts
-    whole = np.ones(size, dtype=bool)
-    for border in part.offsets[1:-1].tolist():
-        whole[max(border - n + 1, 0):min(border, size)] = False
+    whole = _whole_runs(part, n)
     start = part.data[:size].astype(np.uint32)
     for k in range(1, n - 1):
         start = start * np.uint32(0x01000193) + part.data[k:k + size]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from staycast.llm.language import fit_languages, language_column
 from staycast.llm.mixing import amounts_taken, mix_sources
 from staycast.llm.near_duplicates import near_duplicate_groups
 from staycast.llm.quality import fit_quality, judged
-from staycast.llm.scoring import fit_models, loss_column
+from staycast.llm.scoring import fit_models, text_losses
 from staycast.llm.toxicity import EXCEPTIONS, ToxicityModel, fit_toxicity, fold, scored
 from staycast.llm.urls import UrlRule, judge_urls
 
@@ -176,11 +178,38 @@ def test_losses_prefer_the_target(spark, docs):
     frame = docs.select("doc_id", "text").union(spark.createDataFrame(
         [(50 + i, " ".join(f"{chr(97 + i % 2)}{w}" for w in numbered(80, i).split())) for i in range(40)], "a bigint, b string"))
     models = fit_models(frame, frame.where("doc_id >= 60 and doc_id % 2 = 0"))
-    rows = {r["doc_id"]: r["m"] for r in frame.select("doc_id", loss_column(F.col("text"), models).alias("m")).collect()}
+    rows = {r["doc_id"]: r for r in text_losses(frame, models).collect()}
     assert max(rows[i]["difference"] for i in range(50, 60, 2)) < min(rows[i]["difference"] for i in range(51, 60, 2))
     assert rows[4]["n_tokens"] == 0 and rows[4]["difference"] is None
 
 
+def test_losses_come_from_exact_counts(spark):
+    """More distinct runs of bytes than a table of a million places could keep apart."""
+    letters = np.random.default_rng(3).integers(97, 123, (300, 6_000), dtype=np.uint8)
+    texts = {i: row.tobytes().decode() for i, row in enumerate(letters)} | {300: "é" * 9, 301: "abcd", 302: None}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    grams, contexts = (Counter(), Counter()), (Counter(), Counter())
+    for i, text in texts.items():
+        data = (text or "").encode()
+        for k in range(len(data) - 4):
+            for row in (0, 1) if i < 100 else (1,):
+                grams[row][data[k:k + 5]] += 1
+                contexts[row][data[k:k + 4]] += 1
+    assert len(grams[1]) > 1 << 20
+    scale = grams[0].total() / grams[1].total()
+    new = {7: texts[7], 300: texts[300], 301: "abcd", 400: "Not seen before", 302: None}
+    models = fit_models(frame, frame.where("doc_id < 100"))
+    got = {r["doc_id"]: r for r in text_losses(spark.createDataFrame(list(new.items()), frame.schema), models).collect()}
+    assert got.keys() == new.keys()
+    for i, text in new.items():
+        data = (text or "").encode()
+        runs = [data[k:k + 5] for k in range(len(data) - 4)]
+        assert got[i]["n_tokens"] == len(runs)
+        for row, name, factor in ((0, "target_loss", 1), (1, "background_loss", scale)):
+            losses = [math.log(contexts[row][r[:4]] * factor + 2) - math.log(grams[row][r] * factor + 2 / 256) for r in runs]
+            assert got[i][name] == (pytest.approx(sum(losses) / len(runs)) if runs else None)
+
+
 def test_main_text(spark):
     pages = ["<nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1><p>One,  two\nthree words here.<p>Next part, more text.</article>"
              "<footer>(c) us</footer><script>var a='<p>no</p>'</script>", None, ""]
@@ -197,7 +226,7 @@ def test_empty_tables(spark, docs):
     assert amounts_taken(*mix_sources(none, (1.0,))).count() == 0
     assert judged(none, fit_quality(none, none), "q").count() == 0
     assert none.select(language_column(F.col("text"), fit_languages(none))).count() == 0
-    assert none.select(loss_column(F.col("text"), fit_models(none, none))).count() == 0
+    assert text_losses(none, fit_models(none, none)).count() == 0
     assert scored(none, fit_toxicity(none, none.select("doc_id", F.lit(1).alias("toxic"))), "s").count() == 0
 
 
