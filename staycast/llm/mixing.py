@@ -1,11 +1,11 @@
 """Mix sources to target weights.
 
-The mixture is a sequence of slots of equal length. Multiples of the golden
-ratio spread evenly over [0, 1), so reading slot ``k``'s source off the
-cumulative target shares at ``k * ratio mod 1`` keeps every stretch of the
-mixture close to the targets. The n-th slot of a source takes the n-th block
-of that source's shuffled documents; a source that must give more than it has
-starts over, at most ``max_repeats`` times in all.
+The mixture is a sequence of slots. A source's slots stand at equal distances,
+which keeps every stretch of the mixture close to the targets; multiples of the
+golden ratio shift the sources against each other. The n-th slot of a source
+takes the n-th block of that source's shuffled documents; a source that must
+give more than it has starts over, at most ``max_repeats`` times in all. Its
+last slot is cut where the target is met, so small sources get theirs too.
 
 Running sums and ranks are computed in blocks, so a source that holds most of
 the corpus is not a single task.
@@ -63,22 +63,27 @@ def with_targets(sources: DataFrame, total_share: float, max_repeats: int) -> Da
         level = higher
 
 
-def _schedule(sources: DataFrame, slots: int) -> DataFrame:
-    """(slot, rank, turn): the source of each slot and how many slots it had before."""
-    spark = sources.sparkSession
-    ends = blocked_running(sources.withColumn("part", F.expr(f"rank div {RUN_ROWS}")), [], "part", ["rank"],
-                           [Running("high", "sum", F.col("target"))])
-    total = sources.agg(F.sum("target")).first()[0]
-    cells = 4_096
-    spans = (ends.where("target > 0")
-             .select("rank", ((F.col("high") - F.col("target")) / total).alias("low"), (F.col("high") / total).alias("high"))
-             .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells)))))
-    point = F.col("id") * F.lit(GOLDEN)
-    drawn = (spark.range(slots).select(F.col("id").alias("slot"), (point - F.floor(point)).alias("at"))
-             .withColumn("cell", F.floor(F.col("at") * cells))
-             .join(spans, "cell").where("at >= low and at < high").select("slot", "rank"))
-    return blocked_running(drawn.withColumn("part", F.expr(f"slot div {RUN_ROWS}")), ["rank"], "part", ["slot"],
-                           [Running("turns", "sum", F.lit(1))]).select("slot", "rank", (F.col("turns") - 1).alias("turn"))
+def _schedule(sources: DataFrame, block: int) -> DataFrame:
+    """(slot, rank, block, stop): the block that each slot takes, up to word ``stop`` of its source.
+
+    Every source gets as many slots as its target needs, the last one cut to fit.
+    """
+    size, goal = F.col("source_size"), F.round("target").cast("bigint")
+    counted = (sources.where("target > 0").select("rank", size, goal.alias("goal"), F.ceil(size / F.lit(block)).alias("blocks"))
+               .where("goal > 0").withColumn("rest", F.expr("goal % source_size"))
+               .withColumn("turns", F.expr("goal div source_size") * F.col("blocks") + F.ceil(F.col("rest") / F.lit(block))))
+    parts = (counted.agg(F.sum("turns")).first()[0] or 0) // RUN_ROWS + 1
+    offset = (F.col("rank") + 1) * F.lit(GOLDEN)
+    # In two steps, so that the slots of a large source are not made by one task.
+    drawn = (counted.withColumn("run", F.explode(F.expr(f"sequence(0L, (turns - 1) div {RUN_ROWS})")))
+             .repartition("rank", "run")
+             .withColumn("turn", F.explode(F.expr(f"sequence(run * {RUN_ROWS}, least(turns, (run + 1) * {RUN_ROWS}) - 1)")))
+             .select("rank", ((F.col("turn") + offset - F.floor(offset)) / F.col("turns")).alias("at"),
+                     (F.col("turn") % F.col("blocks")).alias("block"),
+                     F.when(F.expr("turn div blocks = goal div source_size"), F.col("rest")).otherwise(size).alias("stop"))
+             .withColumn("part", F.floor(F.col("at") * F.lit(parts))))
+    return blocked_running(drawn, [], "part", ["at", "rank"], [Running("slots", "sum", F.lit(1))]).select(
+        (F.col("slots") - 1).alias("slot"), "rank", "block", "stop")
 
 
 def mix_sources(docs: DataFrame, cycle: tuple[float, ...], id_col: str = "doc_id", text_col: str = "text",
@@ -107,9 +112,9 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...], id_col: str = "doc_id
         sources.select("source", "rank", "source_size", "target"), F.col("own").eqNullSafe(F.col("source"))).drop("own")
     documents = placed.select("row", F.col("id").alias(id_col), "size", "source_size", "target")
 
-    # Enough slots to meet small targets closely, blocks no longer than one training context.
+    # Enough slots to mix well, blocks no longer than one training context.
     block = int(min(max(amount // LEAST_SLOTS, 1), BLOCK_WORDS))
-    schedule = _schedule(sources, round(amount / block)) if amount else None
+    schedule = _schedule(sources, block) if amount else None
     parts = max((totals["docs"] or 0) // RUN_ROWS, 1)
     order = F.xxhash64(F.col("id"), F.lit(17))
     stream = blocked_running(
@@ -117,19 +122,17 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...], id_col: str = "doc_id
         .withColumn("part", F.floor((F.col("order") / F.lit(2.0**64) + 0.5) * F.lit(parts))),
         ["rank"], "part", ["order", "row"], [Running("end", "sum", F.col("size"))])
     begin = F.col("end") - F.col("size")
-    pieces = (stream.select("rank", "row", "source_size", begin.alias("begin"), "end",
+    pieces = (stream.select("rank", "row", begin.alias("begin"), "end",
                             F.explode(F.sequence(F.expr(f"(end - size) div {block}"),
                                                  F.expr(f"(end - 1) div {block}"))).alias("block"))
-              .select("rank", "row", "block",
+              .select("rank", "row", "block", "begin",
                       (F.greatest("begin", F.col("block") * block) - F.col("begin")).alias("first_word"),
                       (F.least("end", (F.col("block") + 1) * block) - F.greatest("begin", F.col("block") * block)).alias("words")))
     if schedule is None:
         return documents, pieces.select(F.lit(0).cast("bigint").alias("slot"), "row", "first_word", "words").limit(0)
-    blocks = F.ceil(F.col("source_size") / F.lit(block))
-    wanted = (schedule.join(sources.select("rank", "source_size"), "rank")
-              .where(F.col("turn") < blocks * max_repeats)
-              .select("slot", "rank", (F.col("turn") % blocks).alias("block")))
-    return documents, wanted.join(pieces, ["rank", "block"]).select("slot", "row", "first_word", "words")
+    left = F.col("stop") - F.col("begin") - F.col("first_word")
+    return documents, (schedule.join(pieces, ["rank", "block"]).where(left > 0)
+                       .select("slot", "row", "first_word", F.least("words", left).alias("words")))
 
 
 def amounts_taken(documents: DataFrame, mixture: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.llm import queries
+from staycast.llm import mixing, queries
 from staycast.llm.chat import ChatTemplate, format_conversations, order_fault, parsed
 from staycast.llm.contamination import contamination
 from staycast.llm.extraction import fit_extractor, main_text_column
@@ -112,6 +112,19 @@ def test_mixture_meets_targets_and_repeats(spark):
     assert sorted(map(tuple, amounts_taken(*mix_sources(frame, (5.0, 2.0, 1.0))).drop("row").collect())) == sorted(map(tuple, got))
 
 
+def test_small_sources_meet_their_targets_in_long_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LEAST_SLOTS", 64)
+    sizes = {"a": 300, "b": 40, "c": 7, "d": 1, "big": 20_000}
+    rows = [(i, numbered(min(100, size - lo)), source) for source, size in sizes.items()
+            for i, lo in enumerate(range(0, size, 100))]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    documents, mixture = mix_sources(frame, (5.0, 2.0, 1.0))
+    got = amounts_taken(documents, mixture).groupBy("source_size").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    found = {r["source_size"]: r for r in got.collect()}
+    assert found.keys() == set(sizes.values())
+    assert all(abs(r["taken"] - r["target"]) <= 0.5 for r in found.values())
+
+
 def test_quality_measures_and_separation(spark, docs):
     # Made up: prose-like rows are trusted, rows of signs are not.
     good = [(100 + i, " ".join(f"the {w} of a tale" for w in numbered(12, i).split()), "en", "a", 1) for i in range(60)]
