@@ -125,10 +125,10 @@ def _rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> Dat
     ``percent * (a + b) / (100 + percent)``. So the first shared one, in order
     of rarity, stands early enough in both to leave room for the others.
     """
-    single = (sets.join(labels, "node").select("node", "label", F.size("shingles").alias("n"),
+    single = (sets.join(labels, "node").select("node", "set", "label", F.size("shingles").alias("n"),
                                                F.explode("shingles").alias("shingle")))
     holders = single.groupBy("shingle").agg(F.count("*").alias("holders"))
-    order = Window.partitionBy("node").orderBy("holders", "shingle")
+    order = Window.partitionBy("node", "set").orderBy("holders", "shingle")
     first = written(
         single.join(holders, "shingle").withColumn("at", F.row_number().over(order))
         .where((F.lit(100) * (F.col("n") - F.col("at") + 1) >= F.lit(percent) * F.col("n")) & (F.col("holders") > 1))
@@ -210,10 +210,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     wanted = near.select(F.explode(F.array("a", "b")).alias("id")).union(
         stars.select(F.explode(F.array("a", "b")))).distinct()
     wanted = written(wanted, "wanted")
+    # A document's repeated rows count once; its different texts stay apart.
     marks = bit_table(wanted.select(F.xxhash64("id")), TABLE_BITS)
     sets = written(source.withColumn("hash", F.xxhash64("id")).mapInArrow(
         _set_builder(width, marks), f"id {kind}, shingles array<bigint>").where(F.size("shingles") > 0)
-        .join(wanted, "id", "left_semi").withColumnRenamed("id", "node"), "sets")
+        .join(wanted, "id", "left_semi").groupBy(F.col("id").alias("node"), F.xxhash64("shingles").alias("set"))
+        .agg(F.first("shingles").alias("shingles")), "sets")
 
     found = [written(confirm(p, sets, percent), "links") for p in (near, stars)]
     crowd = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()

@@ -75,6 +75,22 @@ def test_a_crowded_group_loses_no_link(spark):
     assert got == exact_groups(rows, 85)
 
 
+def test_repeated_rows_lose_no_link_in_a_crowded_group(spark):
+    """Pairs of near copies within one bucket of texts that are less alike."""
+    rows = []
+    for i in range(60):
+        text = [f"w{k}" for k in range(200)]
+        for k in range(3):
+            text[(i // 2 * 7 + k * 60) % 200] = f"x{i // 2}-{k}"
+        text[(i // 2 * 7 + 30 + i % 2 * 60) % 200] = f"y{i}"
+        rows.append((i, " ".join(text)))
+    once = spark.createDataFrame(rows, "doc_id bigint, text string")
+    often = spark.createDataFrame(rows * 10, once.schema)
+    single, repeated = ({tuple(r) for r in near_duplicate_groups(f, percent=85, bands=1, rows=2).collect()} for f in (once, often))
+    assert sum(not kept for *_, kept in single) > 20
+    assert repeated == single
+
+
 def test_contamination_equals_window_search(spark, docs):
     items = [("a", numbered(20, 100)), ("b", "Short words"), ("c", None), ("d", "!!"), ("a", numbered(20, 100)),
              ("e", numbered(13, 40_000))]
