@@ -19,6 +19,9 @@ BLOCKS = HEADINGS | {
 # Elements whose content is never page text.
 SILENT = {"applet", "audio", "button", "canvas", "datalist", "head", "iframe", "math", "noscript", "object", "script",
           "select", "style", "svg", "template", "textarea", "title", "video"}
+# The only elements that may stand in a page's head; anything else ends it, as browsers do.
+HEAD_CONTENT = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style",
+                "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # A start tag closes an open element of these kinds, as browsers do.
 CLOSES = {**{tag: {"p"} for tag in BLOCKS}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
@@ -74,6 +77,8 @@ class PageTree(HTMLParser):
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in HEAD_CONTENT:
+            self._pop(len(self.open) - 1)
         closes = CLOSES.get(tag)
         if closes:
             for depth in range(len(self.open) - 1, 0, -1):
@@ -109,6 +114,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._pop(len(self.open) - 1)
         if self.silent or (self.leaf is None and not data.strip()):
             return
         if self.leaf is None:

@@ -14,6 +14,7 @@ from staycast.llm import mixing, queries
 from staycast.llm.chat import ChatTemplate, format_conversations, order_fault, parsed
 from staycast.llm.contamination import contamination
 from staycast.llm.extraction import fit_extractor, main_text_column
+from staycast.llm.html_tree import PageTree
 from staycast.llm.language import fit_languages, language_column
 from staycast.llm.mixing import amounts_taken, mix_sources
 from staycast.llm.near_duplicates import near_duplicate_groups
@@ -247,6 +248,13 @@ def test_main_text(spark):
     assert got == ["A & B\nOne, two three words here.\nNext part, more text.", "", ""]
 
 
+@pytest.mark.parametrize("start", [
+    "<head><title>T</title><meta charset=utf-8><body>", "<html><head><title>T</title><link href=x><p>", "<head><title>T</title>",
+    "<head><noscript><img src=x></noscript><title>T</title></head><body>"])
+def test_a_head_ends_where_page_content_starts(start):
+    assert "".join(PageTree(f"{start}Some text<p>More").text) == "Some textMore"
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([("a", "b c")], "item_id string, text string")
     assert near_duplicate_groups(none).count() == 0
