@@ -59,17 +59,18 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = (), url_col: str =
                keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """Columns ``keep`` with ``host``, ``path``, ``rule`` and ``verdict`` of every url.
 
-    Of the rules that fit, the one with the longest name decides. A null url,
-    or one without ``://``, has an empty host and path, fits no rule and is
-    allowed. Rules are a short policy list and become part of the query.
+    Of the rules that fit, the one with the longest name decides; where none
+    does, the terms of the whole url, query string and fragment included. A
+    null url, or one without ``://``, has an empty host and path and fits no
+    rule; a null url is allowed. Rules are a short policy list and become part of the query.
     """
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     url = F.coalesce(F.col(url_col).cast("string"), F.lit(""))
     parts = pages.select(
         *keep, F.translate(F.regexp_extract(url, pattern, 1), string.ascii_uppercase, string.ascii_lowercase).alias("host"),
-        F.regexp_extract(url, pattern, 2).alias("path"))
+        F.regexp_extract(url, pattern, 2).alias("path"), vocabulary_column(url).alias("verdict"))
     host, path = F.col("host"), F.col("path")
-    rule, verdict = F.lit(None).cast("string"), vocabulary_column(F.concat(host, path))
+    rule, verdict = F.lit(None).cast("string"), F.col("verdict")
     for r in sorted(rules, key=lambda r: (len(r.name), r.name)):
         fits = ((host == r.host) | host.endswith(f".{r.host}")) & path.startswith(r.path)
         rule = F.when(fits, F.lit(r.name)).otherwise(rule)

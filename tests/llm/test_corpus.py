@@ -186,7 +186,8 @@ def test_urls(spark):
     rules = (UrlRule("allow", "org"), UrlRule("block", "news.org", "/ads/"))
     urls = {"http://A.org/x?q": ("a.org", "/x", "org/", "allow"), "http://m.news.org/ads/1": ("m.news.org", "/ads/1", "news.org/ads/", "block"),
             "http://casino.net/": ("casino.net", "/", None, "block"), "http://essex.net/free": ("essex.net", "/free", None, "allow"),
-            "http://free-bets.net": ("free-bets.net", "", None, "block"), "casino": ("", "", None, "allow"), None: ("", "", None, "allow")}
+            "http://free-bets.net": ("free-bets.net", "", None, "block"), "casino": ("", "", None, "block"),
+            "http://a.net/x?to=casino": ("a.net", "/x", None, "block"), "http://a.net/#free-bets": ("a.net", "/", None, "block"), None: ("", "", None, "allow")}
     frame = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id int, url string, host string")
     assert [tuple(r)[1:] for r in judge_urls(frame, rules).orderBy("page_id").collect()] == list(urls.values())
 
