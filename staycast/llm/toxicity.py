@@ -173,11 +173,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
 
 def _separate_entries(rows: list) -> dict[str, float]:
-    """Of entries that begin alike ("idio*", "idiot") only the one with the most evidence."""
+    """Entries without those that another one with more evidence makes needless.
+
+    A stem ("idio*") covers all that begins with it. A stem of a kept entry
+    has its evidence from that entry. Whole words never cover each other.
+    """
     kept: dict[str, float] = {}
     for row in sorted(rows, key=lambda r: (-r["evidence"], r["word"].endswith("*"), -len(r["word"]), r["word"])):
         plain = row["word"].removesuffix("*")
-        if not any(plain.startswith(k) or k.startswith(plain) for k in (w.removesuffix("*") for w in kept)):
+        covered = any(k.endswith("*") and plain.startswith(k[:-1]) for k in kept)
+        if not covered and not (row["word"].endswith("*") and any(k.startswith(plain) for k in kept)):
             kept[row["word"]] = row["weight"]
     return kept
 

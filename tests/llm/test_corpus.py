@@ -20,7 +20,7 @@ from staycast.llm.mixing import amounts_taken, mix_sources
 from staycast.llm.near_duplicates import near_duplicate_groups
 from staycast.llm.quality import fit_quality, judged
 from staycast.llm.scoring import fit_models, text_losses
-from staycast.llm.toxicity import EXCEPTIONS, ToxicityModel, fit_toxicity, fold, scored
+from staycast.llm.toxicity import EXCEPTIONS, ToxicityModel, _separate_entries, fit_toxicity, fold, scored
 from staycast.llm.urls import UrlRule, judge_urls
 
 DOCS = "doc_id bigint, text string, lang string, source string, label int"
@@ -172,6 +172,12 @@ def test_toxicity_folding_exceptions_and_learning(spark):
     assert fit_toxicity(frame, labels.limit(0)).weights == {}
 
 
+def test_words_that_begin_alike_stay_in_the_lexicon():
+    evidence = {"grub": 9.0, "grubby": 8.0, "gru*": 7.0, "idio*": 6.0, "idiot": 5.0, "grubbier*": 4.0}
+    rows = [{"word": w, "evidence": e, "weight": 1.0} for w, e in evidence.items()]
+    assert set(_separate_entries(rows)) == {"grub", "grubby", "idio*", "grubbier*"}
+
+
 def test_languages_held_out_and_undetermined(spark, data_root):
     frame = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = queries.held_out()
