@@ -14,17 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.chat import ChatTemplate, format_conversations, parsed, unescaped
+from staycast.llm.collocations import collocations
 from staycast.llm.contamination import contamination
 from staycast.llm.extraction import fit_extractor, main_text_column
 from staycast.llm.language import fit_languages, language_column
+from staycast.llm.licenses import NOTICES, find_notices
 from staycast.llm.mixing import amounts_taken, mix_sources
 from staycast.llm.near_duplicates import near_duplicate_groups
 from staycast.llm.quality import MEASURES, fit_quality, judged
 from staycast.llm.scoring import fit_models, text_losses
+from staycast.llm.search import search
 from staycast.llm.toxicity import fit_toxicity, scored
 from staycast.llm.urls import UrlRule, judge_urls
 
 COPY_PERCENT = 85
+LICENSE_NAMES = ("mit license", "apache license", "general public license")
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 SITE_RULES = (UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"),
               UrlRule("allow", "www.example.com", "/en/"), UrlRule("block", "net", "/es/"),
@@ -122,3 +126,31 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     return (pages.select("page_id", "url", main_text_column(F.col("html"), fit_extractor(spark)).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("bigint")))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document; places that name one of three common licences are counted apart."""
+    named = [number for number, notice in enumerate(NOTICES) if notice.text in LICENSE_NAMES]
+    places = F.col("found.places")
+    base = F.filter(places, lambda p: p["notice"].isin(named))
+
+    def labels(of: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda p: p["label"]))), ",")
+
+    def starts(of: Column) -> Column:
+        return F.transform(of, lambda p: p["start"].cast("bigint"))
+
+    return find_notices(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "found.n_words", F.size(base).cast("bigint").alias("n_base"), F.array_min(starts(base)).alias("first_word"),
+        F.array_max(starts(base)).alias("last_word"), labels(base).alias("base_labels"), labels(places).alias("labels"),
+        F.coalesce(F.array_max(F.transform(places, lambda p: p["share"])), F.lit(0.0)).alias("score"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most closely tied phrases of every language."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
