@@ -10,7 +10,6 @@ from its earliest offset), writes to a fresh folder under
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from staycast.plans.common import saved_warm_keys
 from staycast.schemas import BOOKING_RECORD_SCHEMA, BOOKING_SCHEMA
 from staycast.session import scratch_dir
 from staycast.sources.tables import HotelTables, finished_copy, write_once
-from staycast.streaming import feeds, live
+from staycast.streaming import expiry, feeds, live
 from staycast.streaming import profiles as P
 from staycast.streaming.sinks import folder_writer, latest_rows, read_batches, run_to_end
 
@@ -73,33 +72,39 @@ def profile_update_per_batch(spark: SparkSession, data_dir: str, root: str | Non
 
 def stream_profile_expiry(spark: SparkSession, data_dir: str, timeout: str = "14 days", root: str | None = None,
                           files_at_once: int | None = None) -> DataFrame:
-    """Profiles per booking-time session; a key idle for ``timeout`` is closed with an expired row.
+    """Profiles per booking session; a key idle for ``timeout`` is closed with one expired row.
 
-    Sessions still open at the end of the input follow with ``expired`` false.
+    Its next booking starts again from the baseline. Sessions still open at
+    the end of the input have ``expired`` false.
     """
     t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "profile-expiry")
-    records = t.booking_stream(BOOKING_RECORD_SCHEMA)
-    warm = _warm(spark, t, root)
-    stays = P.expiring_session_stays(records, warm, 2017)
-    q = P.start_expiring_profile_stream(stays, t.path("stay_baselines"), f"{root}/sessions",
-                                        f"{root}/checkpoint", timeout=timeout)
-    run_to_end(q)
-    try:
-        closed = spark.read.parquet(f"{root}/sessions/*")
-    except AnalysisException:  # no session has closed, so nothing was written
-        closed = None
-    still_open = P.open_sessions(P.expiring_session_stays(t.booking_records(), warm, 2017), t.baselines(), closed, timeout)
-    return still_open if closed is None else closed.unionByName(still_open)
+    stays = P.expiring_session_stays(t.booking_stream(BOOKING_RECORD_SCHEMA), _warm(spark, t, root), 2017)
+    run_to_end(expiry.start_expiring_profiles(stays, t.path("stay_baselines"), f"{root}/sessions", f"{root}/checkpoint", timeout))
+    return expiry.expiring_profiles(spark, f"{root}/sessions")
+
+
+def stream_idle_profiles(spark: SparkSession, data_dir: str, timeout: str = "1 hour", root: str | None = None,
+                         files_at_once: int | None = None) -> DataFrame:
+    """Profiles that end when no micro-batch has touched their key for ``timeout``, whatever the booking times.
+
+    A key that comes back starts again from the baseline. ``session_start`` and
+    ``session_end`` are processing times. An old booking is never late here.
+    """
+    t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "idle-profiles")
+    stays = P.with_batch_stamp(P.warm_stay_stream(t.booking_stream(), _warm(spark, t, root), 2017))
+    run_to_end(expiry.start_expiring_profiles(stays, t.path("stay_baselines"), f"{root}/sessions", f"{root}/checkpoint", timeout,
+                                              lateness="0 seconds", time_col="batch_timestamp"))
+    return expiry.expiring_profiles(spark, f"{root}/sessions")
 
 
 def current_profile_table(spark: SparkSession, data_dir: str, root: str | None = None,
                           files_at_once: int | None = None) -> DataFrame:
-    """Keyed table of current profiles: the baselines, upserted with every micro-batch."""
+    """One current profile per key: the baselines under the changes that every micro-batch appends."""
     t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "profile-table")
     seeds = finished_copy(spark, f"{root}/seeds") or write_once(t.baselines(), f"{root}/seeds")
     stays = P.warm_stay_stream(t.booking_stream(), _warm(spark, t, root), 2017)
     run_to_end(P.start_profile_table_stream(stays, seeds, f"{root}/table", f"{root}/checkpoint"))
-    return P.profile_table(spark, f"{root}/table").read()
+    return P.profile_table(spark, seeds, f"{root}/table")
 
 
 def weather_topic_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -113,10 +118,10 @@ def weather_topic_ingest(spark: SparkSession, data_dir: str, root: str | None =
 
 def weather_latest_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
                           files_at_once: int | None = None) -> DataFrame:
-    """Keyed table of the latest message per key, upserted as the topic streams in."""
+    """The latest message per key, kept current as the topic streams in."""
     t, root = HotelTables(spark, data_dir, files_at_once), root or scratch_dir(spark, "weather-latest-table")
     run_to_end(feeds.start_latest_upsert(t.weather_stream(), f"{root}/table", f"{root}/checkpoint"))
-    return feeds.latest_table(spark, f"{root}/table").read().select("key", "value", "timestamp")
+    return feeds.latest_messages(spark, f"{root}/table")
 
 
 def stream_latest_weather(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -1,4 +1,4 @@
-"""Input tables of a data folder, and keyed tables changed bucket by bucket.
+"""Input tables of a data folder, and tables that are written once.
 
 ``HotelTables`` names the three inputs of the hotel-stay service inside one
 folder: ``hotel_bookings``, ``weather_messages`` and ``stay_baselines``
@@ -10,11 +10,9 @@ folder: ``hotel_bookings``, ``weather_messages`` and ``stay_baselines``
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staycast.schemas import BOOKING_RECORD_SCHEMA, BOOKING_SCHEMA, PROFILE_SCHEMA
@@ -103,63 +101,3 @@ def write_once(df: DataFrame, path: str) -> str:
     copy = f"{path.rstrip('/')}/copy-{uuid.uuid4().hex[:12]}"
     df.write.parquet(copy)
     return copy
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key that micro-batches change bucket by bucket.
-
-    Keys fall into a fixed number of buckets. Merge ``n`` rewrites only the
-    buckets its rows fall into, as ``<root>/data/<n>/bucket=<b>``, and then
-    commits the list of every bucket's newest version as
-    ``<root>/commits/<n>``. A merge that stops half way has no commit and is
-    never read; repeating merge ``n`` gives the same table. Data folders that
-    the newest commit does not name may be removed by the table's owner.
-    """
-
-    spark: SparkSession
-    root: str
-    schema: T.StructType
-    keys: tuple[str, ...]
-    buckets: int = 16
-
-    def versions(self, below: int | None = None) -> dict[int, int] | None:
-        """Each bucket's version in the newest commit (below ``below`` when given), or None."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/*/_SUCCESS")
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        numbers = [int(f.getPath().getParent().getName()) for f in found or ()]
-        newest = max((n for n in numbers if below is None or n < below), default=None)
-        if newest is None:
-            return None
-        rows = self.spark.read.schema("bucket int, version bigint").parquet(f"{self.root}/commits/{newest}")
-        return {r["bucket"]: r["version"] for r in rows.collect()}
-
-    def read(self, below: int | None = None, only: set[int] | None = None) -> DataFrame | None:
-        """The table as of its newest commit, all of it or some buckets; None if nothing is committed."""
-        versions = self.versions(below)
-        if versions is None:
-            return None
-        folders = [f"{self.root}/data/{v}/bucket={b}" for b, v in versions.items() if only is None or b in only]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that merge ``version`` brought."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/changes/{version}")
-
-    def merge(self, changed: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Put ``combine(stored rows, changed rows)`` in place of the buckets that ``changed`` touches."""
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        arrived = f"{self.root}/changes/{version}"
-        changed.select(*self.schema.fieldNames()).withColumn("bucket", bucket).write.mode("overwrite").parquet(arrived)
-        rows = self.spark.read.parquet(arrived)
-        touched = {r["bucket"] for r in rows.select("bucket").distinct().collect()}  # at most ``buckets``
-        stored = self.read(version, touched)
-        rows = rows.drop("bucket")
-        merged = rows if stored is None else combine(stored, rows)
-        (merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
-         .partitionBy("bucket").parquet(f"{self.root}/data/{version}"))
-        versions = {**(self.versions(version) or {}), **dict.fromkeys(touched, version)}
-        (self.spark.createDataFrame(list(versions.items()), "bucket int, version bigint").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.root}/commits/{version}"))

@@ -19,7 +19,6 @@ from staycast.operators.profile import label_profiles, profile_total
 from staycast.operators.scan import Running
 from staycast.operators.weather import decode_messages, latest_per_key, parse_weather
 from staycast.schemas import COUNTERS, STAY_TYPES
-from staycast.sources.tables import KeyedTable
 from staycast.streaming.sinks import batch_folder, latest_rows, read_batches
 
 YEAR_PROFILE_KEY = ["year", "hotel_id", "withChildren"]
@@ -42,33 +41,33 @@ def start_live_profiles(bookings: DataFrame, log: DataFrame, root: str, checkpoi
                         trigger: dict | None = None):
     """Yearly warm-day profiles while bookings and weather both stream in.
 
-    Stays are counted per hotel-day and wait in ``<root>/stays`` whatever the
-    weather; ``<root>/readings`` holds each day's latest temperature. A
-    micro-batch recounts the profiles whose days got stays or weather, so a
-    correction moves stays in or out. A profile left without stays is written
-    with zeros; ``live_profiles`` leaves it out.
+    Every micro-batch appends its stays, counted per hotel-day, to
+    ``<root>/stays``, where they wait whatever the weather, and each day's
+    latest temperature to ``<root>/readings``. It then recounts the profiles
+    whose days got stays or weather, so a correction moves stays in or out. A
+    profile left without stays is written with zeros; ``live_profiles`` leaves
+    it out.
     """
     spark = bookings.sparkSession
-    stays = KeyedTable(spark, f"{root}/stays", _STAYS, ("key", *YEAR_PROFILE_KEY))
-    readings = KeyedTable(spark, f"{root}/readings", _READINGS, ("key",))
-    newest = ("avg_tmpr_c", "timestamp", "offset", "partition")
-
-    def added(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return stored.unionByName(rows).groupBy("key", *YEAR_PROFILE_KEY).agg(*[F.sum(c).alias(c) for c in COUNTERS])
 
     def revise(df: DataFrame, batch_id: int) -> None:
         parsed = parse_weather(decode_messages(df.where("is_message")), ("avg_tmpr_c",))
-        readings.merge(latest_per_key(parsed, carry=newest), batch_id,
-                       lambda stored, rows: latest_per_key(stored.unionByName(rows), carry=newest))
-        counted = (df.where("not is_message").groupBy(F.col("day").alias("key"), *YEAR_PROFILE_KEY)
-                   .agg(*[F.count_if(F.col("stay_type") == t.label).alias(t.counter) for t in STAY_TYPES]))
-        stays.merge(counted, batch_id, added)
-
-        changed = stays.changes(batch_id).select("key").union(readings.changes(batch_id).select("key"))
-        known = stays.read(batch_id + 1)
-        touched = known.join(changed, "key", "left_semi").select(*YEAR_PROFILE_KEY).distinct()
-        warm = readings.read(batch_id + 1).where(F.col("avg_tmpr_c") > threshold).select("key", F.lit(1).alias("warm"))
-        counts = (known.join(touched, YEAR_PROFILE_KEY, "left_semi").join(warm, "key", "left")
+        (latest_per_key(parsed, carry=tuple(_READINGS.fieldNames()[1:])).write.mode("overwrite")
+         .parquet(batch_folder(f"{root}/readings", batch_id)))
+        (df.where("not is_message").groupBy(F.col("day").alias("key"), *YEAR_PROFILE_KEY)
+         .agg(*[F.count_if(F.col("stay_type") == t.label).alias(t.counter) for t in STAY_TYPES])
+         .write.mode("overwrite").parquet(batch_folder(f"{root}/stays", batch_id)))
+
+        stays, readings = (read_batches(spark, f"{root}/{name}", schema).where(F.col("batch_id") <= batch_id)
+                           for name, schema in (("stays", _STAYS), ("readings", _READINGS)))
+        own = F.col("batch_id") == batch_id
+        changed = stays.where(own).select("key").union(readings.where(own).select("key")).distinct()
+        touched = stays.join(changed, "key", "left_semi").select(*YEAR_PROFILE_KEY).distinct()
+        latest = latest_per_key(readings, carry=("avg_tmpr_c",))
+        warm = latest.where(F.col("avg_tmpr_c") > threshold).select("key", F.lit(1).alias("warm"))
+        days = stays.join(touched, YEAR_PROFILE_KEY, "left_semi").groupBy("key", *YEAR_PROFILE_KEY).agg(
+            *[F.sum(c).alias(c) for c in COUNTERS])
+        counts = (days.join(warm, "key", "left")
                   .groupBy(*YEAR_PROFILE_KEY).agg(*[F.sum(F.col(c) * F.coalesce("warm", F.lit(0))).alias(c) for c in COUNTERS])
                   .select(*YEAR_PROFILE_KEY, *[checked_int(c, c).alias(c) for c in COUNTERS]))
         label_profiles(counts).write.mode("overwrite").parquet(batch_folder(f"{root}/profiles", batch_id))

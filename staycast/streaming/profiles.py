@@ -20,7 +20,6 @@ from staycast.operators.bookings import classify_stays, prepare_bookings
 from staycast.operators.enrich import enrich_bookings
 from staycast.operators.update import fold_deltas, fold_stays, stay_deltas
 from staycast.schemas import COUNTERS, PROFILE_COLUMNS, PROFILE_KEY, PROFILE_SCHEMA, STAY_TYPES
-from staycast.sources.tables import KeyedTable
 from staycast.streaming.sinks import folder_writer, latest_rows, read_batches
 
 UPDATED_PROFILE_COLUMNS = ["hotel_id", "withChildren", "batch_timestamp", *COUNTERS, "most_popular_stay_type"]
@@ -89,87 +88,27 @@ def current_profiles(spark: SparkSession, output_root: str) -> DataFrame:
     return latest_rows(read_profile_batches(spark, output_root), PROFILE_KEY, cols).select(*UPDATED_PROFILE_COLUMNS)
 
 
-def _sessions(stays: DataFrame, timeout: str, time_col: str) -> DataFrame:
-    aggs = [F.count_if(F.col("stay_type") == t.label).alias(f"added_{t.counter}") for t in STAY_TYPES]
-    return stays.groupBy(*PROFILE_KEY, F.session_window(time_col, timeout).alias("session")).agg(*aggs)
-
-
-def _session_profiles(sessions: DataFrame, seeds: DataFrame, expired: bool) -> DataFrame:
-    return fold_deltas(sessions, seeds, "rank", carry=("session",)).select(
-        *PROFILE_KEY, F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
-        *COUNTERS, "most_popular_stay_type", F.lit(expired).alias("expired"))
-
-
-def open_sessions(stays: DataFrame, seeds: DataFrame, closed: DataFrame | None, timeout: str = "14 days",
-                  time_col: str = "booking_time") -> DataFrame:
-    """Profiles of the sessions in ``stays`` (a static table) that the stream has not closed yet."""
-    profiles = _session_profiles(_sessions(stays, timeout, time_col), seeds, expired=False)
-    if closed is None:
-        return profiles
-    return profiles.join(closed.select(*PROFILE_KEY, "session_start"), [*PROFILE_KEY, "session_start"], "left_anti")
-
-
-def start_expiring_profile_stream(stays: DataFrame, seeds_path: str, output_root: str, checkpoint: str,
-                                  timeout: str = "14 days", lateness: str = "60 days",
-                                  trigger: dict | None = None, time_col: str = "booking_time"):
-    """Profiles per activity session: a key idle for ``timeout`` on ``time_col`` is closed.
-
-    ``stays`` needs ``time_col``: the booking time by default, or a
-    processing-time stamp (``with_batch_stamp``) to expire keys that no
-    micro-batch touched for ``timeout``. Each session starts from the baseline,
-    so a key's next booking after expiry restarts from it. A closed session
-    is written once, flagged ``expired``, when the watermark (latest booking
-    time minus ``lateness``) passes its end. Open sessions stay in state;
-    ``open_sessions`` lists them.
-    """
-    spark = stays.sparkSession
-    trigger = trigger or {"availableNow": True}
-    sessions = _sessions(stays.withWatermark(time_col, lateness), timeout, time_col)
-
-    def shape(df: DataFrame, _: int) -> DataFrame:
-        return _session_profiles(df, spark.read.schema(PROFILE_SCHEMA).parquet(seeds_path), expired=True)
-
-    return (sessions.writeStream.outputMode("append")
-            .foreachBatch(folder_writer(output_root, shape))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start())
-
-
 def expiring_session_stays(bookings: DataFrame, warm: DataFrame, year: int = 2017) -> DataFrame:
     """Warm stays of ``year`` with their booking time, for the expiring profile stream."""
     stays = warm_stay_stream(bookings, warm, year, keep=("date_time",))
     return stays.withColumn("booking_time", booking_time("date_time")).where(F.col("booking_time").isNotNull())
 
 
-def profile_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The keyed table of current profiles under ``root``."""
-    return KeyedTable(spark, root, PROFILE_SCHEMA, tuple(PROFILE_KEY))
-
-
-def merge_profiles(table: KeyedTable, version: int, changed: DataFrame) -> None:
-    """Replace changed profiles and add new ones; nothing is deleted."""
-    table.merge(changed, version, lambda stored, rows: stored.join(
-        rows.select(*PROFILE_KEY), PROFILE_KEY, "left_anti").select(*PROFILE_COLUMNS).unionByName(rows))
-
-
-def start_profile_table_stream(stays: DataFrame, seeds_path: str, table_root: str, checkpoint: str,
-                               trigger: dict | None = None):
-    """Keep a keyed table of current profiles: seeded from the baseline, upserted per micro-batch."""
+def start_profile_table_stream(stays: DataFrame, seeds_path: str, root: str, checkpoint: str, trigger: dict | None = None):
+    """Append every micro-batch's changed profiles; ``profile_table`` reads them over the baseline."""
     spark = stays.sparkSession
-    table = profile_table(spark, table_root)
 
-    def seeds() -> DataFrame:
-        return spark.read.schema(PROFILE_SCHEMA).parquet(seeds_path)
-
-    if table.versions() is None:
-        merge_profiles(table, 0, seeds())
+    def changed(df: DataFrame, _: int) -> DataFrame:
+        return fold_deltas(df, spark.read.schema(PROFILE_SCHEMA).parquet(seeds_path), "rank")
 
-    def merge(df: DataFrame, batch_id: int) -> None:
-        merge_profiles(table, batch_id + 1, fold_deltas(df, seeds(), "rank"))
-
-    return (stay_deltas(stays).writeStream.outputMode("update")
-            .foreachBatch(merge)
+    return (stay_deltas(stays).writeStream.outputMode("update").foreachBatch(folder_writer(root, changed))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
+
+
+def profile_table(spark: SparkSession, seeds_path: str, root: str) -> DataFrame:
+    """One current profile per key: its newest change, or its baseline row if nothing changed."""
+    seeds = spark.read.schema(PROFILE_SCHEMA).parquet(seeds_path).withColumn("batch_id", F.lit(-1).cast("bigint"))
+    rows = seeds.unionByName(read_batches(spark, root, PROFILE_SCHEMA))
+    return latest_rows(rows, PROFILE_KEY, [c for c in PROFILE_COLUMNS if c not in PROFILE_KEY]).select(*PROFILE_COLUMNS)

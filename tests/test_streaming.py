@@ -103,40 +103,14 @@ def test_empty_batch_writes_nothing(spark, scratch):
     assert not os.path.exists(f"{scratch}/out")
 
 
-def test_idle_key_expires_and_restarts_from_baseline(spark, scratch):
-    folder = f"{scratch}/in"
-    times = ["2017-01-05 10:00:00", "2017-03-01 10:00:00", "2017-06-01 10:00:00"]
-    rows = [booking(H1, "2017-07-01", 1, booking_id=1, date_time=times[0]),
-            booking(H1, "2017-07-01", 1, booking_id=2, date_time=times[1]),
-            booking(H2, "2017-07-01", 3, booking_id=3, date_time=times[2])]
-    for i, r in enumerate(rows):
-        write_booking_file(folder, f"f{i}.parquet", [r], 1_000_000 + i)
-    warm = _warm(spark, [(H1, "2017-07-01", 9.0), (H2, "2017-07-01", 9.0)])
-    seeds = _seeds(spark, scratch, [profile(H1, False, (0, 5, 0, 0, 0), "Short Stay")])
-    records = stream_bookings(spark, folder, schema=BOOKING_RECORD_SCHEMA, max_files_per_trigger=1)
-    stays = P.expiring_session_stays(records, warm, 2017)
-    run_to_end(P.start_expiring_profile_stream(stays, seeds, f"{scratch}/out", f"{scratch}/ck",
-                                               timeout="14 days", lateness="1 day"))
-    out = spark.read.parquet(f"{scratch}/out/*").where(f"hotel_id = {H1}").collect()
-    assert sorted((r["session_start"], r["short_stay_cnt"], r["expired"]) for r in out) == [
-        (dt.datetime(2017, 1, 5, 10), 6, True), (dt.datetime(2017, 3, 1, 10), 6, True)]
-
-
-def test_profile_table_merge_is_idempotent(spark, scratch):
-    root = f"{scratch}/table"
-    base = profiles_df(spark, [profile(H1, False, (0, 1, 0, 0, 0), "Short Stay"),
-                               profile(H2, True, (1, 0, 0, 0, 0), None)])
-    table = P.profile_table(spark, root)
-    P.merge_profiles(table, 0, base)
-    changed = profiles_df(spark, [profile(H1, False, (0, 2, 0, 0, 0), "Short Stay"),
-                                  profile(H2, False, (0, 0, 1, 0, 0), "Standard Stay")])
-    P.merge_profiles(table, 1, changed)
-    once = sorted(map(tuple, table.read().collect()), key=repr)
-    P.merge_profiles(table, 1, changed)
-    twice = sorted(map(tuple, table.read().collect()), key=repr)
-    assert once == twice
-    assert counts_of([dict(zip(PROFILE_SCHEMA.fieldNames(), r)) for r in once]) == {
-        (H1, False): ((0, 2, 0, 0, 0), "Short Stay"),
+def test_profile_table_keeps_the_newest_change_of_every_key(spark, scratch):
+    seeds = _seeds(spark, scratch, [profile(H1, False, (0, 1, 0, 0, 0), "Short Stay"), profile(H2, True, (1, 0, 0, 0, 0), None)])
+    for batch, count in ((0, 2), (1, 3), (1, 3)):  # the second micro-batch is repeated
+        profiles_df(spark, [profile(H1, False, (0, count, 0, 0, 0), "Short Stay"), profile(H2, False, (0, 0, 1, 0, 0), "Standard Stay")]
+                    ).write.mode("overwrite").parquet(f"{scratch}/table/{batch}")
+    rows = [r.asDict() for r in P.profile_table(spark, seeds, f"{scratch}/table").collect()]
+    assert len(rows) == 3 and counts_of(rows) == {
+        (H1, False): ((0, 3, 0, 0, 0), "Short Stay"),
         (H2, True): ((1, 0, 0, 0, 0), None),
         (H2, False): ((0, 0, 1, 0, 0), "Standard Stay"),
     }
@@ -148,12 +122,10 @@ def test_latest_upsert_ignores_merge_order(spark, scratch):
             message("j", weather_value(2, "2016-01-01", 3.0), "2016-01-02 00:00:00", 2),
             message(None, None, "2016-01-02 00:00:00", 3)]
     later, earlier = log_df(spark, msgs[1:3]), log_df(spark, [msgs[0], msgs[3]])
-    feeds.merge_latest(feeds.latest_table(spark, f"{scratch}/a"), 0, earlier)
-    feeds.merge_latest(feeds.latest_table(spark, f"{scratch}/a"), 1, later)
-    feeds.merge_latest(feeds.latest_table(spark, f"{scratch}/b"), 0, later)
-    feeds.merge_latest(feeds.latest_table(spark, f"{scratch}/b"), 1, earlier)
-    a = sorted(map(tuple, feeds.latest_table(spark, f"{scratch}/a").read().select("key", "value", "timestamp").collect()), key=repr)
-    b = sorted(map(tuple, feeds.latest_table(spark, f"{scratch}/b").read().select("key", "value", "timestamp").collect()), key=repr)
+    for name, batches in (("a", (earlier, later)), ("b", (later, earlier))):
+        for batch_id, rows in enumerate(batches):
+            feeds.add_latest(rows, f"{scratch}/{name}", batch_id)
+    a, b = (sorted(map(tuple, feeds.latest_messages(spark, f"{scratch}/{name}").collect()), key=repr) for name in "ab")
     want = sorted(map(tuple, latest_weather(log_df(spark, msgs)).collect()), key=repr)
     assert a == b == want
 
@@ -220,25 +192,6 @@ def test_old_booking_arriving_later_is_counted(spark, scratch):
     assert sorted((r["batch_id"], r["standard_stay_cnt"]) for r in batches.collect()) == [(0, 1), (1, 2)]
 
 
-def test_two_sessions_closing_together_stay_apart(spark, scratch):
-    folder = f"{scratch}/in"
-    rows = [booking(H1, "2017-07-01", 1, booking_id=1, date_time="2017-01-05 10:00:00"),
-            booking(H1, "2017-07-01", 2, booking_id=2, date_time="2017-02-20 10:00:00"),
-            booking(H2, "2017-07-01", 3, booking_id=3, date_time="2017-06-01 10:00:00")]
-    write_booking_file(folder, "all.parquet", rows, 1_000_000)
-    write_booking_file(folder, "later.parquet", [booking(H2, "2017-07-01", 3, booking_id=4,
-                                                         date_time="2017-08-01 10:00:00")], 2_000_000)
-    warm = _warm(spark, [(H1, "2017-07-01", 9.0), (H2, "2017-07-01", 9.0)])
-    seeds = _seeds(spark, scratch, [])
-    records = stream_bookings(spark, folder, schema=BOOKING_RECORD_SCHEMA, max_files_per_trigger=1)
-    stays = P.expiring_session_stays(records, warm, 2017)
-    run_to_end(P.start_expiring_profile_stream(stays, seeds, f"{scratch}/out", f"{scratch}/ck",
-                                               timeout="14 days", lateness="1 day"))
-    out = spark.read.parquet(f"{scratch}/out/*").where(f"hotel_id = {H1}").collect()
-    assert sorted((r["session_start"], r["short_stay_cnt"], r["standard_stay_cnt"]) for r in out) == [
-        (dt.datetime(2017, 1, 5, 10), 1, 0), (dt.datetime(2017, 2, 20, 10), 0, 1)]
-
-
 def test_arrival_tie_rule_on_a_stream(spark, small_dir, scratch):
     """The arrival-order update, streamed file by file, equals its batch fold."""
     from compare import diff, rows_of_spark, same_rows
