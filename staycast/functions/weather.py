@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField
 
-# JSON texts that are not quoted: numbers, booleans, objects and lists.
-_UNQUOTED = r"(?s)^(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|[\[{].*)\z"
+# Numbers that strict JSON has no text for.
+_BARE_SPECIAL = r":\s*-?(?:NaN|INF|Infinity)\s*(?=[,}\]])"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,16 +30,22 @@ def json_object(value: Column | str, kind: DataType) -> Column:
     return F.get(items, F.when(F.size(items) == 2, F.lit(0)))
 
 
-def strict_field(field: StructField, parsed: str = "_w", value: str = "value") -> Column:
+def json_kinds(value: Column | str) -> Column:
+    """The document as a variant, of which only the kinds of its fields are used."""
+    return F.try_parse_json(F.regexp_replace(_col(value), _BARE_SPECIAL, ": 0"))
+
+
+def strict_field(field: StructField, parsed: str = "_w", kinds: str = "_kinds") -> Column:
     """One field of a parsed object, null where the text holds another kind of value.
 
-    The parser reads a quoted ``"NaN"`` as a number and a bare number as text.
-    A bare NaN is a number.
+    The parser reads a quoted ``"NaN"`` as a number and a bare number as text,
+    so the kind of the field itself decides; fields of the same name in nested
+    objects play no part. A bare NaN is a number.
     """
     found = F.col(f"{parsed}.{field.name}")
-    quoted = F.col(value).rlike(rf'"{field.name}"\s*:\s*"')
+    quoted = F.coalesce(F.schema_of_variant(F.try_variant_get(kinds, f"$.{field.name}", "variant")) == "STRING", F.lit(False))
     if isinstance(field.dataType, DoubleType):
         return F.when(~((F.isnan(found) | (F.abs(found) == F.lit(float("inf")))) & quoted), found)
     if isinstance(field.dataType, StringType):
-        return F.when(~found.rlike(_UNQUOTED) | quoted, found)
+        return F.when(quoted, found)
     return found

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
 from staycast.functions.dates import strict_date
-from staycast.functions.weather import decode_text, json_object, strict_field
+from staycast.functions.weather import decode_text, json_kinds, json_object, strict_field
 from staycast.schemas import HOTEL_PLACE_SCHEMA, WEATHER_VALUE_SCHEMA
 
 
@@ -41,7 +41,7 @@ def parse_weather(messages: DataFrame, fields: tuple[str, ...] = WEATHER_FIELDS)
     """
     keep = [c for c in messages.columns if c != "value"]
     kinds = [f for f in (*WEATHER_VALUE_SCHEMA, *HOTEL_PLACE_SCHEMA) if f.name in fields]
-    parsed = messages.select(*keep, "value", json_object("value", StructType(kinds)).alias("_w"))
+    parsed = messages.select(*keep, json_object("value", StructType(kinds)).alias("_w"), json_kinds("value").alias("_kinds"))
     return parsed.select(*keep, *[strict_field(f).alias(f.name) for f in kinds])
 
 
@@ -125,7 +125,7 @@ def validate_weather(messages: DataFrame) -> DataFrame:
     """
     typed = {f.name: strict_field(f) for f in WEATHER_VALUE_SCHEMA}
     m = (messages.withColumn("_raw", json_object("value", MapType(StringType(), StringType())))
-         .withColumn("_w", json_object("value", WEATHER_VALUE_SCHEMA))
+         .withColumn("_w", json_object("value", WEATHER_VALUE_SCHEMA)).withColumn("_kinds", json_kinds("value"))
          .withColumn("_w", F.struct(*[typed[n].alias(n) for n in ("Id", "wthr_date", "avg_tmpr_c")])))
     is_object = F.col("_raw").isNotNull()
     hid = F.col("_w.Id")
