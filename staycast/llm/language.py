@@ -48,7 +48,10 @@ def letter_codes() -> np.ndarray:
 
 
 def _folded(part: Slice, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Letter codes of a slice with one 0 between words, and each text's bounds in them."""
+    """Letter codes of a slice with one 0 between words and after each text but the last, and where the texts start.
+
+    The bounds end one past the codes, as if the last text had its 0 too.
+    """
     points = np.frombuffer(part.data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
     codes = letters[np.minimum(points, 0xFFFF)]
     for high in np.unique(points[points > 0xFFFF]).tolist():
@@ -56,7 +59,10 @@ def _folded(part: Slice, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     chars = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])[part.offsets]
     keep = codes > 0
     keep[1:] |= codes[:-1] > 0
-    return codes[keep], np.concatenate([[0], np.cumsum(keep)])[chars]
+    starts = chars[:-1][chars[:-1] < len(codes)]
+    keep[starts] = codes[starts] > 0
+    bounds = np.concatenate([[0], np.cumsum(keep)])[chars]
+    return np.insert(codes[keep], bounds[1:-1], 0), bounds + np.arange(len(bounds))
 
 
 def _features(codes: np.ndarray, bits: int) -> np.ndarray:
@@ -80,7 +86,9 @@ def counts_of(texts: pa.Array, letters: np.ndarray, bits: int) -> Iterator[tuple
             own = bounds[first:first + TEXTS_AT_ONCE + 1]
             n = len(own) - 1
             lengths = np.diff(own)
-            at = features[:, own[0]:own[-1]] + np.repeat(np.arange(n) << bits, lengths)
+            inside = np.ones(own[-1] - own[0], dtype=bool)
+            inside[own[1:] - own[0] - 1] = False  # the 0 after each text
+            at = (features[:, own[0]:own[-1]] + np.repeat(np.arange(n) << bits, lengths))[:, inside]
             table = np.bincount(at.reshape(-1), minlength=n << bits).reshape(n, -1).astype(np.float32)
             seen = np.concatenate([[0], np.cumsum(codes[own[0] + 1:own[-1] + 1] > 0)])
             yield table, np.diff(seen[own - own[0]]) > 0
