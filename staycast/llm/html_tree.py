@@ -26,7 +26,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # A start tag closes an open element of these kinds, as browsers do.
 CLOSES = {**{tag: {"p"} for tag in BLOCKS}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
           "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
-SCOPES = {"ul", "ol", "menu", "dl", "table"}
+# The only elements that a slash in their start tag closes.
+FOREIGN = {"svg", "math"}
 
 # Words in class, id and role attributes that speak for article text or against it.
 CONTENT_WORDS = {"article", "articlebody", "blog", "body", "content", "entry", "main", "page", "post", "story", "text"}
@@ -51,19 +52,23 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.tag, self.parent, self.words, self.text = ["#root"], [-1], [frozenset()], [""]
+        self.tag, self.parent, self.words = ["#root"], [-1], [frozenset()]
         self.tags, self.link_chars, self.attributes = [0], [0], [{}]
+        self.pieces: list[list[str]] = [[]]
         self.open: list[tuple[str, int]] = [("#root", 0)]
+        # Depths of the open blocks, and of the open elements of each kind, so that no tag searches all open ones.
+        self.blocks: list[int] = []
+        self.depths: dict[str, list[int]] = {}
         self.silent, self.links = 0, 0
         self.leaf: int | None = None
         self.feed(html)
         self.close()
-        self.text = [" ".join(t.split()) for t in self.text]
+        self.text = [" ".join("".join(p).split()) for p in self.pieces]
 
     def _node(self, tag: str, attributes: dict[str, str | None]) -> int:
         self.leaf = None
         words = {w.lower() for key in ("class", "id", "role") for w in _ATTRIBUTE_WORD.findall(attributes.get(key) or "")}
-        for column, value in ((self.tag, tag), (self.parent, self.open[-1][1]), (self.words, words), (self.text, ""),
+        for column, value in ((self.tag, tag), (self.parent, self.open[-1][1]), (self.words, words), (self.pieces, []),
                               (self.tags, 0), (self.link_chars, 0), (self.attributes, attributes)):
             column.append(value)
         return len(self.tag) - 1
@@ -72,21 +77,18 @@ class PageTree(HTMLParser):
         for tag, _ in self.open[depth:]:
             self.silent -= tag in SILENT
             self.links -= tag == "a"
+            self.depths[tag].pop()
             if tag in BLOCKS:
+                self.blocks.pop()
                 self.leaf = None
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1][0] == "head" and tag not in HEAD_CONTENT:
             self._pop(len(self.open) - 1)
-        closes = CLOSES.get(tag)
-        if closes:
-            for depth in range(len(self.open) - 1, 0, -1):
-                above = self.open[depth][0]
-                if above in closes:
-                    self._pop(depth)
-                elif above in SCOPES or (above in BLOCKS and above not in closes):
-                    break
+        closes = CLOSES.get(tag, ())
+        while self.blocks and self.open[self.blocks[-1]][0] in closes:
+            self._pop(self.blocks[-1])
         if self.silent == 0 and tag in BLOCKS:
             node = self._node(tag, dict(attrs))
         else:
@@ -95,6 +97,9 @@ class PageTree(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
+            if tag in BLOCKS:
+                self.blocks.append(len(self.open))
             self.open.append((tag, node))
             self.silent += tag in SILENT
             self.links += tag == "a"
@@ -103,15 +108,14 @@ class PageTree(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN:
+            self._pop(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            above = self.open[depth][0]
-            if above == tag:
-                self._pop(depth)
-                return
-            if tag not in BLOCKS and tag not in SILENT and above in BLOCKS:
-                return
+        depth = self.depths[tag][-1] if self.depths.get(tag) else 0
+        # Markup inside a block does not close the block.
+        if depth and (tag in BLOCKS or tag in SILENT or not self.blocks or self.blocks[-1] < depth):
+            self._pop(depth)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
@@ -120,7 +124,7 @@ class PageTree(HTMLParser):
             return
         if self.leaf is None:
             self.leaf = self._leaf()
-        self.text[self.leaf] += data
+        self.pieces[self.leaf].append(data)
         if self.links:
             self.link_chars[self.leaf] += len(data)
 
