@@ -1,18 +1,24 @@
 """Mix sources to target weights.
 
-The mixture is a sequence of slots. A source's slots stand at equal distances,
-which keeps every stretch of the mixture close to the targets; multiples of the
-golden ratio shift the sources against each other. The n-th slot of a source
-takes the n-th block of that source's shuffled documents; a source that must
-give more than it has starts over, at most ``max_repeats`` times in all. Its
-last slot is cut where the target is met, so small sources get theirs too.
-
-Running sums and ranks are computed in blocks, so a source that holds most of
-the corpus is not a single task.
+The mixture is a sequence of slots for blocks of equal length. Slot ``i`` has
+the point ``i`` times the golden ratio, without its whole part. The sources'
+targets, added up, divide the range of these points, and a slot belongs to the
+source whose stretch its point falls into. Such points fill every stretch
+evenly, so each part of the mixture is close to the targets. The n-th slot of a
+source takes the n-th block of its shuffled documents; a source that must give
+more than it has starts over, at most ``max_repeats`` times in all. Its last
+block is cut where the target is met, so small sources get theirs too.
+
+The golden ratio is taken as the nearest fraction over the number of slots, so
+the points are whole numbers: every slot is found from its point, and each
+source has exactly the slots that it needs. Running sums and ranks are computed
+in blocks, so a source that holds most of the corpus is not a single task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -22,14 +28,14 @@ from staycast.operators.scan import Running, blocked_running
 GOLDEN = 0.618_033_988_749_894_8
 TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
-LEAST_SLOTS = 1 << 18
-BLOCK_WORDS = 4_096
-RUN_ROWS = 20_000
+BLOCK_WORDS = 1_024
+RUN_ROWS = 5_000
 
 
 def word_count(text: Column) -> Column:
     """Number of words between ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text.cast("string"), F.lit("[^ \\t\\n\\x0B\\f\\r]+")), F.lit(0)).cast("bigint")
+    words = F.array_remove(F.split(text.cast("string"), "[ \\t\\n\\x0B\\f\\r]+"), "")
+    return F.coalesce(F.size(words), F.lit(0)).cast("bigint")
 
 
 def weights_by_rank(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -63,32 +69,45 @@ def with_targets(sources: DataFrame, total_share: float, max_repeats: int) -> Da
         level = higher
 
 
-def _schedule(sources: DataFrame, block: int) -> DataFrame:
+def golden_step(slots: int) -> int:
+    """The whole number next to ``slots`` times the golden ratio that shares no divisor with ``slots``."""
+    step = max(round(slots * GOLDEN), 1)
+    while math.gcd(step, slots) > 1:
+        step += 1
+    return step
+
+
+def schedule(sources: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     """(slot, rank, block, stop): the block that each slot takes, up to word ``stop`` of its source.
 
-    Every source gets as many slots as its target needs, the last one cut to fit.
+    ``sources`` has ``rank``, ``source_size`` and ``target``. A source needs a
+    slot for each of its blocks that its target covers, the last one in part.
     """
     size, goal = F.col("source_size"), F.round("target").cast("bigint")
     counted = (sources.where("target > 0").select("rank", size, goal.alias("goal"), F.ceil(size / F.lit(block)).alias("blocks"))
                .where("goal > 0").withColumn("rest", F.expr("goal % source_size"))
                .withColumn("turns", F.expr("goal div source_size") * F.col("blocks") + F.ceil(F.col("rest") / F.lit(block))))
-    parts = (counted.agg(F.sum("turns")).first()[0] or 0) // RUN_ROWS + 1
-    offset = (F.col("rank") + 1) * F.lit(GOLDEN)
+    slots = counted.agg(F.sum("turns")).first()[0] or 0
+    back = pow(golden_step(slots), -1, slots) if slots > 1 else 0  # from a point to its slot
+    stretches = blocked_running(counted.withColumn("part", F.expr(f"rank div {RUN_ROWS}")), [], "part", ["rank"],
+                                [Running("first", "sum", F.col("turns"))], inclusive=False)
+    slot = F.expr(f"cast((cast(coalesce(first, 0) + turn as decimal(19, 0)) * {back}BD) % {max(slots, 1)}BD as bigint)")
     # In two steps, so that the slots of a large source are not made by one task.
-    drawn = (counted.withColumn("run", F.explode(F.expr(f"sequence(0L, (turns - 1) div {RUN_ROWS})")))
+    drawn = (stretches.withColumn("run", F.explode(F.expr(f"sequence(0L, (turns - 1) div {RUN_ROWS})")))
              .repartition("rank", "run")
              .withColumn("turn", F.explode(F.expr(f"sequence(run * {RUN_ROWS}, least(turns, (run + 1) * {RUN_ROWS}) - 1)")))
-             .select("rank", ((F.col("turn") + offset - F.floor(offset)) / F.col("turns")).alias("at"),
-                     (F.col("turn") % F.col("blocks")).alias("block"),
-                     F.when(F.expr("turn div blocks = goal div source_size"), F.col("rest")).otherwise(size).alias("stop"))
-             .withColumn("part", F.floor(F.col("at") * F.lit(parts))))
-    return blocked_running(drawn, [], "part", ["at", "rank"], [Running("slots", "sum", F.lit(1))]).select(
-        (F.col("slots") - 1).alias("slot"), "rank", "block", "stop")
+             .select("rank", "source_size", "goal", "blocks", "rest", slot.alias("slot"))
+             .withColumn("part", F.expr(f"slot div {RUN_ROWS}")))
+    turn = F.col("place") - 1
+    return (blocked_running(drawn, ["rank"], "part", ["slot"], [Running("place", "sum", F.lit(1))])
+            .select("slot", "rank", (turn % F.col("blocks")).alias("block"),
+                    F.when(F.floor(turn / F.col("blocks")) == F.expr("goal div source_size"), F.col("rest"))
+                    .otherwise(size).alias("stop")))
 
 
 def mix_sources(docs: DataFrame, cycle: tuple[float, ...], id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", total_share: float = TOTAL_SHARE,
-                max_repeats: int = MAX_REPEATS) -> tuple[DataFrame, DataFrame]:
+                max_repeats: int = MAX_REPEATS, block: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """Plan a mixture of ``total_share`` times the corpus's words.
 
     Returns two tables. The first has one row per row of ``docs``: ``row``,
@@ -105,17 +124,12 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...], id_col: str = "doc_id
     per_source = written(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")),
                          "source-sizes")
     sources = written(with_targets(weights_by_rank(per_source, cycle), total_share, max_repeats), "targets")
-    totals = sources.agg(F.sum("target").alias("words"), F.sum("docs").alias("docs")).first()
-    amount = totals["words"] or 0.0
+    parts = max((sources.agg(F.sum("docs")).first()[0] or 0) // RUN_ROWS, 1)
 
     placed = sizes.withColumnRenamed("source", "own").join(
         sources.select("source", "rank", "source_size", "target"), F.col("own").eqNullSafe(F.col("source"))).drop("own")
     documents = placed.select("row", F.col("id").alias(id_col), "size", "source_size", "target")
 
-    # Enough slots to mix well, blocks no longer than one training context.
-    block = int(min(max(amount // LEAST_SLOTS, 1), BLOCK_WORDS))
-    schedule = _schedule(sources, block) if amount else None
-    parts = max((totals["docs"] or 0) // RUN_ROWS, 1)
     order = F.xxhash64(F.col("id"), F.lit(17))
     stream = blocked_running(
         placed.where("size > 0").withColumn("order", order)
@@ -128,10 +142,8 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...], id_col: str = "doc_id
               .select("rank", "row", "block", "begin",
                       (F.greatest("begin", F.col("block") * block) - F.col("begin")).alias("first_word"),
                       (F.least("end", (F.col("block") + 1) * block) - F.greatest("begin", F.col("block") * block)).alias("words")))
-    if schedule is None:
-        return documents, pieces.select(F.lit(0).cast("bigint").alias("slot"), "row", "first_word", "words").limit(0)
     left = F.col("stop") - F.col("begin") - F.col("first_word")
-    return documents, (schedule.join(pieces, ["rank", "block"]).where(left > 0)
+    return documents, (schedule(sources, block).join(pieces, ["rank", "block"]).where(left > 0)
                        .select("slot", "row", "first_word", F.least("words", left).alias("words")))
 
 

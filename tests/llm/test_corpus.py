@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -129,8 +130,31 @@ def test_mixture_meets_targets_and_repeats(spark):
     assert sorted(map(tuple, amounts_taken(*mix_sources(frame, (5.0, 2.0, 1.0))).drop("row").collect())) == sorted(map(tuple, got))
 
 
-def test_small_sources_meet_their_targets_in_long_blocks(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "LEAST_SLOTS", 64)
+@pytest.mark.parametrize(("block", "run_rows"), [(1_024, 5_000), (7, 40)])
+def test_schedule_equals_golden_points_in_cumulative_targets(spark, monkeypatch, block, run_rows):
+    monkeypatch.setattr(mixing, "RUN_ROWS", run_rows)
+    sizes, targets = [5_000, 300, 1, 0, 2_000], [7_500.0, 600.0, 1.6, 0.0, 900.4]
+    rows = [(i, size, target) for i, (size, target) in enumerate(zip(sizes, targets, strict=True))]
+    needs = []
+    for size, target in zip(sizes, targets, strict=True):
+        goal = round(target)
+        needs.append([(k, size) for k in range(math.ceil(size / block))] * (goal // size) + [
+            (k, goal % size) for k in range(math.ceil(goal % size / block))] if size else [])
+    slots = sum(map(len, needs))
+    step, bounds, taken, want = mixing.golden_step(slots), np.cumsum([len(n) for n in needs]), Counter(), []
+    assert abs(step / slots - mixing.GOLDEN) < 3 / slots
+    for slot in range(slots):
+        source = int(np.searchsorted(bounds, slot * step % slots, "right"))
+        want.append((slot, source, *needs[source][taken[source]]))
+        taken[source] += 1
+    got = mixing.schedule(spark.createDataFrame(rows, "rank bigint, source_size bigint, target double"), block)
+    assert sorted(map(tuple, got.collect())) == want
+    for lo in range(0, slots - 40, 20):  # every stretch of the mixture is close to the targets
+        share = Counter(source for _, source, *_ in want[lo:lo + 40])
+        assert all(abs(share[s] - 40 * len(needs[s]) / slots) <= 3 for s in range(5))
+
+
+def test_small_sources_meet_their_targets_in_long_blocks(spark):
     sizes = {"a": 300, "b": 40, "c": 7, "d": 1, "big": 20_000}
     rows = [(i, numbered(min(100, size - lo)), source) for source, size in sizes.items()
             for i, lo in enumerate(range(0, size, 100))]
@@ -188,6 +212,21 @@ def test_languages_held_out_and_undetermined(spark, data_root):
     assert {tuple(r[0]) for r in odd.select(language_column(F.col("text"), model)).collect()} == {("und", 0.0, True)}
 
 
+def test_a_text_scores_the_same_alone_and_beside_others(spark, data_root):
+    frame = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").where("text is not null")
+    model = fit_languages(frame)
+    texts = [r["text"][:n] for r in frame.limit(4).collect() for n in (12, 13, 900)] + ["", " a", "b", "..", "c. "]
+    column = language_column(F.col("text"), model)
+
+    def scores(order):
+        rows = spark.createDataFrame([(t,) for t in order], "text string").coalesce(1).select("text", column.alias("f")).collect()
+        return {r["text"]: r["f"]["lang"] for r in rows}, {r["text"]: r["f"]["score"] for r in rows}
+
+    for languages, values in (scores(texts), scores(texts[::-1])):
+        for text in texts:
+            assert scores([text]) == ({text: languages[text]}, {text: pytest.approx(values[text], abs=1e-5)})
+
+
 def test_urls(spark):
     rules = (UrlRule("allow", "org"), UrlRule("block", "news.org", "/ads/"))
     urls = {"http://A.org/x?q": ("a.org", "/x", "org/", "allow"), "http://m.news.org/ads/1": ("m.news.org", "/ads/1", "news.org/ads/", "block"),
@@ -262,6 +301,21 @@ def test_a_head_ends_where_page_content_starts(start):
     assert "".join(PageTree(f"{start}Some text<p>More").text) == "Some textMore"
 
 
+def test_closed_pictures_lose_no_text():
+    assert "".join(PageTree("<p>One <svg/> two <math/>three<svg><path/>no</svg> four").text) == "One two three four"
+
+
+@pytest.mark.parametrize("piece", ["<b>x<p>y", "<i>x</b>", "x<b>y</b>", "<span>z"])
+def test_parsing_time_follows_page_length(piece):
+    def seconds(n):
+        start = time.process_time()
+        PageTree("<div>" + piece * n)
+        return time.process_time() - start
+
+    seconds(1_000)
+    assert seconds(40_000) < 25 * max(seconds(4_000), 0.01)
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([("a", "b c")], "item_id string, text string")
     assert near_duplicate_groups(none).count() == 0
