@@ -32,6 +32,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray)):
         return bytes(v).decode("utf-8", "replace")
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     return v
 
 

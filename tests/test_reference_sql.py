@@ -8,8 +8,10 @@ from compare import diff, duck, rows_of_spark, rows_of_sql, same_rows
 from staycast.plans import bookings as B
 from staycast.plans import hotels as H
 from staycast.plans import jobs as J
+from staycast.plans import places as L
 from staycast.plans import profiles as P
 from staycast.plans import streams as S
+from staycast.plans import travel as T
 from staycast.plans import updates as U
 from staycast.plans import weather as W
 
@@ -60,6 +62,11 @@ CASES = {
     "hotel_directory": (H.hotel_directory, H.HOTEL_DIRECTORY_SQL),
     "hotel_occupancy_calendar": (H.hotel_occupancy_calendar, H.HOTEL_OCCUPANCY_CALENDAR_SQL),
     "profile_snapshot_diff": (H.profile_snapshot_diff, H.PROFILE_SNAPSHOT_DIFF_SQL),
+    "booking_time_weather": (T.booking_time_weather, T.BOOKING_TIME_WEATHER_SQL),
+    "user_trips": (T.user_trips, T.USER_TRIPS_SQL),
+    "usual_search_paths": (T.usual_search_paths, T.USUAL_SEARCH_PATHS_SQL),
+    "neighbour_weather_fill": (L.neighbour_weather_fill, L.NEIGHBOUR_WEATHER_FILL_SQL),
+    "stay_profiles_by_place": (L.stay_profiles_by_place, L.STAY_PROFILES_BY_PLACE_SQL),
     "compact_weather_topic": (J.compact_weather_topic, J.COMPACT_WEATHER_TOPIC_SQL),
     "message_log_roundtrip": (J.message_log_roundtrip, J.MESSAGE_LOG_ROUNDTRIP_SQL),
     "build_stay_baseline": (J.build_stay_baseline, P.STAY_PROFILE_2016_SQL),
