@@ -28,7 +28,7 @@ class ChatTemplate:
     role_end: str = ": "
     turn_end: str = " </turn>\n"
     escape: str = "\\"
-    controls: tuple[str, ...] = ("### ", "</turn>")
+    controls: tuple[str, ...] = ("#", "</turn>")
     trained_roles: frozenset[str] = frozenset({"assistant"})
     next_roles: dict[str, frozenset[str]] = field(default_factory=lambda: {
         START: frozenset({"system", "user"}), "system": frozenset({"user"}),
@@ -70,13 +70,27 @@ def order_fault(roles: list[str], template: ChatTemplate) -> int | None:
     return None if state in template.last_roles else len(roles)
 
 
+def _stop(text: str, begin: int, mark: str, template: ChatTemplate) -> int:
+    """Where ``mark`` stands first without an escape sign before it; -1 if nowhere."""
+    for found in re.compile(f"{re.escape(template.escape)}.|{re.escape(mark)}", re.S).finditer(text, begin):
+        if found[0] == mark:
+            return found.start()
+    return -1
+
+
 def parsed(text: str, template: ChatTemplate) -> list[tuple[str, str]]:
     """The turns of a formatted conversation."""
-    inner = rf"((?:{re.escape(template.escape)}.|(?!{{}})[^{re.escape(template.escape)}])*)"
-    turn = re.compile(re.escape(template.turn_start) + inner.format(re.escape(template.role_end))
-                      + re.escape(template.role_end) + inner.format(re.escape(template.turn_end))
-                      + re.escape(template.turn_end), re.S)
-    return [(unescaped(m[1], template), unescaped(m[2], template)) for m in turn.finditer(text)]
+    turns, at = [], 0
+    while text.startswith(template.turn_start, at):
+        begin = at + len(template.turn_start)
+        role_end = _stop(text, begin, template.role_end, template)
+        said = role_end + len(template.role_end)
+        turn_end = _stop(text, said, template.turn_end, template) if role_end >= 0 else -1
+        if turn_end < 0:
+            break
+        turns.append((unescaped(text[begin:role_end], template), unescaped(text[said:turn_end], template)))
+        at = turn_end + len(template.turn_end)
+    return turns
 
 
 def format_conversations(rows: DataFrame, template: ChatTemplate | None = None, id_col: str = "conv_id",

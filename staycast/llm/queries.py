@@ -117,8 +117,8 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     reader = F.arrow_udf(read, "struct<n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string>")
     return (format_conversations(rows, template)
             .select("conv_id", reader.asNondeterministic()("formatted", "loss_spans").alias("back"),
-                    F.char_length("formatted").cast("bigint").alias("formatted_chars"))
-            .select("conv_id", "back.*", "formatted_chars"))
+                    F.char_length("formatted").cast("bigint").alias("formatted_chars"), "order_fault")
+            .select("conv_id", "back.*", "formatted_chars", "order_fault"))
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
