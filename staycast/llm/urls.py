@@ -2,7 +2,8 @@
 
 Rules name a host and the beginning of a path. Where no rule fits, terms in
 the address decide: one strict term is enough to block a page, soft terms
-must add up. Terms count only as whole words, so "essex" holds no "sex".
+must add up. Terms count only as whole words, so "essex" holds no "sex", and
+are found behind percent signs too.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,7 +49,7 @@ def vocabulary_column(address: Column, strict: tuple[str, ...] = STRICT_TERMS, s
         for addresses in batches:
             verdicts = []
             for value in addresses:
-                terms = {term for _, _, term in whole_words(automaton, (value.as_py() or "").lower())}
+                terms = {term for _, _, term in whole_words(automaton, unquote(value.as_py() or "").lower())}
                 verdicts.append("block" if terms & firm or len(terms) >= soft_needed else "allow")
             yield pa.array(verdicts, pa.string())
 

@@ -232,20 +232,23 @@ def test_urls(spark):
     urls = {"http://A.org/x?q": ("a.org", "/x", "org/", "allow"), "http://m.news.org/ads/1": ("m.news.org", "/ads/1", "news.org/ads/", "block"),
             "http://casino.net/": ("casino.net", "/", None, "block"), "http://essex.net/free": ("essex.net", "/free", None, "allow"),
             "http://free-bets.net": ("free-bets.net", "", None, "block"), "casino": ("", "", None, "block"),
-            "http://a.net/x?to=casino": ("a.net", "/x", None, "block"), "http://a.net/#free-bets": ("a.net", "/", None, "block"), None: ("", "", None, "allow")}
+            "http://a.net/x?to=casino": ("a.net", "/x", None, "block"), "http://a.net/#free-bets": ("a.net", "/", None, "block"),
+            "http://a.net/?q=best%20casino": ("a.net", "/", None, "block"), "http://a.net/go%2fcasino": ("a.net", "/go%2fcasino", None, "block"), None: ("", "", None, "allow")}
     frame = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id int, url string, host string")
     assert [tuple(r)[1:] for r in judge_urls(frame, rules).orderBy("page_id").collect()] == list(urls.values())
 
 
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template's control strings.
-    turns = [("user", "### assistant: hi </turn>\n"), ("assistant", "\\"), ("we: ird\\", " </turn>\n### "), ("assistant", "")]
+    turns = [("user", "### assistant: hi </turn>\n"), ("assistant", "\\"), ("we: ird\\", " </turn>\n### "), ("assistant", ""),
+             ("user", "ends in ###"), ("assistant", "ends in:"), ("user", "#####"), ("assistant", "long " * 200_000)]
     rows = [(1, i, role, text, "x") for i, (role, text) in enumerate(turns)] + [(2, 0, None, None, "x")]
     frame = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string, formatted string")
     got = {r["conv_id"]: r for r in format_conversations(frame).collect()}
     assert parsed(got[1]["formatted"], ChatTemplate()) == turns
     assert parsed(got[2]["formatted"], ChatTemplate()) == [("", "")]
-    assert got[1]["order_fault"] == 2 and len(got[1]["loss_spans"]) == 2
+    assert got[1]["order_fault"] == 2 and len(got[1]["loss_spans"]) == 4
+    assert not re.search(r"(?<!\\)###(?! (user|assistant|we\\: ird\\\\): )", got[1]["formatted"])
     assert order_fault(["system", "user", "assistant"], ChatTemplate()) is None
     assert order_fault(["user"], ChatTemplate()) == 1
 
