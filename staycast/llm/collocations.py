@@ -28,7 +28,8 @@ from staycast.llm.tokens import Slice, Words, find_words, mix, ngrams, slices, w
 
 MIN_COUNT = 30
 MOST_WORDS = 4
-SHARDS = 8
+SHARDS = 4
+HASH_BITS = 40
 TABLE_BITS = 25
 COVERED_PERCENT = 80
 TOP = 2_000
@@ -56,9 +57,12 @@ class _Texts:
         self.piece = np.cumsum(_BREAKS[part.data], dtype=np.int64)[self.words.starts] if len(self.hashes) else self.text
 
     def phrases(self, n: int) -> np.ndarray:
-        """Hash of the ``n`` words from each word on, together with their language."""
+        """Hash of the ``n`` words from each word on, together with their language.
+
+        It is short, to shuffle less: equal hashes of different phrases only let both through to the last count.
+        """
         size = max(len(self.hashes) - n + 1, 0)
-        return mix(ngrams(self.hashes, n) ^ self.language[:size])
+        return mix(ngrams(self.hashes, n) ^ self.language[:size]) & np.uint64((1 << HASH_BITS) - 1)
 
     def whole(self, n: int) -> np.ndarray:
         """Whether the ``n`` words from each word on stand in one piece of one text."""
@@ -154,14 +158,23 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, most_words: in
     texts = docs.select(F.xxhash64(lang).alias("code"), lang.alias("lang"), F.col(text_col).cast("string").alias("text"))
     kind = "gram bigint, shard int, uses bigint"
 
-    def marked(pick: Callable[[_Texts], list[np.ndarray]], support: int, keys: tuple[str, ...]) -> np.ndarray:
-        counts = texts.mapInArrow(_gram_counter(pick, shards), kind).groupBy(*keys).agg(F.sum("uses").alias("uses"))
-        return bit_table(counts.where(F.col("uses") >= support).select("gram"), bits)
+    def counts(pick: Callable[[_Texts], list[np.ndarray]], *keys: str) -> DataFrame:
+        return texts.mapInArrow(_gram_counter(pick, shards), kind).groupBy(*keys).agg(F.sum("uses").alias("uses"))
+
+    def mined(pick: Callable[[_Texts], list[np.ndarray]]) -> np.ndarray:
+        """The union of what is locally frequent, without what cannot reach ``min_count`` even so.
+
+        In a shard that does not report a phrase, it occurs ``local - 1`` times at most.
+        """
+        union = (counts(pick, "gram", "shard").where(F.col("uses") >= local)
+                 .groupBy("gram").agg(F.sum("uses").alias("uses"), F.count("*").alias("reports")))
+        most = F.col("uses") + (F.lit(shards) - F.col("reports")) * F.lit(local - 1)
+        return bit_table(union.where(most >= min_count).select("gram"), bits)
 
     local = math.ceil(min_count / shards)
-    words = marked(lambda t: [t.phrases(1)], min_count, ("gram",))
-    pairs = marked(_pairs(words), local, ("gram", "shard"))
-    longer = marked(_longer(pairs, most_words), local, ("gram", "shard")) if most_words > 2 else pairs
+    words = bit_table(counts(lambda t: [t.phrases(1)], "gram").where(F.col("uses") >= min_count).select("gram"), bits)
+    pairs = mined(_pairs(words))
+    longer = mined(_longer(pairs, most_words)) if most_words > 2 else pairs
     counted = written(
         texts.mapInArrow(_phrase_counter(words | pairs | longer, most_words), "lang string, phrase string, size int, uses bigint")
         .groupBy("lang", "phrase", "size").agg(F.sum("uses").alias("uses")).where((F.col("uses") >= min_count) | (F.col("size") == 0)),
