@@ -9,7 +9,7 @@ Subpackages:
 
 * ``functions`` - column expressions (lenient dates, stay types, labels).
 * ``sources``   - declared-schema readers and writers (booking files,
-  message logs, keyed tables).
+  message logs, tables written once).
 * ``operators`` - DataFrame -> DataFrame transforms, batch and streaming.
 * ``plans``     - whole jobs over a folder of input tables.
 * ``streaming`` - Structured Streaming queries and their sinks.

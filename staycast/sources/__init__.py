@@ -4,7 +4,7 @@
   batch or a file stream.
 * ``message_log`` - a keyed message log: a Kafka topic, or a Parquet folder
   holding Kafka's columns.
-* ``tables``      - the input-table folder layout and versioned keyed tables.
+* ``tables``      - the input-table folder layout and tables written once.
 """
 
 from staycast.sources.bookings import read_bookings, stream_bookings

@@ -2,7 +2,7 @@
 
 * ``sinks``    - idempotent per-micro-batch Parquet folders and their read-back.
 * ``profiles`` - the stay-profile update stream (accumulating, per batch,
-  with session expiry) and the keyed current-profile table.
+  with expiry of idle keys) and current profiles.
 * ``feeds``    - booking and weather feeds: landing, validation, running
   counts, de-duplication and the latest reading per key.
 """
