@@ -86,10 +86,9 @@ def counts_of(texts: pa.Array, letters: np.ndarray, bits: int) -> Iterator[tuple
             own = bounds[first:first + TEXTS_AT_ONCE + 1]
             n = len(own) - 1
             lengths = np.diff(own)
-            inside = np.ones(own[-1] - own[0], dtype=bool)
-            inside[own[1:] - own[0] - 1] = False  # the 0 after each text
-            at = (features[:, own[0]:own[-1]] + np.repeat(np.arange(n) << bits, lengths))[:, inside]
-            table = np.bincount(at.reshape(-1), minlength=n << bits).reshape(n, -1).astype(np.float32)
+            at = features[:, own[0]:own[-1]] + np.repeat(np.arange(n) << bits, lengths)
+            at[:, own[1:] - own[0] - 1] = n << bits  # the 0 after each text counts for none
+            table = np.bincount(at.reshape(-1), minlength=(n << bits) + 1)[:-1].reshape(n, -1).astype(np.float32)
             seen = np.concatenate([[0], np.cumsum(codes[own[0] + 1:own[-1] + 1] > 0)])
             yield table, np.diff(seen[own - own[0]]) > 0
 
