@@ -35,6 +35,7 @@ BANDS = 32
 ROWS_PER_BAND = 6
 CROWDED = 16
 CENTRES = 4
+SIZE_STEP = 0.04
 TABLE_BITS = 24
 SEED = 71
 
@@ -118,30 +119,53 @@ def _pairs_of_small_buckets(members: DataFrame) -> DataFrame:
             .select("a", F.explode(F.expr("slice(nodes, at + 2, size(nodes))")).alias("b")).distinct())
 
 
-def _rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets with different labels that share one of their rarest shingles.
+def _size_band(n: Column) -> Column:
+    return F.floor(F.log(n) / F.lit(SIZE_STEP))
+
+
+def _first_places(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """The places of each set's rarest shingles that a similar set can share first.
 
     Sets of a and b shingles that are similar enough share at least
     ``percent * (a + b) / (100 + percent)``. So the first shared one, in order
     of rarity, stands early enough in both to leave room for the others.
+    ``reach`` is the size of the largest partner that a place leaves room for.
     """
-    single = (sets.join(labels, "node").select("node", "set", "label", F.size("shingles").alias("n"),
+    single = (sets.join(labels, "node").select("node", "set", "label", F.size("shingles").cast("bigint").alias("n"),
                                                F.explode("shingles").alias("shingle")))
     holders = single.groupBy("shingle").agg(F.count("*").alias("holders"))
     order = Window.partitionBy("node", "set").orderBy("holders", "shingle")
-    first = written(
-        single.join(holders, "shingle").withColumn("at", F.row_number().over(order))
-        .where((F.lit(100) * (F.col("n") - F.col("at") + 1) >= F.lit(percent) * F.col("n")) & (F.col("holders") > 1))
-        .select("shingle", "node", "label", "n", "at"), "rare-shingles")
+    return (single.join(holders, "shingle").withColumn("at", F.row_number().over(order))
+            .where((F.lit(100) * (F.col("n") - F.col("at") + 1) >= F.lit(percent) * F.col("n")) & (F.col("holders") > 1))
+            .select("shingle", "node", "label", "n", F.expr(f"{100 + percent} * (n - at + 1) div {percent} - n").alias("reach")))
+
+
+def _meetings(first: DataFrame, percent: int) -> DataFrame:
+    """Places of sets with different labels that meet at a shingle and at a size in reach.
+
+    The smaller set of a pair must leave room for one at least as large, which
+    few of its places do. Sets look for larger partners (bands from 0) and for
+    smaller ones (bands below 0) by bands of sizes, so pages that share a
+    template and are not near copies do not meet there.
+    """
     # Most holders of a common shingle already share a label: only the others look for partners.
     usual = first.groupBy("shingle", "label").count().groupBy("shingle").agg(
         F.max(F.struct("count", "label"))["label"].alias("usual"), F.count("*").alias("labels"))
+    n, reach, none = F.col("n"), F.col("reach"), F.array().cast("array<bigint>")
+    least, most, below = n * F.lit(percent / 100), n * F.lit(100 / percent), F.least(reach, n - 1)
+    larger = F.when(reach >= n, F.sequence(_size_band(n), _size_band(F.least(reach, most)))).otherwise(none)
+    smaller = F.when(F.lit(100) * below >= F.lit(percent) * n, F.sequence(-1 - _size_band(below), -1 - _size_band(least))).otherwise(none)
     seeking = (first.join(usual.where("labels > 1"), "shingle").where("label != usual")
-               .select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "label", "n", "at")]))
-    room = F.least(F.col("n_a") - F.col("at_a"), F.col("n") - F.col("at")) + 1
-    return (seeking.join(first, "shingle")
-            .where((F.col("label_a") != F.col("label"))
-                   & (F.lit(100 + percent) * room >= F.lit(percent) * (F.col("n_a") + F.col("n"))))
+               .select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "label", "n", "reach")],
+                       F.explode(F.concat(larger, smaller)).alias("band")))
+    own = F.when(reach > n, F.array(_size_band(n), -1 - _size_band(n))).otherwise(F.array(_size_band(n)))
+    return seeking.join(first.select("*", F.explode(own).alias("band")), ["shingle", "band"])
+
+
+def _rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets with different labels that share one of their rarest shingles."""
+    return (_meetings(written(_first_places(sets, labels, percent), "rare-shingles"), percent)
+            .where("label_a != label and n <= reach_a and n_a <= reach")
             .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct())
 
 

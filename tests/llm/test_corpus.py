@@ -18,7 +18,7 @@ from staycast.llm.extraction import fit_extractor, main_text_column
 from staycast.llm.html_tree import PageTree
 from staycast.llm.language import fit_languages, language_column
 from staycast.llm.mixing import amounts_taken, mix_sources
-from staycast.llm.near_duplicates import near_duplicate_groups
+from staycast.llm.near_duplicates import _first_places, _meetings, near_duplicate_groups
 from staycast.llm.quality import fit_quality, judged
 from staycast.llm.scoring import fit_models, text_losses
 from staycast.llm.toxicity import EXCEPTIONS, ToxicityModel, _separate_entries, fit_toxicity, fold, scored
@@ -77,6 +77,31 @@ def test_a_crowded_group_loses_no_link(spark):
     assert got == exact_groups(rows, 85)
 
 
+def template_pages(n, own_words, template=200):
+    """Pages with one template and words of their own; ``own_words`` gives their number by page."""
+    return [(i, f"{numbered(template)} {' '.join(f'p{i}x{j}' for j in range(own_words(i)))}") for i in range(n)]
+
+
+def test_pages_of_one_template_keep_their_links(spark):
+    """Sizes and shared parts on both sides of the threshold; small buckets count as crowded."""
+    rows = template_pages(60, lambda i: 4 + 2 * i)
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), bands=64, rows=2, crowded=3)
+    want = exact_groups(rows, 80)
+    assert 1 < len({group for _, group, _ in want.values()}) < 60
+    assert {r["doc_id"]: tuple(r)[1:] for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("own_words", [lambda i: 40, lambda i: 30 + i % 60])
+def test_pages_of_one_template_are_not_all_compared(spark, own_words):
+    """Pages that differ enough meet at no rare shingle, or at few, however many they are."""
+    def meetings(n):
+        sets = [(i, i, [hash(tuple(w[k:k + 5])) for k in range(len(w) - 4)]) for i, t in template_pages(n, own_words) for w in [t.split()]]
+        frame = spark.createDataFrame(sets, "node bigint, set bigint, shingles array<bigint>")
+        return _meetings(_first_places(frame, frame.select("node", F.col("node").alias("label")), 80), 80).count()
+
+    assert meetings(400) <= 400
+
+
 def test_repeated_rows_lose_no_link_in_a_crowded_group(spark):
     """Pairs of near copies within one bucket of texts that are less alike."""
     rows = []
@@ -115,6 +140,16 @@ def test_contamination_equals_window_search(spark, docs):
         assert tuple(row)[1:] == (len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words))
 
 
+def test_a_very_common_item_is_found_everywhere(spark):
+    """One word is an item and fills most texts; the texts lie in several parts."""
+    rows = [(i, "a " * (50 * i) + f"b{i} c") for i in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7)
+    items = spark.createDataFrame([("one", "A"), ("two", "b3 c"), ("none", "c a")], "item_id string, text string")
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in contamination(texts, items).collect()}
+    want = {i: (50 * i + 2, 50 * i + 2 * (i == 3), ["one"] * (i > 0) + ["two"] * (i == 3)) for i in range(40)}
+    assert got == want
+
+
 def test_mixture_meets_targets_and_repeats(spark):
     rows = [(i, numbered(50 + i % 90), "big" if i % 3 else f"s{i % 4}") for i in range(400)] + [(900, None, None)]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
