@@ -118,11 +118,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       .withColumn("row", F.monotonically_increasing_id()), "benchmark-runs")
     uses = (scanned.select("row", F.explode("runs").alias("run"))
             .select("row", "run", F.posexplode("run.shingles").alias("at", "shingle"))
-            .select("row", "shingle", (F.col("run.start") + F.col("at")).alias("position"),
+            .select("row", F.shiftright("row", 33).alias("part"), "shingle", (F.col("run.start") + F.col("at")).alias("position"),
                     F.least("at", F.lit(window)).alias("before"),
                     F.expr(f"slice(run.words, at - least(at, {window}) + 1, {2 * window})").alias("near")))
 
-    counts = uses.groupBy("shingle").agg(F.count("*").alias("uses"))
+    # A row's upper bits number the part of the scan that it came from.
+    places = written(uses.groupBy("shingle", "part").agg(F.count("*").alias("uses")), "shingle-uses")
+    counts = places.groupBy("shingle").agg(F.sum("uses").alias("uses"))
     prefix = (pieces.join(counts, "shingle").groupBy("item", "words")
               .agg(F.min(F.struct("uses", "shingle", "offset")).alias("rarest"),
                    F.count("*").alias("found"), F.first("width").alias("width"))
@@ -131,8 +133,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
               .select("item", "words", "rarest.shingle", "rarest.offset"))
     fits = ((F.col("offset") <= F.col("before"))
             & (F.size("near") - F.col("before") + F.col("offset") >= F.size("words")))
+    # Windows go to each part that uses their shingle, so a very common one is spread over as many tasks.
+    sent = written(prefix, "prefixes").join(places.select("shingle", "part"), "shingle")
     hits = written(
-        uses.join(written(prefix, "prefixes"), "shingle").where(fits)
+        uses.join(sent, ["shingle", "part"]).where(fits)
         .where(F.expr("slice(near, before - offset + 1, size(words)) = words"))
         .select("row", "item", (F.col("position") - F.col("offset")).alias("start"), F.size("words").alias("size")),
         "benchmark-hits")
