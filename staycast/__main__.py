@@ -17,11 +17,11 @@ import argparse
 import inspect
 import sys
 
-from staycast.plans import bookings, hotels, jobs, places, profiles, streams, travel, updates, weather
+from staycast.plans import bookings, demand, hotels, jobs, places, profiles, streams, travel, updates, weather
 from staycast.session import build_session
 from staycast.sources.tables import HotelSources
 
-_MODULES = (profiles, weather, bookings, hotels, places, travel, updates, jobs, streams)
+_MODULES = (profiles, weather, bookings, demand, hotels, places, travel, updates, jobs, streams)
 
 
 def jobs_by_name() -> dict:

@@ -26,12 +26,11 @@ def booking_funnel(records: DataFrame, near: float = 100.0, far: float = 1000.0)
         F.count("*").alias("searches"), *[F.count_if(F.col("stay_type") == t.label).alias(t.counter) for t in STAY_TYPES])
 
 
-def occupancy_calendar(records: DataFrame, daily_weather: DataFrame) -> DataFrame:
-    """Stays, arrivals, rooms and guests per hotel and night, beside the day's temperature.
+def night_counts(records: DataFrame) -> DataFrame:
+    """Stays, arrivals, rooms and guests per hotel and night.
 
-    Only valid bookings count, each id once. ``daily_weather`` has ``hotel_id``,
-    ``wthr_date`` and ``avg_tmpr_c``. Stays with the same dates are added up
-    before they are spread over their nights.
+    Only valid bookings count, each id once. Stays with the same dates are
+    added up before they are spread over their nights.
     """
     def number(name: str):
         return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
@@ -42,11 +41,18 @@ def occupancy_calendar(records: DataFrame, daily_weather: DataFrame) -> DataFram
         F.sum(number("srch_adults_cnt") + number("srch_children_cnt")).alias("guests"))
     nights = alike.withColumn("night", F.explode(F.sequence("ci_date", F.date_sub("co_date", 1))))
     arrivals = F.when(F.col("night") == F.col("ci_date"), F.col("stays")).otherwise(0)
-    calendar = nights.groupBy("hotel_id", "night").agg(
+    return nights.groupBy("hotel_id", "night").agg(
         F.sum("stays").alias("stays"), F.sum(arrivals).alias("arrivals"), F.sum("rooms").alias("rooms"),
         F.sum("guests").alias("guests"))
+
+
+def occupancy_calendar(records: DataFrame, daily_weather: DataFrame) -> DataFrame:
+    """The nights of ``night_counts`` beside the day's temperature.
+
+    ``daily_weather`` has ``hotel_id``, ``wthr_date`` and ``avg_tmpr_c``.
+    """
     weather = daily_weather.select("hotel_id", F.col("wthr_date").alias("night"), "avg_tmpr_c")
-    return calendar.join(weather, ["hotel_id", "night"], "left")
+    return night_counts(records).join(weather, ["hotel_id", "night"], "left")
 
 
 def snapshot_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from compare import diff, duck, rows_of_spark, rows_of_sql, same_rows
 from staycast.plans import bookings as B
+from staycast.plans import demand as D
 from staycast.plans import hotels as H
 from staycast.plans import jobs as J
 from staycast.plans import places as L
@@ -62,6 +63,7 @@ CASES = {
     "hotel_directory": (H.hotel_directory, H.HOTEL_DIRECTORY_SQL),
     "hotel_occupancy_calendar": (H.hotel_occupancy_calendar, H.HOTEL_OCCUPANCY_CALENDAR_SQL),
     "profile_snapshot_diff": (H.profile_snapshot_diff, H.PROFILE_SNAPSHOT_DIFF_SQL),
+    "weather_demand_effect": (D.weather_demand_effect, D.WEATHER_DEMAND_EFFECT_SQL),
     "booking_time_weather": (T.booking_time_weather, T.BOOKING_TIME_WEATHER_SQL),
     "user_trips": (T.user_trips, T.USER_TRIPS_SQL),
     "usual_search_paths": (T.usual_search_paths, T.USUAL_SEARCH_PATHS_SQL),
