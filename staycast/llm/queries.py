@@ -22,7 +22,7 @@ from staycast.llm.licenses import NOTICES, find_notices
 from staycast.llm.mixing import amounts_taken, mix_sources
 from staycast.llm.near_duplicates import near_duplicate_groups
 from staycast.llm.quality import MEASURES, fit_quality, judged
-from staycast.llm.scoring import fit_models, text_losses
+from staycast.llm.scoring import corpus_losses
 from staycast.llm.search import search
 from staycast.llm.toxicity import fit_toxicity, scored
 from staycast.llm.urls import UrlRule, judge_urls
@@ -92,9 +92,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_target_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-entropy difference of every document; documents labelled good are the target domain."""
-    docs = table(spark, data_dir, "documents")
-    models = fit_models(docs, table(spark, data_dir, "labels").where("quality = 1"))
-    return text_losses(docs, models)
+    return corpus_losses(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where("quality = 1"))
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from staycast.llm.language import fit_languages, language_column
 from staycast.llm.mixing import amounts_taken, mix_sources
 from staycast.llm.near_duplicates import _first_places, _meetings, near_duplicate_groups
 from staycast.llm.quality import fit_quality, judged
-from staycast.llm.scoring import fit_models, text_losses
+from staycast.llm.scoring import corpus_losses, fit_models, text_losses
 from staycast.llm.toxicity import EXCEPTIONS, ToxicityModel, _separate_entries, fit_toxicity, fold, scored
 from staycast.llm.urls import UrlRule, judge_urls
 
@@ -324,6 +324,26 @@ def test_losses_come_from_exact_counts(spark):
             assert got[i][name] == (pytest.approx(sum(losses) / len(runs)) if runs else None)
 
 
+def test_own_counts_are_left_out(spark):
+    """Each text of a corpus scores as if the models had been counted over all others."""
+    texts = {1: "abcabcabcabc abcabc", 2: "abcabc and more", 3: "something else altogether", 4: None, 5: "abc", 6: "é é é é é abcabc"}
+    frame = spark.createDataFrame([(*row, "x") for row in texts.items()], "doc_id bigint, text string, counted string")
+    target = spark.createDataFrame([(1,), (3,), (3,), (4,), (None,)], "doc_id bigint")
+
+    def runs(keep, k):
+        return Counter(d[i:i + k] for doc, t in texts.items() if keep(doc) for d in [(t or "").encode()] for i in range(len(d) - 4))
+
+    scale = runs(lambda d: d in (1, 3), 5).total() / runs(lambda d: True, 5).total()
+    got = {r["doc_id"]: r for r in corpus_losses(frame, target).collect()}
+    assert got.keys() == texts.keys()
+    for doc, text in texts.items():
+        own = runs(lambda d: d == doc, 5)
+        for name, members, factor in (("target_loss", (1, 3), 1), ("background_loss", tuple(texts), scale)):
+            grams, contexts = (runs(lambda d: d != doc and d in members, k) for k in (5, 4))
+            loss = sum(n * (math.log(contexts[r[:4]] * factor + 2) - math.log(grams[r] * factor + 2 / 256)) for r, n in own.items())
+            assert got[doc][name] == (pytest.approx(loss / own.total()) if own else None)
+
+
 def test_main_text(spark):
     pages = ["<nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1><p>One,  two\nthree words here.<p>Next part, more text.</article>"
              "<footer>(c) us</footer><script>var a='<p>no</p>'</script>", None, ""]
@@ -362,7 +382,7 @@ def test_empty_tables(spark, docs):
     assert amounts_taken(*mix_sources(none, (1.0,))).count() == 0
     assert judged(none, fit_quality(none, none), "q").count() == 0
     assert none.select(language_column(F.col("text"), fit_languages(none))).count() == 0
-    assert text_losses(none, fit_models(none, none)).count() == 0
+    assert text_losses(none, fit_models(none, none)).count() == corpus_losses(none, none).count() == 0
     assert scored(none, fit_toxicity(none, none.select("doc_id", F.lit(1).alias("toxic"))), "s").count() == 0
 
 
