@@ -69,14 +69,13 @@ def heavy_hotels(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Hotels holding at least ``min_share`` of all bookings with a hotel.
 
     Counts per hotel are exact (a map-side-combined count, cheaper than a
-    sketch at this cardinality); the total is one scalar aggregate.
+    sketch at this cardinality); the total is the sum of these counts.
     """
-    rows = records.where(F.col("hotel_id").isNotNull())
-    total = rows.agg(F.count(F.lit(1))).first()[0] or 0
-    counts = rows.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("bookings_est"))
-    return counts.where(F.col("bookings_est") >= F.lit(min_share * total)).select(
-        "hotel_id", "bookings_est",
-        (F.col("bookings_est") / F.lit(float(max(total, 1)))).alias("share_est"))
+    counts = (records.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id")
+              .agg(F.count(F.lit(1)).alias("bookings_est")))
+    total = counts.agg(F.sum("bookings_est")).scalar()
+    return counts.where(F.col("bookings_est") >= F.lit(min_share) * total).select(
+        "hotel_id", "bookings_est", (F.col("bookings_est") / total).alias("share_est"))
 
 
 def sample_rows(records: DataFrame, fraction: float = 0.01, seed: int = 42,

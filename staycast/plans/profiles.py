@@ -9,7 +9,7 @@ from staycast.functions.dates import lenient_date
 from staycast.operators.bookings import classify_stays, prepare_bookings
 from staycast.operators.enrich import enrich_bookings
 from staycast.operators.profile import label_profiles, profile_total, relabel, warm_stay_counts
-from staycast.operators.weather import latest_weather, parse_weather, warm_weather_keys
+from staycast.operators.weather import latest_readings, warm_weather_keys
 from staycast.plans import sql_fragments as Q
 from staycast.plans.common import classified_bookings, tables, warm_keys_of
 from staycast.schemas import COUNTERS, STAY_TYPES
@@ -109,9 +109,8 @@ def profile_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_cold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """2016 profiles on warm check-in days beside those on cold (finite, at most 0 °C) days."""
     t = tables(spark, data_dir)
-    parsed = parse_weather(latest_weather(t.weather_log()).select("key", "value"))
     tmp = F.col("avg_tmpr_c")
-    banded = parsed.select("key", F.when(tmp > 0, "warm")
+    banded = latest_readings(t.weather_log(), ("avg_tmpr_c",)).select("key", F.when(tmp > 0, "warm")
                            .when((tmp <= 0) & (tmp != F.lit(float("-inf"))), "cold").alias("band"))
     banded = banded.where(F.col("band").isNotNull() & F.col("key").isNotNull())
     counts = warm_stay_counts(classified_bookings(t, 2016), banded, by=("band",))
