@@ -138,10 +138,11 @@ def _measurer(order: int, scale: float):
         for part in slices(texts["text"]):
             found, n = byte_runs(part, order)
             # Each n-gram of a text once, with its number there; those of one context stand side by side.
-            keys, own = np.unique(np.repeat(np.arange(len(n)), n) * len(grams) + np.searchsorted(grams, found), return_counts=True)
-            text, at = np.divmod(keys, max(len(grams), 1))
-            starts = np.flatnonzero(np.diff(text * len(runs) + context[at], prepend=-1))
-            of_context = np.repeat(np.add.reduceat(own, starts), np.diff(starts, append=len(keys))) if len(keys) else own
+            sets = [np.unique(x, return_counts=True) for x in np.split(found, np.cumsum(n)[:-1])]
+            own_runs, own = (np.concatenate(x) for x in zip(*sets, strict=True))
+            text, at = np.repeat(np.arange(len(n)), [len(x) for x, _ in sets]), np.searchsorted(grams, own_runs)
+            starts = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(own_runs >> 8, prepend=-1) != 0))
+            of_context = np.repeat(np.add.reduceat(own, starts), np.diff(starts, append=len(own))) if len(own) else own
             took_part = counted[part.first:part.last][text]
             sums = []
             for seen, factor, part_of in models:
