@@ -57,12 +57,9 @@ class _Texts:
         self.piece = np.cumsum(_BREAKS[part.data], dtype=np.int64)[self.words.starts] if len(self.hashes) else self.text
 
     def phrases(self, n: int) -> np.ndarray:
-        """Hash of the ``n`` words from each word on, together with their language.
-
-        It is short, to shuffle less: equal hashes of different phrases only let both through to the last count.
-        """
+        """Hash of the ``n`` words from each word on, together with their language."""
         size = max(len(self.hashes) - n + 1, 0)
-        return mix(ngrams(self.hashes, n) ^ self.language[:size]) & np.uint64((1 << HASH_BITS) - 1)
+        return mix(ngrams(self.hashes, n) ^ self.language[:size])
 
     def whole(self, n: int) -> np.ndarray:
         """Whether the ``n`` words from each word on stand in one piece of one text."""
@@ -79,7 +76,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _
 
 
 def _counted(found: list[np.ndarray], shard: int) -> pa.RecordBatch:
-    grams, counts = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
+    """Uses per hash, cut short to shuffle less: equal ones of different phrases only let both through to the last count."""
+    short = np.concatenate([np.zeros(0, np.uint64), *found]) & np.uint64((1 << HASH_BITS) - 1)
+    grams, counts = np.unique(short, return_counts=True)
     return pa.RecordBatch.from_arrays(
         [pa.array(grams.view(np.int64)), pa.array(np.full(len(grams), shard, np.int32)), pa.array(counts.astype(np.int64))],
         ["gram", "shard", "uses"])

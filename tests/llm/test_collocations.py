@@ -74,5 +74,12 @@ def test_shards_lose_no_phrase(spark):
     assert {r["phrase"] for r in found.where("size = 2").collect()} == {"red tape"}
 
 
+def test_phrases_with_equal_short_hashes_are_counted_apart(spark):
+    """The lowest 40 bits of these two phrases' hashes are the same."""
+    frame = spark.createDataFrame([("a1876 b1428, a2173 b610, " * 30,)], "text string").selectExpr("text", "'en' as lang")
+    found, _ = C.frequent_phrases(frame)
+    assert {(r["phrase"], r["uses"]) for r in found.where("size = 2").collect()} == {("a1876 b1428", 30), ("a2173 b610", 30)}
+
+
 def test_empty_table(spark):
     assert C.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
