@@ -42,6 +42,10 @@ def nearest_readings(missing: DataFrame, readings: DataFrame, directory: DataFra
     side. A reading nearer than that is the nearest one. The rest is tried
     again with cubes four times as wide, up to one for the whole globe. Equal
     distances go to the smaller id.
+
+    Hotel-days repeat their hotel's columns, so their files are a small part of
+    the size of their rows. Spark would take them for small tables and send
+    them whole through the driver; the merge hints keep them spread.
     """
     spark, root = missing.sparkSession, scratch_dir(missing.sparkSession, "nearest-readings")
 
@@ -51,10 +55,10 @@ def nearest_readings(missing: DataFrame, readings: DataFrame, directory: DataFra
 
     places = written(located(directory), "places")
     place = F.struct("latitude", "longitude")
-    sources = written(readings.join(places, "hotel_id").select(
+    sources = written(readings.hint("merge").join(places, "hotel_id").select(
         F.col("hotel_id").alias("source_hotel_id"), F.col("wthr_date").alias("missing_date"), "avg_tmpr_c", place.alias("there"),
         "x", "y", "z"), "sources")
-    open_days = written(missing.join(places, "hotel_id").select("hotel_id", "missing_date", place.alias("here"), "x", "y", "z"), "open-0")
+    open_days = written(missing.hint("merge").join(places, "hotel_id").select("hotel_id", "missing_date", place.alias("here"), "x", "y", "z"), "open-0")
     # About one hotel to a cube, if they were spread evenly.
     side, found = min(1.0, math.sqrt(4 * math.pi / max(places.count(), 1))), []
     while True:
@@ -66,20 +70,20 @@ def nearest_readings(missing: DataFrame, readings: DataFrame, directory: DataFra
             asked = asked.withColumn(name, near)
         held = sources.select("source_hotel_id", "missing_date", "avg_tmpr_c", "there", *[c.alias(n) for n, c in zip("abc", cell, strict=True)])
         candidate = F.struct(distance_km("here", "there").alias("distance_km"), "source_hotel_id", "avg_tmpr_c")
-        best = (asked.drop("x", "y", "z").join(held, ["missing_date", "a", "b", "c"]).where("source_hotel_id != hotel_id")
+        best = (asked.drop("x", "y", "z").join(held.hint("merge"), ["missing_date", "a", "b", "c"]).where("source_hotel_id != hotel_id")
                 .groupBy("hotel_id", "missing_date").agg(F.min(candidate).alias("best")))
         # The arc over a chord as long as a cube's side, a little less for rounding.
         reach = math.inf if whole else 2 * EARTH_KM * math.asin(side / 2) * 0.999_999
         found.append(written(best.where(F.col("best.distance_km") <= reach), f"found-{len(found)}"))
         if whole:
             break
-        open_days = written(open_days.join(found[-1].select("hotel_id", "missing_date"), ["hotel_id", "missing_date"], "left_anti")
+        open_days = written(open_days.join(found[-1].select("hotel_id", "missing_date").hint("merge"), ["hotel_id", "missing_date"], "left_anti")
                             .select(open_days.columns), f"open-{len(found)}")
         side *= 4
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    return missing.join(every, ["hotel_id", "missing_date"], "left").select(
+    return missing.join(every.hint("merge"), ["hotel_id", "missing_date"], "left").select(
         "hotel_id", "missing_date", "best.source_hotel_id", "best.distance_km", "best.avg_tmpr_c")
 
 

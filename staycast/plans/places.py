@@ -12,11 +12,15 @@ from staycast.plans.hotels import HOTEL_DIRECTORY_SQL, hotel_directory
 from staycast.plans.profiles import STAY_PROFILE_2016_SQL, stay_profile
 from staycast.plans.weather import WEATHER_GAP_FILL_SQL, WEATHER_MISSING_DAYS_SQL
 from staycast.schemas import COUNTERS
+from staycast.session import scratch_dir
+from staycast.sources.tables import write_once
 
 
 def neighbour_weather_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hotel-day without a usable temperature, filled from the nearest hotel that has one."""
-    latest = W.latest_readings(tables(spark, data_dir).weather_log(), ("Id", "wthr_date", "avg_tmpr_c"))
+    reduced = W.latest_readings(tables(spark, data_dir).weather_log(), ("Id", "wthr_date", "avg_tmpr_c"))
+    # Written once: the topic is parsed once for all the steps that need its readings.
+    latest = spark.read.schema(reduced.schema).parquet(write_once(reduced, scratch_dir(spark, "latest-readings")))
     readings = W.gap_fill(latest).where("filled = false").select("hotel_id", "wthr_date", "avg_tmpr_c")
     return P.nearest_readings(W.missing_days(latest), readings, hotel_directory(spark, data_dir))
 

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from staycast.plans import bookings as B
+from staycast.plans import places as L
 from staycast.plans import profiles as P
 from staycast.plans import updates as U
 from staycast.plans import weather as W
@@ -28,6 +29,13 @@ def test_no_all_pairs_joins(spark, small_dir, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("job", [W.weather_gap_fill, W.weather_missing_days, L.neighbour_weather_fill])
+def test_hotel_days_are_joined_without_a_broadcast(spark, small_dir, job):
+    """Their files are so much smaller than their rows that Spark would broadcast millions of them."""
+    plan = _plan(job(spark, small_dir))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 @pytest.mark.parametrize("job", [W.latest_weather_per_key, P.stay_profile_2016, U.profile_update,
                                  B.booking_replays, B.dedupe_bookings])
 def test_reductions_combine_before_the_shuffle(spark, small_dir, job):
