@@ -88,12 +88,16 @@ def current_profiles(spark: SparkSession, output_root: str) -> DataFrame:
     return latest_rows(read_profile_batches(spark, output_root), PROFILE_KEY, cols).select(*UPDATED_PROFILE_COLUMNS)
 
 
-def expiring_session_stays(bookings: DataFrame, warm: DataFrame, year: int = 2017) -> DataFrame:
-    """Warm stays of ``year`` with their booking time, for the expiring profile stream."""
-    stays = warm_stay_stream(bookings, warm, year, keep=("date_time",))
+def with_booking_time(stays: DataFrame) -> DataFrame:
+    """Stays that have a real booking time, with it; needs ``date_time``."""
     return stays.withColumn("booking_time", booking_time("date_time")).where(F.col("booking_time").isNotNull())
 
 
+def expiring_session_stays(bookings: DataFrame, warm: DataFrame, year: int = 2017) -> DataFrame:
+    """The warm stays of ``year`` that the expiring profile stream counts, with their booking time."""
+    return with_booking_time(warm_stay_stream(bookings, warm, year, keep=("date_time",)))
+
+
 def start_profile_table_stream(stays: DataFrame, seeds_path: str, root: str, checkpoint: str, trigger: dict | None = None):
     """Append every micro-batch's changed profiles; ``profile_table`` reads them over the baseline."""
     spark = stays.sparkSession

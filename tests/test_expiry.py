@@ -8,11 +8,11 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from builders import H1, H2, booking, bookings_df, log_df, message, profile, profiles_df, weather_value
+from builders import H1, H2, booking, bookings_df, log_df, message, profile, profiles_df, weather_df, weather_value
 from compare import diff, rows_of_spark, same_rows
 from staycast.plans import streams as S
 from staycast.plans.common import tables, warm_stays
-from staycast.streaming.expiry import merged_sessions
+from staycast.streaming.expiry import KEY_GROUPS, merged_sessions
 from staycast.streaming.profiles import expiring_session_stays
 
 
@@ -90,5 +90,21 @@ def test_keys_that_no_micro_batch_touches_expire(spark, folder):
     assert [(n, e) for _, n, e in sessions(second, H2)] == [(1, True)]
 
 
+def test_many_keys_share_few_states_and_expire_apart(spark, scratch):
+    """Every hotel has a booking in January, every second one in March; a single one in September ends them all."""
+    hotels, folder, root = range(H1, H1 + 400), f"{scratch}/data", f"{scratch}/job"
+    weather_df(spark, [(h, "2017-07-01", 9.0) for h in hotels]).write.parquet(f"{folder}/weather_messages.parquet")
+    profiles_df(spark, []).write.parquet(f"{folder}/stay_baselines.parquet")
+    arrive(spark, folder, *[(h, "2017-01-05") for h in hotels])
+    S.stream_profile_expiry(spark, folder, root=root)
+    states = spark.read.format("statestore").option("stateVarName", "sessions").load(f"{root}/checkpoint")
+    assert 0 < states.count() <= KEY_GROUPS < len(hotels)
+    arrive(spark, folder, *[(h, "2017-03-01") for h in hotels[::2]])
+    arrive(spark, folder, (H1, "2017-09-01"))
+    got = S.stream_profile_expiry(spark, folder, root=root, files_at_once=1)
+    want = [(h, "2017-01-05", 1, True) for h in hotels] + [(h, "2017-03-01", 1, True) for h in hotels[::2]] + [(H1, "2017-09-01", 1, False)]
+    assert sorted((r["hotel_id"], str(r["session_start"])[:10], r["short_stay_cnt"], r["expired"]) for r in got.collect()) == sorted(want)
+
+
 def test_parts_less_than_the_timeout_apart_are_one_session():
     assert merged_sessions([(30, 31, 1), (0, 5, 2), (14, 20, 4), (3, 4, 8)], 10) == [(0, 20, 14), (30, 31, 1)]
